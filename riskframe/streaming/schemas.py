@@ -1,0 +1,44 @@
+"""Declared schemas of the streamed tables. A stream cannot infer one from files yet to come.
+
+Only the columns that the jobs use are declared, so the others are never read.
+"""
+
+from riskframe import presets
+
+_FEED_COLUMNS = {
+    "bigint": (presets.FEED_KEY, presets.KEY, *presets.DAY_COUNTS),
+    "timestamp_ntz": ("submitted_at",),
+    "string": (*presets.TEXT_FEATURES, "name_type_suite", "weekday_appr_process_start"),
+    "boolean": presets.OWNERSHIP_FLAGS,
+    "int": (
+        *(f"flag_{way}" for way in ("mobil", "emp_phone", "work_phone", "cont_mobile", "phone", "email")),
+        *(f"flag_document_{number}" for number in range(2, 22)),
+        *(
+            f"{home}_{area}_not_{other}_{area}"
+            for area in ("region", "city")
+            for home, other in (("reg", "live"), ("reg", "work"), ("live", "work"))
+        ),
+        "hour_appr_process_start",
+        "region_rating_client",
+        "region_rating_client_w_city",
+    ),
+    "double": (
+        *presets.UNIT_RANGE_COLUMNS,
+        *presets.ENQUIRY_COUNTS,
+        *(f"amt_{kind}" for kind in ("income_total", "credit", "annuity", "goods_price")),
+        *(f"{kind}_{days}_cnt_social_circle" for days in (30, 60) for kind in ("obs", "def")),
+        "cnt_children",
+        "cnt_fam_members",
+        "own_car_age",
+    ),
+}
+
+STREAM_SCHEMAS = {
+    "application_feed": ", ".join(
+        f"{name} {data_type}" for data_type, names in _FEED_COLUMNS.items() for name in names
+    ),
+    "bureau": (
+        "sk_id_curr bigint, credit_active string, amt_credit_max_overdue double, amt_credit_sum_debt double"
+    ),
+    "prior_scores": "sk_id_curr bigint, champion_pd double",
+}
