@@ -24,6 +24,7 @@ MOMENT_SCHEMA = (
 )
 
 Pairs = Sequence[tuple[int, int]]
+Span = tuple[float, float]
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -46,19 +47,32 @@ def _occupied_cells(a: np.ndarray, b: np.ndarray, height: int, width: int):
     return cells, table[cells]
 
 
-def count_cells(batches: Iterable[pa.RecordBatch], pairs: Pairs) -> Iterator[pa.RecordBatch]:
-    """Per block, the occupied cells of each pair's contingency table, nulls left out."""
+def _encode(column: pa.ChunkedArray, span: Span | None, bins: int) -> tuple[np.ndarray, pa.Array]:
+    """Small integer codes of a column's values, and the level, possibly null, of each code."""
+    if span is None:
+        coded = column.combine_chunks().dictionary_encode("encode")
+        levels = coded.dictionary.cast(pa.string())
+        return coded.indices.to_numpy().astype(np.min_scalar_type(len(levels))), levels
+    values, (low, high) = column.to_numpy().astype(float, copy=False), span
+    scaled = bins * (values - low) / (high - low) if low != high else 0 * values
+    codes = np.where(np.isnan(scaled), bins, np.clip(scaled, 0, bins - 1))
+    return codes.astype(np.min_scalar_type(bins)), pa.array([*map(str, range(bins)), None])
+
+
+def count_cells(
+    batches: Iterable[pa.RecordBatch], pairs: Pairs, spans: Sequence[Span | None], bins: int
+) -> Iterator[pa.RecordBatch]:
+    """Per block, the occupied cells of each pair's contingency table, missing values left out.
+
+    A column with a span is cut into ``bins`` equal parts of it. Any other has its values as levels.
+    """
     left, right = np.array(pairs).T
     for block in _blocks(batches):
-        coded = [column.combine_chunks().dictionary_encode("encode") for column in block.columns]
-        sizes = [len(column.dictionary) for column in coded]
-        codes = [c.indices.to_numpy().astype(np.min_scalar_type(n)) for c, n in zip(coded, sizes)]
-        levels = pa.concat_arrays([column.dictionary.cast(pa.string()) for column in coded])
-        starts = np.cumsum([0, *sizes])
-
-        cells, counts = zip(
-            *(_occupied_cells(codes[a], codes[b], sizes[a], sizes[b]) for a, b in pairs)
-        )
+        codes, names = zip(*(_encode(column, span, bins) for column, span in zip(block.columns, spans)))
+        sizes = [len(levels) for levels in names]
+        levels, starts = pa.concat_arrays(names), np.cumsum([0, *sizes])
+
+        cells, counts = zip(*(_occupied_cells(codes[a], codes[b], sizes[a], sizes[b]) for a, b in pairs))
         pair = np.repeat(np.arange(len(pairs), dtype=np.int32), [len(found) for found in cells])
         code_a, code_b = np.divmod(np.concatenate(cells), np.take(sizes, right[pair]))
         partial = {

@@ -33,8 +33,6 @@ def years_ago(days: str) -> str:
 
 def equal_width_bin(value: str, low: float, high: float, bins: int) -> str:
     """The bin of ``value``, from 0, among equal bins over [low, high]; the last one is closed."""
-    if low == high:
-        return f"if({value} IS NULL, NULL, 0)"
     scaled = f"{bins}D * (double({value}) - {literal(low)}) / {literal(high - low)}"
     return f"if({value} IS NULL, NULL, int(least({bins - 1}D, {scaled})))"
 
@@ -49,11 +47,6 @@ def logit(probability: str) -> str:
     return f"ln(try_divide({probability}, 1D - {probability}))"
 
 
-def log_loss(log_odds: str, label: str) -> str:
-    """The negative log-likelihood of a 0/1 label, in a form that cannot overflow."""
-    return f"(greatest({log_odds}, 0D) - {label} * {log_odds} + log1p(exp(-abs({log_odds}))))"
-
-
 def dollars(amount: str) -> str:
     """Whole dollars with thousands separators, halves to even: ``$612,345``."""
     return f"concat('$', format_number({amount}, 0))"

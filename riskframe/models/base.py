@@ -6,10 +6,10 @@ from typing import Any, Generic, TypeVar
 
 from pyspark.ml import Model, PipelineModel, Transformer
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, DefaultParamsWriter
 from pyspark.sql import DataFrame
 
-from riskframe.runtime import checkpoint
+from riskframe.runtime import cached, small_table, spread
 
 FEATURES = "features"
 PROBABILITY = "predicted_probability"
@@ -17,6 +17,14 @@ PROBABILITY = "predicted_probability"
 Settings = TypeVar("Settings")
 
 
+class _StageWriter(DefaultParamsWriter):
+    """Writes MLlib's usual metadata file without starting a Python worker per core for it."""
+
+    def saveImpl(self, path: str) -> None:
+        metadata = self._get_metadata_to_save(self.instance, self.sparkSession)
+        small_table(self.sparkSession, [[metadata]], "value string").write.text(f"{path}/metadata")
+
+
 class FittedStage(Model, DefaultParamsReadable, DefaultParamsWritable):
     """A pipeline stage whose whole state is plain values, which MLlib saves and loads as JSON.
 
@@ -33,6 +41,9 @@ class FittedStage(Model, DefaultParamsReadable, DefaultParamsWritable):
     def state(self) -> dict[str, Any]:
         return self.getOrDefault(self.learned)
 
+    def write(self) -> _StageWriter:
+        return _StageWriter(self)
+
 
 class Learner(ABC, Generic[Settings]):
     """A family of default models, fitted in two steps so that candidates can share the first."""
@@ -51,12 +62,16 @@ class Learner(ABC, Generic[Settings]):
         """A form of ``settings`` that is equal for all candidates that give the same model."""
         return settings
 
-    def fit(self, rows: DataFrame, settings: Settings) -> PipelineModel:
-        """One model, with its preprocessing, from ``rows`` alone."""
+    def fit_each(self, rows: DataFrame, candidates: Sequence[Settings]) -> list[PipelineModel]:
+        """A whole model per candidate, with its preprocessing, from ``rows`` alone."""
         encoder = self.fit_encoder(rows)
-        encoded = checkpoint(encoder.transform(rows).select(FEATURES, self.label))
-        [classifier] = self.fit_classifiers(encoded, [settings])
-        return PipelineModel([encoder, *classifier.stages])
+        with cached(encoder.transform(rows).select(FEATURES, self.label)) as encoded:
+            classifiers = self.fit_classifiers(encoded, candidates)
+        return [PipelineModel([encoder, *classifier.stages]) for classifier in classifiers]
+
+    def fit(self, rows: DataFrame, settings: Settings) -> PipelineModel:
+        """One whole model from ``rows`` alone."""
+        return self.fit_each(spread(rows), [settings])[0]
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:

@@ -137,10 +137,9 @@ class Indicators(NamedTuple):
     def active_name(self) -> str:
         return lookup(self._filled(), dict(zip(self.levels, self.names)))
 
-    def as_array(self) -> str:
-        # Slot 1 stands for the smallest and for unseen levels, and is cut off.
-        slot, width = f"array_position({array_of(self.levels)}, {self._filled()})", len(self.levels)
-        return f"slice(array_insert(array_repeat(0D, {width}), int({slot}) + 1, 1D), 2, {width})"
+    def active_place(self) -> str:
+        """The position of a row's indicator from 1; 0 for the smallest level and unseen ones."""
+        return f"int(array_position({array_of(self.levels)}, {self._filled()}))"
 
 
 class DesignMatrix(Estimator):
@@ -204,12 +203,14 @@ class DesignModel(FittedStage):
 
     def as_array(self) -> str:
         """An expression for a row of the matrix as an array of doubles."""
-        blocks = [
-            f"array({', '.join(scaling.standardized() for scaling in self.scalings)})",
-            *(block.as_array() for block in self.indicators),
-            f"array({', '.join(f'double({ident(name)})' for name in self.state['passthrough'])})",
-        ]
-        return f"CAST(concat({', '.join(blocks)}) AS array<double>)"
+        numbers = ", ".join(scaling.standardized() for scaling in self.scalings)
+        passed = ", ".join(f"double({ident(name)})" for name in self.state["passthrough"])
+        places = ", ".join(["0", *(block.active_place() for block in self.indicators)])
+        widths = array_of([0, *(len(block.levels) for block in self.indicators)])
+        # One lambda serves all columns. A copy per column would be too much code for the JIT compiler.
+        block = "(place, width) -> slice(array_insert(array_repeat(0D, width), place + 1, 1D), 2, width)"
+        indicators = f"flatten(zip_with(array({places}), {widths}, {block}))"
+        return f"concat(array({numbers}), {indicators}, array({passed}))"
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         size = {"ml_attr": {"num_attrs": len(self.terms)}}

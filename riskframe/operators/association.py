@@ -15,7 +15,7 @@ from pyspark.sql.types import NumericType
 
 from riskframe.functions import pair_kernels
 from riskframe.functions.phik import phi_k
-from riskframe.functions.scalars import equal_width_bin, known
+from riskframe.functions.scalars import known
 from riskframe.functions.sqltext import assign, ident, named, one_of
 from riskframe.operators.cleaning import columns_of_type
 from riskframe.operators.ordering import over
@@ -44,15 +44,14 @@ def _with_names(statistics: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     return assign(joined, n="coalesce(n, 0L)").drop("pair")
 
 
-def _as_levels(df: DataFrame, columns: Sequence[str], binned: Sequence[str], bins: int) -> DataFrame:
-    types = dict(df.dtypes)
-    levels = {name: f"string({known(name, types[name])})" for name in columns}
-    if binned:
-        extremes = (f"array(min({known(name)}), max({known(name)}))" for name in binned)
-        bounds = df.selectExpr(f"array({', '.join(extremes)})").first()[0]
-        for name, (low, high) in zip(binned, bounds):
-            levels[name] = f"smallint({equal_width_bin(known(name), low, high, bins)})"
-    return df.selectExpr(*(f"{level} AS level_{i}" for i, level in enumerate(levels.values())))
+def _spans(df: DataFrame, columns: Sequence[str]) -> dict[str, pair_kernels.Span]:
+    """Each column's lowest and highest value; an empty span for a column without values."""
+    if not columns:
+        return {}
+    values = (known(name, df.schema[name].dataType.simpleString()) for name in columns)
+    extremes = ", ".join(f"array(double(min({value})), double(max({value})))" for value in values)
+    found = df.selectExpr(f"array({extremes})").first()[0]
+    return {name: (low or 0.0, high or 0.0) for name, (low, high) in zip(columns, found)}
 
 
 def chi_square(
@@ -65,9 +64,12 @@ def chi_square(
     """
     columns, slots = _slots(pairs)
     interval = columns_of_type(df, NumericType) if interval is None else interval
+    spans = _spans(df, [name for name in columns if name in interval])
+    count = partial(pair_kernels.count_cells, pairs=slots, spans=list(map(spans.get, columns)), bins=bins)
+    types = dict(df.dtypes)
     cells = (
-        _as_levels(df, columns, [name for name in columns if name in interval], bins)
-        .mapInArrow(partial(pair_kernels.count_cells, pairs=slots), pair_kernels.CELL_SCHEMA)
+        df.selectExpr(*(ident(name) if name in spans else known(name, types[name]) for name in columns))
+        .mapInArrow(count, pair_kernels.CELL_SCHEMA)
         .groupBy("pair", "level_a", "level_b")
         .agg(*named(observed="sum(observed)"))
     )

@@ -1,13 +1,14 @@
-"""Profiles of whole tables. Each reads its table once, however many columns that has."""
+"""Profiles of whole tables. Every column is read once, and the number of scans does not grow with them."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BooleanType, IntegralType, NumericType, StructField
+from pyspark.sql.types import BooleanType, DataType, IntegralType, NumericType
 
-from riskframe.functions.scalars import FLOATING_TYPES, known, percent
-from riskframe.functions.sqltext import array_of, assign, ident, literal, named, rows_of
-from riskframe.operators.cleaning import select_columns
+from riskframe.functions.scalars import known, percent
+from riskframe.functions.sqltext import array_of, assign, ident, literal, lookup, named, one_of, rows_of
+from riskframe.operators.cleaning import columns_of_type, select_columns
 from riskframe.operators.ordering import over, position
 from riskframe.operators.quantiles import numeric_summary
 from riskframe.operators.reshaping import tally, union_all
@@ -27,52 +28,37 @@ def list_columns(df: DataFrame, prefix: str = "") -> DataFrame:
     return small_table(df.sparkSession, rows, "column_name string, position int, data_type string")
 
 
-def _typed_cell(slot: int, field: StructField) -> dict[str, str]:
-    """A value in a shape shared by all types, without merging values that differ."""
-    cell = {"slot": str(slot), "whole": "bigint(NULL)", "real": "double(NULL)", "text": "string(NULL)"}
-    name, data_type = ident(field.name), field.dataType
+def _counted_as(data_type: DataType) -> str:
+    """A type that many columns can share without merging values that differ."""
     if isinstance(data_type, (IntegralType, BooleanType)):
-        return cell | {"whole": f"bigint({name})"}
-    if data_type.simpleString() in FLOATING_TYPES:
-        return cell | {"real": known(field.name)}
-    if isinstance(data_type, NumericType):
-        return cell | {"real": f"double({name})", "text": f"string({name})"}
-    return cell | {"text": f"string({name})"}
+        return "bigint"
+    return data_type.simpleString() if isinstance(data_type, NumericType) else "string"
 
 
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: type, exact distinct count, numeric extremes, and how much is missing."""
-    fields = df.schema.fields
-    counts = (
-        df.selectExpr(rows_of(_typed_cell(slot, field) for slot, field in enumerate(fields)))
-        .groupBy("slot", "whole", "real", "text")
-        .agg(*named(n="count(*)"))
-    )
-    every_slot = df.sparkSession.range(0, len(fields), 1, 1).selectExpr("int(id) slot", "0L n")
-    missing = "whole IS NULL AND real IS NULL AND text IS NULL"
+    families = defaultdict(list)
+    for field in df.schema:
+        families[_counted_as(field.dataType)].append(field.name)
+    number = f"if({one_of('variable', columns_of_type(df, NumericType))}, double(value), NULL) AS number"
+    counts = [
+        tally(df, names, as_type).selectExpr("variable", "row_count", "value IS NULL AS missing", number)
+        for as_type, names in families.items()
+    ]
+    # An empty count per column keeps the columns of an empty table in the profile.
+    schema = "variable string, row_count bigint, missing boolean, number double"
+    empty = small_table(df.sparkSession, [(name, 0, True, None) for name in df.columns], schema)
     statistics = named(
-        distinct_count=f"count_if(NOT ({missing}))",
-        lowest="min(coalesce(real, double(whole)))",
-        highest="max(coalesce(real, double(whole)))",
-        null_count=f"sum(if({missing}, n, 0L))",
-        total_rows="sum(n)",
-    )
-    numeric = f"{array_of(isinstance(field.dataType, NumericType) for field in fields)}[slot]"
-    return (
-        counts.unionByName(every_slot, allowMissingColumns=True)
-        .groupBy("slot")
-        .agg(*statistics)
-        .selectExpr(
-            f"{array_of(df.columns)}[slot] AS column_name",
-            f"{array_of(data_type for _, data_type in df.dtypes)}[slot] AS data_type",
-            "distinct_count",
-            f"if({numeric}, lowest, NULL) AS min_value",
-            f"if({numeric}, highest, NULL) AS max_value",
-            "null_count",
-            "total_rows",
-            f"round({percent('null_count', 'total_rows')}, 2) AS pct_missing",
-        )
+        data_type=lookup("variable", dict(df.dtypes)),
+        distinct_count="count_if(NOT missing)",
+        min_value="min(number)",
+        max_value="max(number)",
+        null_count="sum(if(missing, row_count, 0L))",
+        total_rows="sum(row_count)",
     )
+    profile = union_all([*counts, empty]).groupBy("variable").agg(*statistics)
+    with_share = assign(profile, pct_missing=f"round({percent('null_count', 'total_rows')}, 2)")
+    return with_share.withColumnRenamed("variable", "column_name")
 
 
 def prefix_profile(df: DataFrame, prefix: str) -> DataFrame:

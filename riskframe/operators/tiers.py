@@ -4,12 +4,12 @@ The reports read the ``risk_segment`` and ``risk_order`` columns that ``assign_t
 tier may hold most of a portfolio, so each report aggregates on the map side before it shuffles.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from riskframe.functions.scalars import equal_width_bin, known, percent, with_share
-from riskframe.functions.sqltext import array_of, assign, ident, literal, named, rows_of
+from riskframe.functions.sqltext import Scalar, array_of, assign, ident, literal, named, rows_of
 from riskframe.operators.ordering import over
 from riskframe.operators.reshaping import tally
 from riskframe.runtime import small_table
@@ -35,12 +35,13 @@ def assign_tiers(df: DataFrame, score: str, tiers: Tiers = RISK_TIERS) -> DataFr
     """
     if list(tiers.values()) != sorted(set(tiers.values())):
         raise ValueError("the upper edges of the tiers must rise")
-    cases = " ".join(
-        f"WHEN {ident(score)} <= {literal(edge)} THEN {order}"
-        for order, edge in enumerate(tiers.values(), start=1)
-    )
-    order = f"CASE WHEN {ident(score)} < 0 THEN NULL {cases} END"
-    return assign(df, risk_segment=f"element_at({array_of(tiers)}, {order})", risk_order=order)
+
+    def of_tier(results: Iterable[Scalar]) -> str:
+        edges = zip(tiers.values(), results)
+        cases = (f"WHEN {ident(score)} <= {literal(edge)} THEN {literal(result)}" for edge, result in edges)
+        return f"CASE WHEN {ident(score)} < 0 THEN NULL {' '.join(cases)} END"
+
+    return assign(df, risk_segment=of_tier(tiers), risk_order=of_tier(range(1, len(tiers) + 1)))
 
 
 def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:

@@ -8,13 +8,13 @@ from riskframe.models.base import save_model
 from riskframe.models.boosting import BoostedLearner, TreeSettings, split_counts
 from riskframe.operators.cleaning import select_columns
 from riskframe.operators.roc import average_threshold
-from riskframe.operators.selection import ranked_names
+from riskframe.operators.selection import mark_redundant, rank_by_label, ranked_names
 from riskframe.operators.splitting import TRAIN
 from riskframe.plans import modelling, segmentation
 from riskframe.plans.features import FEATURE_TABLE, feature_table
 from riskframe.plans.preparation import MODELLING_TABLE, fit_preparation, with_split
 from riskframe.plans.quality import quality_checks
-from riskframe.plans.selection import label_ranking, redundancy_verdicts
+from riskframe.plans.selection import feature_associations
 from riskframe.presets import KEY, LABEL
 from riskframe.runtime import side_by_side
 from riskframe.sources.raw import RawTables
@@ -25,8 +25,9 @@ _PROFILED = (*presets.TIER_MEAN_COLUMNS, *presets.TIER_MODE_COLUMNS, *presets.TI
 
 
 def _select_features(train: DataFrame, output: TableFolder) -> list[str]:
-    ranking = output.write("association_ranking", label_ranking(train))
-    verdicts = output.write("feature_selection", redundancy_verdicts(train, ranked_names(ranking)))
+    matrix = output.write("training_association", feature_associations(train))
+    ranking = output.write("association_ranking", rank_by_label(matrix, LABEL))
+    verdicts = output.write("feature_selection", mark_redundant(matrix, ranked_names(ranking)))
     return ranked_names(verdicts, "kept")
 
 

@@ -1,4 +1,4 @@
-"""Judging the two older models from their stored scores.
+"""Evaluating the two older models from their stored scores.
 
 A score row belongs to a validation fold of those models' study, or is one of its test rows.
 Thresholds come from the folds alone and are then applied to the test rows.

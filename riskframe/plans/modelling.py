@@ -59,7 +59,7 @@ def predict(model: PipelineModel, study: DataFrame, threshold: float | None) ->
 
 
 def evaluation_reports(predictions: DataFrame, threshold: float | None) -> dict[str, TableRecipe]:
-    """The reports that judge a model on its test rows, by the name under which each is stored."""
+    """The reports on a model's test rows, by the name under which each is stored."""
     test = predictions.where(TEST)
     outcomes = decisions.outcome_counts(test, "actual", "predicted_class")
     points = roc.roc_points(test, "actual", PROBABILITY)

@@ -1,6 +1,5 @@
 """Choosing features: strong association with default, and little with each other."""
 
-from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,9 +37,13 @@ def label_ranking(features: DataFrame, top: int = selection.TOP_FEATURES) -> Dat
     return selection.rank_by_label(phik_matrix(features, pairs), LABEL, top)
 
 
-def redundancy_verdicts(features: DataFrame, ranked: Sequence[str]) -> DataFrame:
-    """Which of the ``ranked`` features to keep, measuring only the pairs among them."""
-    return selection.mark_redundant(phik_matrix(features, distinct_pairs(ranked)), ranked)
+def feature_associations(features: DataFrame) -> DataFrame:
+    """Phi-k of every pair of columns but the key. All of feature selection can work from this."""
+    return phik_matrix(features, _all_pairs(features))
+
+
+def _strongest(matrix: DataFrame) -> list[str]:
+    return selection.ranked_names(selection.rank_by_label(matrix, LABEL))
 
 
 def pairwise_chi_square(spark: SparkSession, source: str) -> DataFrame:
@@ -51,12 +54,8 @@ def pairwise_chi_square(spark: SparkSession, source: str) -> DataFrame:
 
 def association_matrix(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Phi-k of every pair of feature-table columns. A matrix already in ``destination`` is reused."""
-
-    def measure() -> DataFrame:
-        features = _stored_features(spark, source)
-        return phik_matrix(features, _all_pairs(features))
-
-    return TableFolder(spark, destination).read_or_build(MATRIX_TABLE, measure)
+    output = TableFolder(spark, destination)
+    return output.read_or_build(MATRIX_TABLE, lambda: feature_associations(_stored_features(spark, source)))
 
 
 def rank_features_by_target(spark: SparkSession, source: str) -> DataFrame:
@@ -66,16 +65,16 @@ def rank_features_by_target(spark: SparkSession, source: str) -> DataFrame:
 
 def correlated_feature_pairs(spark: SparkSession, source: str) -> DataFrame:
     """The pairs of selected features whose phi-k is above 0.7, strongest first."""
-    features = _stored_features(spark, source)
-    ranked = selection.ranked_names(label_ranking(features))
-    pairs = selection.ranked_pairs(phik_matrix(features, distinct_pairs(ranked)), ranked)
+    matrix = checkpoint(feature_associations(_stored_features(spark, source)))
+    pairs = selection.ranked_pairs(matrix, _strongest(matrix))
     return sort_report(pairs, F.desc("phi_k"), "stronger_rank", "weaker_rank")
 
 
 def prune_redundant_features(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Keep the selected features that repeat no stronger one, and store the table cut to them."""
     features, output = _stored_features(spark, source), TableFolder(spark, destination)
-    verdicts = checkpoint(redundancy_verdicts(features, selection.ranked_names(label_ranking(features))))
+    matrix = checkpoint(feature_associations(features))
+    verdicts = checkpoint(selection.mark_redundant(matrix, _strongest(matrix)))
     kept = selection.ranked_names(verdicts, "kept")
     output.write("selected_features", select_columns(features, [KEY, *kept, LABEL]))
     return verdicts
@@ -87,9 +86,8 @@ def curated_feature_list(spark: SparkSession, source: str, destination: str | No
     It works from the association matrix, so with a stored one it reads no applicant rows.
     """
     matrix = association_matrix(spark, source, destination)
-    ranked = selection.ranked_names(selection.rank_by_label(matrix, LABEL))
     return assign(
-        selection.mark_redundant(matrix, ranked).withColumnRenamed("kept", "kept_by_rule"),
+        selection.mark_redundant(matrix, _strongest(matrix)).withColumnRenamed("kept", "kept_by_rule"),
         kept_by_list=f"NOT {one_of('feature', presets.REDUNDANT_FEATURES)}",
     )
 

@@ -43,7 +43,15 @@ def scratch_folder(spark: SparkSession) -> str:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    # A result that came out as one partition needs no further shuffles, if Spark is told so.
+    return stored.coalesce(1) if stored.rdd.getNumPartitions() == 1 else stored
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a stored table of few partitions over idle cores, ahead of heavy work per row."""
+    tasks = df.sparkSession.sparkContext.defaultParallelism // 2
+    return df.repartition(tasks) if df.rdd.getNumPartitions() < tasks else df
 
 
 @contextmanager
@@ -57,7 +65,7 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a result that has to be small; an error, never a cut, if it is not."""
-    rows = df.coalesce(1).limit(limit + 1).collect()
+    rows = df.limit(limit + 1).collect()
     if len(rows) > limit:
         raise ValueError(f"expected at most {limit:,} {what}, but found more")
     return rows
@@ -67,7 +75,7 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     """A few rows of metadata or model parameters, as a relation whose size Spark knows."""
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields).coalesce(1)
 
 
 def concurrently(

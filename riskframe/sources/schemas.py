@@ -5,9 +5,9 @@ Only the columns that the jobs use are declared, so the others are never read.
 
 from riskframe import presets
 
-_FEED_COLUMNS = {
-    "bigint": (presets.FEED_KEY, presets.KEY, *presets.DAY_COUNTS),
-    "timestamp_ntz": ("submitted_at",),
+# What an application says, by type, without its ids, outcome and housing fields.
+APPLICATION_FIELDS = {
+    "bigint": presets.DAY_COUNTS,
     "string": (*presets.TEXT_FEATURES, "name_type_suite", "weekday_appr_process_start"),
     "boolean": presets.OWNERSHIP_FLAGS,
     "int": (
@@ -34,8 +34,9 @@ _FEED_COLUMNS = {
 }
 
 STREAM_SCHEMAS = {
-    "application_feed": ", ".join(
-        f"{name} {data_type}" for data_type, names in _FEED_COLUMNS.items() for name in names
+    "application_feed": (
+        "feed_id bigint, submitted_at timestamp_ntz, sk_id_curr bigint, "
+        + ", ".join(f"{name} {kind}" for kind, names in APPLICATION_FIELDS.items() for name in names)
     ),
     "bureau": (
         "sk_id_curr bigint, credit_active string, amt_credit_max_overdue double, amt_credit_sum_debt double"

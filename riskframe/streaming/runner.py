@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from riskframe.operators.cleaning import nan_to_null
 from riskframe.operators.reshaping import latest_per_key
 from riskframe.sources.keyed_table import KeyedTable
+from riskframe.sources.schemas import STREAM_SCHEMAS
 from riskframe.sources.tables import TableFolder
-from riskframe.streaming.schemas import STREAM_SCHEMAS
 
 
 @dataclass(frozen=True)
