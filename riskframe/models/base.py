@@ -1,7 +1,7 @@
 """What all models share: saveable stages, the shape of a learner, and scoring."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Any, Generic, TypeVar
 
 from pyspark.ml import Model, PipelineModel, Transformer
@@ -9,7 +9,8 @@ from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, DefaultParamsWriter
 from pyspark.sql import DataFrame
 
-from riskframe.runtime import cached, small_table, spread
+from riskframe.functions.sqltext import ident, rows_of
+from riskframe.runtime import checkpoint, small_table, spread
 
 FEATURES = "features"
 PROBABILITY = "predicted_probability"
@@ -55,23 +56,37 @@ class Learner(ABC, Generic[Settings]):
         """Learn the stage that adds the ``FEATURES`` vector."""
 
     @abstractmethod
-    def fit_classifiers(self, encoded: DataFrame, candidates: Sequence[Settings]) -> list[PipelineModel]:
-        """Per candidate, the stages that add ``PROBABILITY``. ``encoded`` is read many times."""
+    def fit_classifier(self, encoded: DataFrame, settings: Settings) -> list[Transformer]:
+        """Learn the stages that add ``PROBABILITY``."""
+
+    @abstractmethod
+    def trial_scores(self, encoded: DataFrame, fitted: str, candidates: Sequence[Settings]) -> DataFrame:
+        """Fit every candidate on the rows that meet the condition ``fitted``, and score all rows.
+
+        The result is stored and has the shape that ``stack_trials`` gives it.
+        """
 
     def effective(self, settings: Settings) -> Settings:
         """A form of ``settings`` that is equal for all candidates that give the same model."""
         return settings
 
-    def fit_each(self, rows: DataFrame, candidates: Sequence[Settings]) -> list[PipelineModel]:
-        """A whole model per candidate, with its preprocessing, from ``rows`` alone."""
+    def fit(self, rows: DataFrame, settings: Settings) -> PipelineModel:
+        """One model, with its preprocessing, from ``rows`` alone."""
         encoder = self.fit_encoder(rows)
-        with cached(encoder.transform(rows).select(FEATURES, self.label)) as encoded:
-            classifiers = self.fit_classifiers(encoded, candidates)
-        return [PipelineModel([encoder, *classifier.stages]) for classifier in classifiers]
+        encoded = encoder.transform(spread(rows)).select(FEATURES, self.label)
+        return PipelineModel([encoder, *self.fit_classifier(encoded, settings)])
 
-    def fit(self, rows: DataFrame, settings: Settings) -> PipelineModel:
-        """One whole model from ``rows`` alone."""
-        return self.fit_each(spread(rows), [settings])[0]
+
+def trial_column(candidate: int) -> str:
+    """The column that holds the probabilities of the candidate with this number."""
+    return f"_trial_{candidate}"
+
+
+def stack_trials(scored: DataFrame, encoded: DataFrame, candidates: Iterable[int]) -> DataFrame:
+    """Store a row per ``candidate`` and row: its ``PROBABILITY`` and all of ``encoded`` but the vector."""
+    carried = (ident(name) for name in encoded.columns if name != FEATURES)
+    trials = ({"candidate": str(number), PROBABILITY: trial_column(number)} for number in candidates)
+    return checkpoint(scored.selectExpr(*carried, rows_of(trials)))
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:

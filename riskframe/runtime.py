@@ -48,6 +48,38 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return stored.coalesce(1) if stored.rdd.getNumPartitions() == 1 else stored
 
 
+class RollingCheckpoint:
+    """The changing state of an iterative job, of which only the latest version is kept.
+
+    Each ``advance`` removes the checkpoint that the call before it wrote, and leaving the ``with``
+    block removes the last one. Nothing else is ever removed.
+    """
+
+    def __init__(self, spark: SparkSession):
+        shared_folder(spark)
+        self._spark = spark
+        self._written: str | None = None
+
+    def __enter__(self) -> "RollingCheckpoint":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._remove_written()
+
+    def advance(self, state: DataFrame) -> DataFrame:
+        """Checkpoint ``state``, which may be computed from the version that it replaces."""
+        stored = state.checkpoint()
+        self._remove_written()
+        self._written = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        return stored
+
+    def _remove_written(self) -> None:
+        if self._written:
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(self._written)
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._written = None
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal a stored table of few partitions over idle cores, ahead of heavy work per row."""
     tasks = df.sparkSession.sparkContext.defaultParallelism // 2
