@@ -45,12 +45,16 @@ def gaps_by_role(features: DataFrame) -> DataFrame:
     )
 
 
+def _flag_verdicts(features: DataFrame) -> DataFrame:
+    report = validation.check_binary(features, columns_in_role(features, "binary"))
+    return assign(report, min_value="int(min_value)", max_value="int(max_value)")
+
+
 def quality_checks(features: DataFrame) -> dict[str, TableRecipe]:
     """The table's shape and the three validity checks, by the name under which each is stored."""
-    flags = columns_in_role(features, "binary")
     return {
         "feature_table_shape": lambda: profiling.table_shapes({FEATURE_TABLE: features}),
-        "check_binary_flags": lambda: validation.check_binary(features, flags),
+        "check_binary_flags": lambda: _flag_verdicts(features),
         "check_unit_range": lambda: validation.check_range(features, presets.UNIT_RANGE_COLUMNS),
         "check_duplicate_keys": lambda: validation.check_unique(features, KEY),
     }
@@ -78,9 +82,7 @@ def describe_continuous(spark: SparkSession, source: str) -> DataFrame:
 
 def check_binary_flags(spark: SparkSession, source: str) -> DataFrame:
     """Which flags of the feature table are real 0/1 variables, and which are constant or invalid."""
-    features = feature_table(RawTables(spark, source))
-    report = validation.check_binary(features, columns_in_role(features, "binary"))
-    return assign(report, min_value="int(min_value)", max_value="int(max_value)")
+    return _flag_verdicts(feature_table(RawTables(spark, source)))
 
 
 def check_unit_range(spark: SparkSession, source: str) -> DataFrame:

@@ -8,7 +8,9 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from riskframe.runtime import small_table
 
 RAW_TABLES = (
     "application_train",
@@ -22,6 +24,11 @@ RAW_TABLES = (
 NAN = math.nan
 
 
+def frame(spark: SparkSession, schema: str, *data: tuple) -> DataFrame:
+    """A DataFrame of the given rows."""
+    return small_table(spark, data, schema)
+
+
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in an order that does not depend on the plan, nulls first."""
     found = (df.select(*columns) if columns else df).collect()
@@ -104,3 +111,9 @@ def plain_roc(labels: Sequence[int], scores: Sequence[float]) -> list[tuple[floa
 def corner_threshold(labels: Sequence[int], scores: Sequence[float]) -> float:
     """The highest kept score whose ROC point is nearest (0, 1)."""
     return min(plain_roc(labels, scores), key=lambda point: round(math.hypot(point[1], 1 - point[2]), 12))[0]
+
+
+def tier_names(scores: pd.Series) -> list[str]:
+    """The risk tier of each probability."""
+    names = ["Very Low Risk", "Low Risk", "Medium Risk", "High Risk"]
+    return pd.cut(scores, [-1, 0.05, 0.1, 0.2, 1], labels=names).tolist()
