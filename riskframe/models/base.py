@@ -6,11 +6,13 @@ from typing import Any, Generic, TypeVar
 
 from pyspark.ml import Model, PipelineModel, Transformer
 from pyspark.ml.param import Param, Params
+from pyspark.ml.pipeline import PipelineSharedReadWrite
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, DefaultParamsWriter
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.sqltext import ident, rows_of
-from riskframe.runtime import checkpoint, small_table, spread
+from riskframe.runtime import checkpoint, concurrently, small_table, spread
+from riskframe.sources.files import MARK_SUCCESS, is_finished
 
 FEATURES = "features"
 PROBABILITY = "predicted_probability"
@@ -18,12 +20,25 @@ PROBABILITY = "predicted_probability"
 Settings = TypeVar("Settings")
 
 
-class _StageWriter(DefaultParamsWriter):
-    """Writes MLlib's usual metadata file without starting a Python worker per core for it."""
+class _Writer(DefaultParamsWriter):
+    """Saves a stage or a pipeline of stages in MLlib's format.
+
+    The stock writer starts a Python worker per core for each metadata file, one file after another.
+    """
 
     def saveImpl(self, path: str) -> None:
-        metadata = self._get_metadata_to_save(self.instance, self.sparkSession)
-        small_table(self.sparkSession, [[metadata]], "value string").write.text(f"{path}/metadata")
+        spark, stages = self.sparkSession, getattr(self.instance, "stages", [])
+        listing = {"stageUids": [stage.uid for stage in stages], "language": "Python"} if stages else None
+        metadata = self._get_metadata_to_save(self.instance, spark, paramMap=listing)
+
+        def save_stage(index: int) -> None:
+            stage = stages[index]
+            stage.save(PipelineSharedReadWrite.getStagePath(stage.uid, index, len(stages), f"{path}/stages"))
+
+        concurrently(spark, save_stage, range(len(stages)))
+        # The metadata goes last, so that a model that has it is complete.
+        writer = small_table(spark, [[metadata]], "value string").write
+        writer.options(**MARK_SUCCESS).text(f"{path}/metadata")
 
 
 class FittedStage(Model, DefaultParamsReadable, DefaultParamsWritable):
@@ -42,8 +57,8 @@ class FittedStage(Model, DefaultParamsReadable, DefaultParamsWritable):
     def state(self) -> dict[str, Any]:
         return self.getOrDefault(self.learned)
 
-    def write(self) -> _StageWriter:
-        return _StageWriter(self)
+    def write(self) -> _Writer:
+        return _Writer(self)
 
 
 class Learner(ABC, Generic[Settings]):
@@ -96,7 +111,12 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 def save_model(model: PipelineModel, path: str) -> None:
     """Store a model with its fitted preprocessing, in place of an earlier one."""
-    model.write().overwrite().save(path)
+    _Writer(model).overwrite().save(path)
+
+
+def has_model(spark: SparkSession, path: str) -> bool:
+    """Whether ``save_model`` has finished at ``path``."""
+    return is_finished(spark, f"{path}/metadata")
 
 
 def load_model(path: str) -> PipelineModel:

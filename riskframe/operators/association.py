@@ -19,6 +19,7 @@ from riskframe.functions.scalars import known
 from riskframe.functions.sqltext import assign, ident, named, one_of
 from riskframe.operators.cleaning import columns_of_type
 from riskframe.operators.ordering import over
+from riskframe.operators.reshaping import CELL, per_column
 from riskframe.runtime import small_table
 
 Pair = tuple[str, str]
@@ -48,10 +49,8 @@ def _spans(df: DataFrame, columns: Sequence[str]) -> dict[str, pair_kernels.Span
     """Each column's lowest and highest value; an empty span for a column without values."""
     if not columns:
         return {}
-    values = (known(name, df.schema[name].dataType.simpleString()) for name in columns)
-    extremes = ", ".join(f"array(double(min({value})), double(max({value})))" for value in values)
-    found = df.selectExpr(f"array({extremes})").first()[0]
-    return {name: (low or 0.0, high or 0.0) for name, (low, high) in zip(columns, found)}
+    found = per_column(df, columns, "double", low=f"min({CELL})", high=f"max({CELL})").collect()
+    return {row.variable: (row.low or 0.0, row.high or 0.0) for row in found}
 
 
 def chi_square(

@@ -1,6 +1,6 @@
 """Changing a table's shape: wide to long, many tables to one, many versions to the latest."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -9,35 +9,47 @@ from pyspark.sql import functions as F
 from riskframe.functions.scalars import known
 from riskframe.functions.sqltext import array_of, ident, named
 
+CELL = "_cell"
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, repeats included, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)
 
 
+def _aggregate_cells(
+    df: DataFrame, columns: Sequence[str], as_type: str, by: Sequence[str], measures: Mapping[str, str]
+) -> DataFrame:
+    """Aggregate the cells of ``columns``, as ``CELL``, per column. Names are attached afterwards."""
+    types, groups = dict(df.dtypes), [ident(name) for name in by]
+    cells = ", ".join(f"CAST({known(name, types[name])} AS {as_type})" for name in columns)
+    return (
+        df.selectExpr("*", f"posexplode(array({cells})) AS (_slot, {CELL})")
+        .groupBy("_slot", *groups)
+        .agg(*named(**measures))
+        .selectExpr(f"{array_of(columns)}[_slot] AS variable", *groups, *map(ident, measures))
+    )
+
+
+def per_column(df: DataFrame, columns: Sequence[str], as_type: str, **measures: str) -> DataFrame:
+    """The same aggregates of ``CELL`` for many columns, as one row per ``variable``.
+
+    Unlike an aggregate per column, this compiles to little code however many columns there are.
+    """
+    return _aggregate_cells(df, columns, as_type, (), measures)
+
+
 def tally(
     df: DataFrame, columns: Sequence[str], as_type: str, by: Sequence[str] = (), **measures: str
 ) -> DataFrame:
     """Count the values of many columns in one scan and one shuffle.
 
-    Gives ``by``, ``variable``, ``value``, ``row_count`` and any further ``measures``. Missing
+    Gives ``variable``, ``by``, ``value``, ``row_count`` and any further ``measures``. Missing
     values form one row with a null value. Counting starts on the map side, so a value that fills
     much of the table reaches the shuffle as one row per task.
     """
-    types, groups = dict(df.dtypes), [ident(name) for name in by]
-    values = ", ".join(f"CAST({known(name, types[name])} AS {as_type})" for name in columns)
-    return (
-        df.selectExpr("*", f"posexplode(array({values})) AS (_slot, _value)")
-        .groupBy(*groups, "_slot", "_value")
-        .agg(*named(row_count="count(*)", **measures))
-        .selectExpr(
-            *groups,
-            f"{array_of(columns)}[_slot] AS variable",
-            "_value AS value",
-            "row_count",
-            *map(ident, measures),
-        )
-    )
+    counts = _aggregate_cells(df, columns, as_type, [*by, CELL], {"row_count": "count(*)", **measures})
+    return counts.withColumnRenamed(CELL, "value")
 
 
 def latest_per_key(df: DataFrame, key: str, recency: Sequence[str]) -> DataFrame:

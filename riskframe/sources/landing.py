@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.functions.sqltext import assign, literal, named
+from riskframe.functions.sqltext import assign, ident, literal, named
 from riskframe.operators.reshaping import union_all
 from riskframe.runtime import collect_at_most, concurrently, side_by_side
 from riskframe.sources.tables import TableFolder
@@ -22,15 +22,10 @@ MAX_FILES = 10_000
 _FIELD = literal(r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),')
 _INTEGER = literal(r"\A[+-]?[0-9]++\z")
 _DECIMAL = literal(r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z")
+_BOOLEAN = literal(r"\A(?i:y|n|true|false)\z")
 
-
-def _type_tests(value: str) -> dict[str, str]:
-    """Whether a text fits each type, narrowest type first."""
-    return {
-        "bigint": f"{value} RLIKE {_INTEGER} AND try_cast({value} AS bigint) IS NOT NULL",
-        "double": f"{value} RLIKE {_DECIMAL} AND abs(try_cast({value} AS double)) < double('inf')",
-        "boolean": f"lower({value}) IN ('y', 'n', 'true', 'false')",
-    }
+# The types that a column can get besides text, narrowest first, each with a bit of its own.
+_TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4}
 
 
 @dataclass(frozen=True)
@@ -86,20 +81,21 @@ def _unquoted(field: str) -> str:
         WHEN startswith({field}, '"') THEN {inner} ELSE {field} END"""
 
 
-def infer_types(texts: DataFrame) -> DataFrame:
-    """Cast each text column to the narrowest type that fits every one of its values."""
-    slots = texts.toDF(*(f"field_{i}" for i in range(len(texts.columns))))
+def _fitting_types(text: str) -> str:
+    """The ``_TYPE_BITS`` of the types that a text fits. No cast is tried that could only fail."""
+    bigint, double, boolean = _TYPE_BITS.values()
+    return f"""CASE WHEN {text} IS NULL THEN NULL
+        WHEN if({text} RLIKE {_INTEGER}, try_cast({text} AS bigint), NULL) IS NOT NULL THEN {bigint | double}
+        WHEN {text} RLIKE {_DECIMAL} THEN if(abs(double({text})) < double('inf'), {double}, 0)
+        WHEN {text} RLIKE {_BOOLEAN} THEN {boolean} ELSE 0 END"""
 
-    def narrowest(slot: str) -> str:
-        cases = (
-            f"WHEN count_if({test}) = count({slot}) THEN '{data_type}'"
-            for data_type, test in _type_tests(slot).items()
-        )
-        return f"CASE WHEN count({slot}) = 0 THEN 'string' {' '.join(cases)} ELSE 'string' END"
 
-    types = slots.selectExpr(*map(narrowest, slots.columns)).first()
-    casts = (f"CAST({slot} AS {data_type})" for slot, data_type in zip(slots.columns, types))
-    return slots.selectExpr(*casts).toDF(*texts.columns)
+def infer_types(texts: DataFrame) -> DataFrame:
+    """Cast each text column to the narrowest type that fits every one of its values."""
+    columns = [ident(name) for name in texts.columns]
+    fits = texts.selectExpr(*(f"coalesce(bit_and({_fitting_types(name)}), 0)" for name in columns)).first()
+    types = (next((kind for kind, bit in _TYPE_BITS.items() if bit & bits), "string") for bits in fits)
+    return texts.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in zip(columns, types)))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,8 +28,7 @@ def require_separate(df: DataFrame, path: str) -> None:
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` in place of any earlier table at ``path``, and return the stored table."""
     require_separate(df, path)
-    writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.parquet(path, mode="overwrite")
+    df.write.options(**files.MARK_SUCCESS).parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.models.base import PROBABILITY, load_model, save_model
-from riskframe.models.boosting import TreeSettings, split_counts
+from riskframe.models.base import PROBABILITY, has_model, load_model, save_model
+from riskframe.models.boosting import TreeSettings
 from riskframe.plans.features import clean_applications, compact_view, history_rollups
-from riskframe.plans.modelling import IMPORTANCE_TABLE, KNOWN_TREES
+from riskframe.plans.modelling import KNOWN_TREES
 from riskframe.plans.scoring import fit_scoring_model, score_and_tier
 from riskframe.presets import FEED_KEY, FEED_RECENCY, KEY
 from riskframe.runtime import side_by_side
@@ -27,15 +27,11 @@ def _stored_rollups(raw: RawTables, output: TableFolder) -> dict[str, DataFrame]
 
 
 def _saved_model(raw: RawTables, output: TableFolder, settings: TreeSettings) -> PipelineModel:
-    """The stream's model, trained on the first start only so that a restart scores alike.
-
-    The importance table is written last, and so marks the model's files as complete.
-    """
-    if not output.has(IMPORTANCE_TABLE):
-        model = fit_scoring_model(raw, settings)
-        save_model(model, output.subfolder("model"))
-        output.write(IMPORTANCE_TABLE, split_counts(raw.spark, model))
-    return load_model(output.subfolder("model"))
+    """The stream's model, trained on the first start only so that a restart scores alike."""
+    path = output.subfolder("model")
+    if not has_model(raw.spark, path):
+        save_model(fit_scoring_model(raw, settings), path)
+    return load_model(path)
 
 
 def stream_clean_applications(
