@@ -11,7 +11,7 @@ from riskframe import presets
 from riskframe.functions.sqltext import assign, literal, named
 from riskframe.operators.cleaning import columns_of_type, fill_missing
 from riskframe.operators.default_rates import default_rate
-from riskframe.operators.history import roll_up
+from riskframe.operators.history import attach_label, roll_up
 from riskframe.operators.tiers import TIERED, assign_tiers
 from riskframe.operators.validation import outside
 from riskframe.plans.evaluation import CHAMPION_SCORE
@@ -28,17 +28,21 @@ def _table(spark: SparkSession, destination: str | None, name: str, key: str) ->
 
 
 def tier_summary(scores: DataFrame, applications: DataFrame) -> DataFrame:
-    """Per tier: its scores, their mean, and the default rate of those whose outcome is known."""
-    labelled = scores.join(applications.select(KEY, LABEL), KEY, "left")
-    tiered = fill_missing(assign_tiers(labelled, CHAMPION_SCORE), {"risk_segment": "Untiered"})
+    """Per tier: its scores, their mean, and the default rate of those whose outcome is known.
+
+    Outcomes come as extra rows from an inner join, for which Spark can broadcast a small
+    micro-batch. A left join would shuffle all applications every time.
+    """
+    tiered = fill_missing(assign_tiers(scores, CHAMPION_SCORE), {"risk_segment": "Untiered"})
+    outcomes = attach_label(tiered, applications, KEY, LABEL).select("risk_segment", LABEL)
     summary = named(
-        scored="count(*)",
+        scored=f"count({KEY})",
         mean_score=f"avg(if({TIERED}, {CHAMPION_SCORE}, NULL))",
         labelled=f"count({LABEL})",
         defaults=f"count_if({LABEL} = 1)",
         default_rate_pct=default_rate(LABEL),
     )
-    return tiered.groupBy("risk_segment").agg(*summary)
+    return tiered.unionByName(outcomes, allowMissingColumns=True).groupBy("risk_segment").agg(*summary)
 
 
 def daily_quality(feed: DataFrame) -> DataFrame:

@@ -1,16 +1,21 @@
 """Opening file streams and running them with a checkpoint, so that a restart loses nothing."""
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from riskframe.operators.cleaning import nan_to_null
-from riskframe.operators.reshaping import latest_per_key
+from riskframe.sources import files
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.schemas import STREAM_SCHEMAS
-from riskframe.sources.tables import TableFolder
+from riskframe.sources.tables import TableFolder, replace_table
+
+# A stream's checkpoint lies inside its table, so that neither is kept or moved without the other.
+PROGRESS = "_progress"
+
+BatchStep = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -39,28 +44,44 @@ def open_stream(spark: SparkSession, source: str, table: str, pace: Pace) -> Dat
     return nan_to_null(reader.parquet(f"{literal_folder}/{{{name}}}"))
 
 
-def _run(writer: DataStreamWriter, stored_at: str, pace: Pace) -> None:
+def _for_each_batch(
+    stream: DataFrame, store: Callable[[DataFrame, int], None], stored_at: str, pace: Pace
+) -> None:
+    """Run ``store`` on the rows that each micro-batch changes. It may see a batch twice."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = writer.option("checkpointLocation", f"{stored_at}.progress").trigger(**trigger).start()
+    writer = stream.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
+    query = writer.option("checkpointLocation", f"{stored_at}/{PROGRESS}").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def append_to_log(stream: DataFrame, path: str, pace: Pace) -> DataFrame:
-    """Append every row of ``stream`` exactly once to the table at ``path``, and return the table."""
-    _run(stream.writeStream.format("parquet").option("path", path), path, pace)
-    return stream.sparkSession.read.schema(stream.schema).parquet(path)
+def _no_rows(stream: DataFrame, step: BatchStep) -> DataFrame:
+    """The empty table of a stream that has had no input yet."""
+    return step(stream.sparkSession.createDataFrame([], stream.schema))
+
+
+def _unchanged(batch: DataFrame) -> DataFrame:
+    return batch
+
+
+def append_to_log(stream: DataFrame, path: str, pace: Pace, step: BatchStep = _unchanged) -> DataFrame:
+    """Append what ``step`` makes of each micro-batch to the table at ``path``, and return the table.
+
+    A batch has a partition of its own, so storing it again adds no row.
+    """
 
+    def store(batch: DataFrame, number: int) -> None:
+        replace_table(step(batch), f"{path}/batch={number}")
 
-def keep_current(stream: DataFrame, table: KeyedTable, pace: Pace) -> DataFrame:
-    """Upsert the rows that each micro-batch changes into ``table``, and return the table."""
+    _for_each_batch(stream, store, path, pace)
+    if files.child_names(stream.sparkSession, path) == [PROGRESS]:
+        return _no_rows(stream, step)
+    return stream.sparkSession.read.parquet(path).drop("batch")
 
-    def store(changes: DataFrame, batch: int) -> None:
-        if table.recency:
-            changes = latest_per_key(changes, table.key, table.recency)
-        table.upsert(changes, batch)
 
-    _run(stream.writeStream.outputMode("update").foreachBatch(store), table.folder, pace)
-    return table.read() if table.exists() else table.spark.createDataFrame([], stream.schema)
+def keep_current(stream: DataFrame, table: KeyedTable, pace: Pace, step: BatchStep = _unchanged) -> DataFrame:
+    """Upsert what ``step`` makes of each micro-batch, one row per key, and return the table."""
+    _for_each_batch(stream, lambda batch, number: table.upsert(step(batch), number), table.folder, pace)
+    return table.read() if table.exists() else _no_rows(stream, step)

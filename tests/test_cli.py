@@ -22,4 +22,4 @@ def test_a_report_is_printed_and_stored(spark, tables, tmp_path, capsys):
 def test_a_stream_takes_its_pace_from_the_options(spark, awkward, tmp_path):
     options = ["--destination", str(tmp_path), "--files-per-batch", "2"]
     cli.main(["stream_daily_quality", awkward, *options], spark)
-    assert len(list((tmp_path / "daily_quality").iterdir())) == 2
+    assert len(list(tmp_path.glob("daily_quality/0*"))) == 2

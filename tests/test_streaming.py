@@ -1,6 +1,8 @@
 """Batch boundaries, arrival order, failures and restarts must not change what a stream stores."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -16,6 +18,7 @@ from riskframe.streaming.runner import Pace
 from tests.support import assert_matches_sql, assert_same_table, run_sql
 
 FILE_BY_FILE = Pace(files_per_batch=1)
+EVERY_SECOND = Pace(interval="1 second")
 
 STREAMS = {
     monitors.stream_bureau_rollup: ("bureau", features_sql.BUREAU_ROLLUP),
@@ -35,7 +38,7 @@ def run_with_a_crash(job, spark, tables: str, streamed: str, folder: Path, **opt
 
     shutil.copy(first, inbox)
     job(spark, str(source), str(destination), FILE_BY_FILE, **options)
-    [commits] = destination.glob("*.progress/commits")
+    [commits] = destination.glob("*/_progress/commits")
     for record in commits.iterdir():
         record.unlink()
 
@@ -62,6 +65,26 @@ def test_each_application_keeps_the_batch_score_of_its_current_message(spark, aw
     assert_same_table(current, expected.select(current.columns))
 
 
-def test_a_stream_without_input_has_an_empty_table(spark, tmp_path):
-    (tmp_path / "bureau.parquet").mkdir()
-    assert monitors.stream_bureau_rollup(spark, str(tmp_path)).isEmpty()
+def test_a_stream_without_input_has_an_empty_table(spark, awkward, tmp_path):
+    shutil.copytree(awkward, tmp_path, ignore=shutil.ignore_patterns("*_feed.parquet"), dirs_exist_ok=True)
+    (tmp_path / "application_feed.parquet").mkdir()
+    assert monitors.stream_daily_quality(spark, str(tmp_path)).isEmpty()
+    assert applications.stream_clean_applications(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_running_stream_picks_up_new_files(spark, awkward, tmp_path):
+    inbox = tmp_path / "bureau.parquet"
+    inbox.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(monitors.stream_bureau_rollup, spark, str(tmp_path), pace=EVERY_SECOND)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            for file in Path(awkward, inbox.name).iterdir():
+                (inbox / file.name).hardlink_to(file)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), features_sql.BUREAU_ROLLUP, awkward)
