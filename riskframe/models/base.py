@@ -1,7 +1,7 @@
 """What all models share: saveable stages, the shape of a learner, and scoring."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from typing import Any, Generic, TypeVar
 
 from pyspark.ml import Model, PipelineModel, Transformer
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.sqltext import ident, rows_of
 from riskframe.runtime import checkpoint, concurrently, small_table, spread
-from riskframe.sources.files import MARK_SUCCESS, is_finished
+from riskframe.sources.files import MARK_SUCCESS, is_finished, require_only
 
 FEATURES = "features"
 PROBABILITY = "predicted_probability"
@@ -75,8 +75,10 @@ class Learner(ABC, Generic[Settings]):
         """Learn the stages that add ``PROBABILITY``."""
 
     @abstractmethod
-    def trial_scores(self, encoded: DataFrame, fitted: str, candidates: Sequence[Settings]) -> DataFrame:
-        """Fit every candidate on the rows that meet the condition ``fitted``, and score all rows.
+    def trial_scores(
+        self, encoded: DataFrame, candidates: Sequence[Settings], fitted: str, scored: str
+    ) -> DataFrame:
+        """Fit every candidate on the rows that meet ``fitted``, and score those that meet ``scored``.
 
         The result is stored and has the shape that ``stack_trials`` gives it.
         """
@@ -97,11 +99,15 @@ def trial_column(candidate: int) -> str:
     return f"_trial_{candidate}"
 
 
-def stack_trials(scored: DataFrame, encoded: DataFrame, candidates: Iterable[int]) -> DataFrame:
-    """Store a row per ``candidate`` and row: its ``PROBABILITY`` and all of ``encoded`` but the vector."""
-    carried = (ident(name) for name in encoded.columns if name != FEATURES)
+def stack_trials(scored: DataFrame, encoded: DataFrame, candidates: Collection[int]) -> DataFrame:
+    """Store the trial columns, and return a row per ``candidate`` and row, with its ``PROBABILITY``.
+
+    The columns of ``encoded`` come along, except for the vector.
+    """
+    carried = [ident(name) for name in encoded.columns if name != FEATURES]
+    stored = checkpoint(scored.selectExpr(*carried, *map(trial_column, candidates)))
     trials = ({"candidate": str(number), PROBABILITY: trial_column(number)} for number in candidates)
-    return checkpoint(scored.selectExpr(*carried, rows_of(trials)))
+    return stored.selectExpr(*carried, rows_of(trials))
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -111,7 +117,9 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 def save_model(model: PipelineModel, path: str) -> None:
     """Store a model with its fitted preprocessing, in place of an earlier one."""
-    _Writer(model).overwrite().save(path)
+    writer = _Writer(model)
+    require_only(writer.sparkSession, path, "metadata", "stages")
+    writer.overwrite().save(path)
 
 
 def has_model(spark: SparkSession, path: str) -> bool:

@@ -33,6 +33,19 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def require_only(spark: SparkSession, folder: str, *patterns: str) -> None:
+    """Refuse to go on if ``folder`` holds anything but hidden files and names that match ``patterns``.
+
+    This keeps a mistyped destination from being taken for an earlier result and replaced.
+    """
+    system, location = _resolve(spark, folder)
+    if not system.exists(location):
+        return
+    expected = spark._jvm.org.apache.hadoop.fs.GlobFilter("{" + ",".join(["[._]*", *patterns]) + "}")
+    if len(system.listStatus(location, expected)) < len(system.listStatus(location)):
+        raise FileExistsError(f"{folder} holds something other than an earlier result")
+
+
 def finished_at(spark: SparkSession, folder: str) -> int | None:
     """When Spark committed its write to ``folder``, in epoch milliseconds; None if it never did."""
     system, marker = _resolve(spark, f"{folder}/{SUCCESS_MARKER}")

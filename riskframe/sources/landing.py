@@ -2,16 +2,17 @@
 
 The input is a table of lines: ``file_name``, ``line_id``, which rises within a file, and
 ``line_text``. Spark's CSV reader repairs stray quotes silently, so fields are split here by a
-strict pattern, and lines that break it are set aside instead of being guessed at.
+strict pattern, and lines that break it are set aside instead of being guessed at. A record must
+not span lines.
 """
 
 import csv
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.functions.sqltext import assign, ident, literal, named
-from riskframe.operators.reshaping import union_all
+from riskframe.functions.sqltext import assign, ident, literal, lookup, named, one_of
 from riskframe.runtime import collect_at_most, concurrently, side_by_side
 from riskframe.sources.tables import TableFolder
 
@@ -43,29 +44,6 @@ class LandedFile:
     def columns(self) -> list[str]:
         return next(csv.reader([self.header.removeprefix("\N{BYTE ORDER MARK}")]))
 
-    def records(self, lines: DataFrame) -> DataFrame:
-        """The file's data lines, with their ``fields`` and whether they are ``well_formed``."""
-        data = lines.where(
-            f"file_name = {literal(self.file_name)} "
-            f"AND line_text NOT IN ('', {literal(self.header)})"
-        )
-        split = assign(
-            data,
-            fields=f"""if(contains(line_text, '"'),
-                regexp_extract_all(concat(line_text, ','), {_FIELD}, 1), split(line_text, ','))""",
-        )
-        whole = f"size(fields) = {len(self.columns)} AND concat_ws(',', fields) = line_text"
-        return assign(split, well_formed=whole)
-
-    def typed_rows(self, lines: DataFrame) -> DataFrame:
-        """The well-formed lines as a table whose types are inferred from all of them."""
-        # Filtering through a generator splits each line once; a plain filter would repeat it.
-        accepted = self.records(lines).selectExpr(
-            "explode(if(well_formed, array(fields), NULL)) AS fields"
-        )
-        texts = {name: _unquoted(f"fields[{i}]") for i, name in enumerate(self.columns)}
-        return infer_types(accepted.select(*named(**texts)))
-
 
 @dataclass(frozen=True)
 class LoadedFolder:
@@ -75,6 +53,19 @@ class LoadedFolder:
     rejected: DataFrame
 
 
+def _records(lines: DataFrame, files: Sequence[LandedFile]) -> DataFrame:
+    """The data lines of ``files``, with their ``fields`` and whether they are ``well_formed``."""
+    header = lookup("file_name", {file.file_name: file.header for file in files})
+    width = lookup("file_name", {file.file_name: len(file.columns) for file in files})
+    own = lines.where(one_of("file_name", (file.file_name for file in files)))
+    strictly = f"regexp_extract_all(concat(line_text, ','), {_FIELD}, 1)"
+    split = assign(
+        own.where(f"line_text NOT IN ('', {header})"),
+        fields=f"""if(contains(line_text, '"'), {strictly}, split(line_text, ','))""",
+    )
+    return assign(split, well_formed=f"size(fields) = {width} AND concat_ws(',', fields) = line_text")
+
+
 def _unquoted(field: str) -> str:
     inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
     return f"""CASE WHEN {field} IN ('', '""') THEN NULL
@@ -98,6 +89,14 @@ def infer_types(texts: DataFrame) -> DataFrame:
     return texts.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in zip(columns, types)))
 
 
+def _typed_rows(lines: DataFrame, file: LandedFile) -> DataFrame:
+    """A file's well-formed lines as a table whose types are inferred from all of them."""
+    # Filtering through a generator splits each line once; a plain filter would repeat it.
+    accepted = _records(lines, [file]).selectExpr("explode(if(well_formed, array(fields), NULL)) AS fields")
+    texts = {name: _unquoted(f"fields[{i}]") for i, name in enumerate(file.columns)}
+    return infer_types(accepted.select(*named(**texts)))
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files of a real folder as a table of lines. Large files are read in parallel."""
     return spark.read.text(folder, pathGlobFilter=f"*{CSV_SUFFIX}").selectExpr(
@@ -120,11 +119,10 @@ def find_csv_files(lines: DataFrame) -> list[LandedFile]:
 def load_lines(lines: DataFrame, destination: TableFolder) -> LoadedFolder:
     """Replace one typed table per CSV file, and store the malformed lines under ``rejected``."""
     spark, found = lines.sparkSession, find_csv_files(lines)
-    malformed = [file.records(lines).where("NOT well_formed") for file in found] or [lines.limit(0)]
-    set_aside = union_all(malformed).select("file_name", "line_id", "line_text")
+    set_aside = _records(lines, found).where("NOT well_formed").select("file_name", "line_id", "line_text")
 
     def load(file: LandedFile) -> tuple[str, DataFrame]:
-        return file.table_name, destination.write(file.table_name, file.typed_rows(lines))
+        return file.table_name, destination.write(file.table_name, _typed_rows(lines, file))
 
     tables, rejected = side_by_side(
         spark,

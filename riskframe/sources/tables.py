@@ -15,10 +15,11 @@ TableRecipe = Callable[[], DataFrame]
 _UNSAFE_IN_NAME = re.compile(r"^[._]|[^A-Za-z0-9_.-]")
 
 
-def require_separate(df: DataFrame, path: str) -> None:
-    """Refuse a target that ``df`` reads, because replacing it would destroy the input."""
+def require_replaceable(df: DataFrame, path: str) -> None:
+    """Refuse a target that holds more than an earlier Spark output, or that ``df`` itself reads."""
     if not files.exists(df.sparkSession, path):
         return
+    files.require_only(df.sparkSession, path, "part-*")
     target = urlsplit(files.uri(df.sparkSession, path))
     for source in map(urlsplit, df.inputFiles()):
         if source.netloc == target.netloc and f"{source.path}/".startswith(f"{target.path}/"):
@@ -27,7 +28,7 @@ def require_separate(df: DataFrame, path: str) -> None:
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` in place of any earlier table at ``path``, and return the stored table."""
-    require_separate(df, path)
+    require_replaceable(df, path)
     df.write.options(**files.MARK_SUCCESS).parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

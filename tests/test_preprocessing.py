@@ -1,7 +1,7 @@
 import math
 
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 
 from riskframe.models import preprocessing
 from riskframe.models.base import load_model, save_model
@@ -70,6 +70,7 @@ def test_stages_compose_in_an_mllib_pipeline_and_survive_saving(spark, tmp_path)
     table = frame(spark, "id int, level string, x int", *((i, t, i or None) for i, t in enumerate(ODD_TEXTS)))
     preparation = FeaturePreparation(["level", "x"], {"level": {"XNA": "Other"}, "gone": {}}, ["x", "gone"])
     model = Pipeline(stages=[preparation, DesignMatrix(["x"], ["level"])]).fit(table)
+    save_model(PipelineModel(model.stages[:1]), str(tmp_path / "model"))
     save_model(model, str(tmp_path / "model"))
     assert vectors(load_model(str(tmp_path / "model")).transform(table)) == vectors(model.transform(table))
     assert "level=XNA" not in model.stages[1].terms

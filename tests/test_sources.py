@@ -3,11 +3,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from riskframe.models.base import save_model
+from riskframe.models.logistic import LogisticModel
 from riskframe.plans.ingestion import load_csv_files
 from riskframe.sources.csv_files import export_csv, read_keyed_csv
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.raw import RawTables
-from riskframe.sources.tables import TableFolder
+from riskframe.sources.tables import TableFolder, replace_table
 from tests.awkward_tables import ODD_TEXTS
 from tests.support import NAN, assert_same_table, rows
 
@@ -29,10 +31,19 @@ def test_a_table_is_never_written_onto_its_own_input(spark, tmp_path):
     with pytest.raises(ValueError, match="computed from it"):
         folder.write("numbers", stored.where("id > 0"))
     with pytest.raises(ValueError, match="computed from it"):
-        export_csv(stored, folder.root)
+        export_csv(stored, folder.path("numbers"))
     assert stored.count() == 3
 
 
+@pytest.mark.parametrize("store", [replace_table, export_csv, lambda _, to: save_model(LogisticModel(), to)])
+def test_a_folder_with_other_content_is_not_replaced(spark, tmp_path, store):
+    (tmp_path / "minutes.txt").write_text("keep")
+    for target in (tmp_path, tmp_path / "minutes.txt"):
+        with pytest.raises(FileExistsError):
+            store(spark.range(1), str(target))
+    assert (tmp_path / "minutes.txt").read_text() == "keep"
+
+
 @pytest.mark.parametrize("name", ["", "..", "../up", "/root", "a*b", "_hidden", "~2e~"])
 def test_no_table_name_leads_out_of_the_folder(spark, tmp_path, name):
     path = Path(TableFolder(spark, tmp_path).path(name))
@@ -46,7 +57,8 @@ def test_raw_tables_have_lower_case_names_and_no_nan(spark, tmp_path):
 
 
 def test_csv_round_trip_changes_nothing_but_empty_text(spark, tmp_path):
-    texts = [*ODD_TEXTS, "\r", "\n", "a\r", "\r\n", '"', '""', ' "x" ', "\tt\t", "NaN", "x" * 50_000, "\\\""]
+    breaks = ["\r", "\n", "a\r", "\r\n", "a\N{LINE SEPARATOR}b", "a\0b", "\ttab\t"]
+    texts = [*ODD_TEXTS, *breaks, '"', '""', ' "x" ', '\\"', "NaN", "x" * 50_000]
     data = [(text, 0.1 + 1e-7 * i * i, 2**62 + i, i % 2 == 0) for i, text in enumerate(texts)]
     table = spark.createDataFrame(data, "text string, amount double, id bigint, flag boolean")
     export_csv(spark.range(100), str(tmp_path))
@@ -58,7 +70,7 @@ def test_csv_round_trip_changes_nothing_but_empty_text(spark, tmp_path):
 
 def test_a_lookup_csv_gets_inferred_types(spark, tmp_path):
     (tmp_path / "lookup.csv").write_bytes(b"id,share,name\r\n1,0.5,a\r\n2,NaN,\r\n")
-    table = read_keyed_csv(spark, str(tmp_path), line_end="\r\n")
+    table = read_keyed_csv(spark, str(tmp_path))
     assert rows(table) == [(1, 0.5, "a"), (2, None, None)]
 
 
