@@ -19,20 +19,22 @@ class PlattScaling(Estimator):
         self.score, self.label, self.output = score, label, output
 
     def _fit(self, dataset: DataFrame) -> "PlattModel":
-        rows = dataset.select(*named(x=logit(known(self.score)), label=ident(self.label)))
-        rows = checkpoint(rows.dropna())
+        rows = dataset.select(*named(x=logit(known(self.score)), y=ident(self.label))).dropna()
+        # Equal scores become one weighted row, which has the same likelihood.
+        rates = checkpoint(rows.groupBy("x").agg(*named(label="avg(y)", weight="count(*)")))
         intercept = slope = None
-        if _classes_overlap(rows):
-            regression = GeneralizedLinearRegression(family="binomial", maxIter=100, tol=1e-9)
-            fitted = regression.fit(rows.withColumn(FEATURES, array_to_vector(*named(x="array(x)"))))
+        if _classes_overlap(rates):
+            curve = GeneralizedLinearRegression(family="binomial", weightCol="weight", maxIter=100, tol=1e-9)
+            fitted = curve.fit(rates.withColumn(FEATURES, array_to_vector(*named(x="array(x)"))))
             intercept, slope = fitted.intercept, float(fitted.coefficients[0])
         return PlattModel(score=self.score, output=self.output, intercept=intercept, slope=slope)
 
 
-def _classes_overlap(rows: DataFrame) -> bool:
+def _classes_overlap(rates: DataFrame) -> bool:
     """Whether the likelihood has one finite maximum: no cut of ``x`` may separate the classes."""
-    reaches_over = "max(if(label = {0}, x, NULL)) > min(if(label != {0}, x, NULL))".format
-    return bool(rows.selectExpr(f"{reaches_over(0)} AND {reaches_over(1)}").first()[0])
+    defaulted, repaid = "if(label > 0, x, NULL)", "if(label < 1, x, NULL)"
+    overlap = f"max({defaulted}) > min({repaid}) AND max({repaid}) > min({defaulted})"
+    return bool(rates.selectExpr(overlap).first()[0])
 
 
 class PlattModel(FittedStage):

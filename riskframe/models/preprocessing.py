@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import IntegralType, NumericType
 
-from riskframe.functions.sqltext import Scalar, array_of, assign, ident, literal, lookup, named, one_of
+from riskframe.functions.sqltext import Scalar, assign, ident, literal, lookup, named, one_of
 from riskframe.models.base import FEATURES, FittedStage
 from riskframe.operators.cleaning import columns_of_type, fill_missing, recode
 from riskframe.operators.quantiles import medians, numeric_summary
@@ -23,7 +23,7 @@ from riskframe.operators.reshaping import tally
 from riskframe.runtime import collect_at_most, side_by_side
 
 # Every level becomes a coefficient, so a column of ids must be refused rather than encoded.
-MAX_INDICATORS = 50_000
+MAX_INDICATORS = 10_000
 
 
 class FeaturePreparation(Estimator):
@@ -137,9 +137,8 @@ class Indicators(NamedTuple):
     def active_name(self) -> str:
         return lookup(self._filled(), dict(zip(self.levels, self.names)))
 
-    def active_place(self) -> str:
-        """The position of a row's indicator from 1; 0 for the smallest level and unseen ones."""
-        return f"int(array_position({array_of(self.levels)}, {self._filled()}))"
+    def values(self) -> list[str]:
+        return [f"double({self._filled()} = {literal(level)})" for level in self.levels]
 
 
 class DesignMatrix(Estimator):
@@ -203,14 +202,12 @@ class DesignModel(FittedStage):
 
     def as_array(self) -> str:
         """An expression for a row of the matrix as an array of doubles."""
-        numbers = ", ".join(scaling.standardized() for scaling in self.scalings)
-        passed = ", ".join(f"double({ident(name)})" for name in self.state["passthrough"])
-        places = ", ".join(["0", *(block.active_place() for block in self.indicators)])
-        widths = array_of([0, *(len(block.levels) for block in self.indicators)])
-        # One lambda serves all columns. A copy per column would be too much code for the JIT compiler.
-        block = "(place, width) -> slice(array_insert(array_repeat(0D, width), place + 1, 1D), 2, width)"
-        indicators = f"flatten(zip_with(array({places}), {widths}, {block}))"
-        return f"concat(array({numbers}), {indicators}, array({passed}))"
+        elements = [
+            *(scaling.standardized() for scaling in self.scalings),
+            *(value for block in self.indicators for value in block.values()),
+            *(f"double({ident(name)})" for name in self.state["passthrough"]),
+        ]
+        return f"array({', '.join(elements)})"
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         size = {"ml_attr": {"num_attrs": len(self.terms)}}

@@ -37,7 +37,7 @@ def position(order: str, by: Sequence[str] = ()) -> str:
 
 
 def sort_report(report: DataFrame, *order: str | Column) -> DataFrame:
-    """Sort a report with a row per column or pair of columns, without sampling it first."""
+    """Sort a report whose size does not grow with the data, in one task and without sampling it."""
     return report.repartition(1).sortWithinPartitions(*order)
 
 

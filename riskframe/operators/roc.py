@@ -34,7 +34,8 @@ _CLASS_TOTALS = {"positives": "sum(positives)", "negatives": "sum(negatives)"}
 
 
 def _usable(scored: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
-    rows = scored.select(*by, *named(actual=ident(label), threshold=known(score)))
+    """The rows with a label and a score. Adding zero makes -0.0 the same score as 0.0."""
+    rows = scored.select(*by, *named(actual=ident(label), threshold=f"{known(score)} + 0D"))
     return rows.where("actual IS NOT NULL AND threshold IS NOT NULL")
 
 

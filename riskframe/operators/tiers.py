@@ -7,10 +7,11 @@ tier may hold most of a portfolio, so each report aggregates on the map side bef
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskframe.functions.scalars import equal_width_bin, known, percent, with_share
 from riskframe.functions.sqltext import Scalar, array_of, assign, ident, literal, named, rows_of
-from riskframe.operators.ordering import over
+from riskframe.operators.ordering import over, sort_report
 from riskframe.operators.reshaping import tally
 from riskframe.runtime import small_table
 
@@ -44,6 +45,11 @@ def assign_tiers(df: DataFrame, score: str, tiers: Tiers = RISK_TIERS) -> DataFr
     return assign(df, risk_segment=of_tier(tiers), risk_order=of_tier(range(1, len(tiers) + 1)))
 
 
+def in_tier_order(report: DataFrame, *then: str, tiers: Tiers = RISK_TIERS) -> DataFrame:
+    """Sort a report from the whole portfolio through the safest tier to the riskiest."""
+    return sort_report(report, F.expr(f"array_position({array_of(tiers)}, risk_segment)"), *then)
+
+
 def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
     """Counts in equal-width bins from the lowest value to the highest, empty bins included."""
     values = df.selectExpr(f"{known(column)} AS value")

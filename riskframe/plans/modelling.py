@@ -96,7 +96,7 @@ def _evaluate(search: Search, study: DataFrame, output: TableFolder) -> DataFram
 
 def logistic_coefficients(spark: SparkSession, source: str, c: float = 1.0) -> DataFrame:
     """The baseline's coefficients on all rows, under an L1 and under an L2 penalty."""
-    training = materialize(ModelInput(RawTables(spark, source)).training)
+    training = materialize(ModelInput(RawTables(spark, source), fill_gaps=False).training)
     candidates = [LogisticSettings(c, "l1"), LogisticSettings(c, "l2")]
     return LOGISTIC.coefficients(training, candidates).drop("c")
 
@@ -149,7 +149,7 @@ def train_boosted_model(
 ) -> DataFrame:
     """Tune, save and evaluate the boosted trees, and export their predictions and importances."""
     study, output = _study(spark, source), TableFolder(spark, destination)
-    search = _saved_search(BOOSTED, study, grid, output)
+    search = _saved_search(BOOSTED, study, grid, output, with_train_auc=True)
     predictions = _evaluate(search, study, output)
     output.write(IMPORTANCE_TABLE, split_counts(spark, search.model))
     export_csv(predictions, output.subfolder("predictions_csv"), KEY)

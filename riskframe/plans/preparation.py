@@ -38,13 +38,18 @@ def modelling_table(
 
 
 class ModelInput:
-    """The features ``names`` for training rows and feed messages, prepared in the same way."""
+    """The features ``names`` for training rows and feed messages, prepared in the same way.
 
-    def __init__(self, raw: RawTables, names: Sequence[str] = MODEL_FEATURES):
+    A job that goes on to fill every gap with the median of all training rows passes
+    ``fill_gaps=False``: it gets the same values and saves a pass.
+    """
+
+    def __init__(self, raw: RawTables, names: Sequence[str] = MODEL_FEATURES, fill_gaps: bool = True):
         self.raw, self.names = raw, names
         self.rollups = history_rollups(raw.bureau, raw.previous)
         chosen = select_columns(clean_applications(raw.applications, self.rollups), [KEY, *names, LABEL])
-        self.preparation = fit_preparation(chosen, names)
+        filled = presets.MEDIAN_FILLED if fill_gaps else ()
+        self.preparation = FeaturePreparation(names, presets.RECODINGS, filled).fit(chosen)
         self.training = self.preparation.transform(chosen)
 
     @cached_property
@@ -97,7 +102,7 @@ def encode_categories(spark: SparkSession, source: str) -> DataFrame:
 
 def impute_features(spark: SparkSession, source: str) -> DataFrame:
     """Feed messages with every gap filled by a training median or mode."""
-    data = ModelInput(RawTables(spark, source))
+    data = ModelInput(RawTables(spark, source), fill_gaps=False)
     filler = GapFiller(NUMERIC_FEATURES, CATEGORICAL_FEATURES).fit(data.training)
     as_doubles = {name: f"double({name})" for name in NUMERIC_FEATURES}
     return filler.transform(assign(data.incoming.drop(KEY), **as_doubles))
@@ -105,7 +110,7 @@ def impute_features(spark: SparkSession, source: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, source: str) -> DataFrame:
     """The numeric features of feed messages, in training deviations from the training mean."""
-    data = ModelInput(RawTables(spark, source), NUMERIC_FEATURES)
+    data = ModelInput(RawTables(spark, source), NUMERIC_FEATURES, fill_gaps=False)
     return DesignMatrix(NUMERIC_FEATURES).fit(data.training).standardize(data.incoming.drop(KEY))
 
 
@@ -119,7 +124,7 @@ def one_hot_features(spark: SparkSession, source: str) -> DataFrame:
 
 def design_matrix(spark: SparkSession, source: str) -> DataFrame:
     """The logistic model's whole numeric input, with its width before and after encoding."""
-    training = ModelInput(RawTables(spark, source)).training
+    training = ModelInput(RawTables(spark, source), fill_gaps=False).training
     design = DesignMatrix(NUMERIC_FEATURES, CATEGORICAL_FEATURES).fit(training)
     matrix = named(
         features=design.as_array(),

@@ -29,23 +29,36 @@ def segment(modelling: DataFrame, predictions: DataFrame) -> DataFrame:
     return tiers.assign_tiers(tiers.attach_scores(modelling, predictions, KEY), PROBABILITY)
 
 
+def _default_rates(segments: DataFrame) -> DataFrame:
+    return tiers.in_tier_order(tiers.tier_default_rates(segments, LABEL), "split")
+
+
 def _numeric_profile(segments: DataFrame) -> DataFrame:
     means = tiers.tier_means(segments, presets.TIER_MEAN_COLUMNS)
-    return assign(means, amt_credit_text=dollars("amt_credit"))
+    return tiers.in_tier_order(assign(means, amt_credit_text=dollars("amt_credit")))
+
+
+def _categorical_profile(segments: DataFrame) -> DataFrame:
+    return tiers.in_tier_order(tiers.tier_modes(segments, presets.TIER_MODE_COLUMNS), "variable")
 
 
 def _box_stats(segments: DataFrame) -> DataFrame:
-    return box_stats(segments.where(tiers.TIERED), presets.TIER_BOX_COLUMNS, ["risk_segment"])
+    boxes = box_stats(segments.where(tiers.TIERED), presets.TIER_BOX_COLUMNS, ["risk_segment"])
+    return tiers.in_tier_order(boxes, "variable")
+
+
+def _gender_mix(segments: DataFrame) -> DataFrame:
+    return tiers.in_tier_order(tiers.tier_crosstab(segments, "code_gender"), "code_gender")
 
 
 _REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "tier_box_stats": _box_stats,
     "score_histogram": partial(tiers.histogram, column=PROBABILITY),
     "tier_distribution": tiers.tier_sizes,
-    "tier_default_rate": partial(tiers.tier_default_rates, label=LABEL),
+    "tier_default_rate": _default_rates,
     "tier_numeric_profile": _numeric_profile,
-    "tier_categorical_profile": partial(tiers.tier_modes, columns=presets.TIER_MODE_COLUMNS),
-    "tier_gender_crosstab": partial(tiers.tier_crosstab, column="code_gender"),
+    "tier_categorical_profile": _categorical_profile,
+    "tier_gender_crosstab": _gender_mix,
 }
 
 
@@ -97,7 +110,7 @@ def tier_distribution(spark: SparkSession, source: str) -> DataFrame:
 
 def tier_default_rate(spark: SparkSession, source: str) -> DataFrame:
     """Each tier's observed default rate: over all applicants, training rows and test rows."""
-    return tiers.tier_default_rates(_tiered(spark, source), LABEL)
+    return _default_rates(_tiered(spark, source))
 
 
 def tier_numeric_profile(spark: SparkSession, source: str) -> DataFrame:
@@ -107,8 +120,7 @@ def tier_numeric_profile(spark: SparkSession, source: str) -> DataFrame:
 
 def tier_categorical_profile(spark: SparkSession, source: str) -> DataFrame:
     """The typical gender, education, family status, employer and occupation of each tier."""
-    columns = presets.TIER_MODE_COLUMNS
-    return tiers.tier_modes(_tiered(spark, source, columns), columns)
+    return _categorical_profile(_tiered(spark, source, presets.TIER_MODE_COLUMNS))
 
 
 def tier_box_stats(spark: SparkSession, source: str) -> DataFrame:
@@ -126,5 +138,4 @@ def approx_tier_quartiles(spark: SparkSession, source: str) -> DataFrame:
 
 def tier_gender_crosstab(spark: SparkSession, source: str) -> DataFrame:
     """The gender mix of each tier, in percent of the tier."""
-    recoded = recode(_tiered(spark, source), {"code_gender": presets.RECODINGS["code_gender"]})
-    return tiers.tier_crosstab(recoded, "code_gender")
+    return _gender_mix(recode(_tiered(spark, source), {"code_gender": presets.RECODINGS["code_gender"]}))

@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .appName("riskframe-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        # Not UTC, so that a result that depends on the time zone shows.
         .config("spark.sql.session.timeZone", "America/Lima")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.sql.ui.retainedExecutions", "20")
