@@ -68,7 +68,7 @@ class Learner(ABC, Generic[Settings]):
 
     @abstractmethod
     def fit_encoder(self, rows: DataFrame) -> Transformer:
-        """Learn the stage that adds the ``FEATURES`` vector."""
+        """Learn the stage that adds ``FEATURES``, a row's whole input in one column."""
 
     @abstractmethod
     def fit_classifier(self, encoded: DataFrame, settings: Settings) -> list[Transformer]:
@@ -102,7 +102,7 @@ def trial_column(candidate: int) -> str:
 def stack_trials(scored: DataFrame, encoded: DataFrame, candidates: Collection[int]) -> DataFrame:
     """Store the trial columns, and return a row per ``candidate`` and row, with its ``PROBABILITY``.
 
-    The columns of ``encoded`` come along, except for the vector.
+    The columns of ``encoded`` come along, except for ``FEATURES``.
     """
     carried = [ident(name) for name in encoded.columns if name != FEATURES]
     stored = checkpoint(scored.selectExpr(*carried, *map(trial_column, candidates)))

@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import IntegralType, NumericType
 
-from riskframe.functions.sqltext import Scalar, assign, ident, literal, lookup, named, one_of
+from riskframe.functions.sqltext import Scalar, array_of, assign, ident, literal, lookup, named, one_of
 from riskframe.models.base import FEATURES, FittedStage
 from riskframe.operators.cleaning import columns_of_type, fill_missing, recode
 from riskframe.operators.quantiles import medians, numeric_summary
@@ -116,7 +116,7 @@ class Scaling(NamedTuple):
         if self.median is None:
             return "0D"
         filled = f"coalesce(double({ident(self.column)}), {literal(self.median)})"
-        return f"({filled} - {literal(self.mean)}) / {literal(self.deviation)}"
+        return f"({filled} - {literal(self.mean)}) * {literal(1 / self.deviation)}"
 
 
 class Indicators(NamedTuple):
@@ -137,6 +137,9 @@ class Indicators(NamedTuple):
     def active_name(self) -> str:
         return lookup(self._filled(), dict(zip(self.levels, self.names)))
 
+    def active_place(self) -> str:
+        return f"double(array_position({array_of(self.levels)}, {self._filled()}))"
+
     def values(self) -> list[str]:
         return [f"double({self._filled()} = {literal(level)})" for level in self.levels]
 
@@ -212,6 +215,6 @@ class DesignModel(FittedStage):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         size = {"ml_attr": {"num_attrs": len(self.terms)}}
         dense = array_to_vector(*named(row=self.as_array())).alias("_dense", metadata=size)
-        # The assembler stores a mostly zero row sparsely, which shrinks the training cache.
+        # The assembler stores a mostly zero row sparsely, which shrinks MLlib's training cache.
         compact = VectorAssembler(inputCols=["_dense"], outputCol=FEATURES)
         return compact.transform(dataset.select("*", dense)).drop("_dense")

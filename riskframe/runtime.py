@@ -80,10 +80,13 @@ class RollingCheckpoint:
             self._written = None
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, min_rows_per_task: int = 6000) -> DataFrame:
     """Deal a stored table of few partitions over idle cores, ahead of heavy work per row."""
-    tasks = df.sparkSession.sparkContext.defaultParallelism // 2
-    return df.repartition(tasks) if df.rdd.getNumPartitions() < tasks else df
+    cores, partitions = df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions()
+    if partitions >= cores:
+        return df
+    tasks = min(cores, df.count() // min_rows_per_task)
+    return df.repartition(tasks) if tasks > partitions else df
 
 
 @contextmanager
