@@ -1,7 +1,7 @@
 """Turning histories, with any number of rows per key, into one row of features per key.
 
 Histories are always aggregated before they are joined. A key that holds much of a history then
-costs one partial row per task, and every join is one to one.
+costs one partial row per task.
 """
 
 from collections.abc import Mapping
@@ -12,6 +12,8 @@ from riskframe.functions.scalars import known
 from riskframe.functions.sqltext import Scalar, assign, ident, literal, named
 from riskframe.operators.cleaning import zero_fill
 
+SALTS = 4096
+
 
 def count_where(**levels: Scalar) -> str:
     """The number of rows in which every named column has exactly the given value."""
@@ -34,19 +36,34 @@ def roll_up(history: DataFrame, key: str, measures: Mapping[str, str]) -> DataFr
     return history.groupBy(key).agg(*named(**measures))
 
 
-def attach_history(entities: DataFrame, rollups: Mapping[str, DataFrame], key: str) -> DataFrame:
-    """Add each rollup's values to ``entities``, with zeros where a key has no history.
+def attach_history(entities: DataFrame, rollups: Mapping[str, DataFrame], *keys: str) -> DataFrame:
+    """Add each rollup's values to ``entities``, one row per key, with zeros where there is no history.
 
     ``rollups`` is keyed by the name of a 0/1 flag that tells those zeros from real ones.
     """
     joined, added = entities, []
     for flag, rollup in rollups.items():
         flagged = assign(rollup, **{flag: "1"})
-        joined = joined.join(flagged, key, "left")
-        added += [name for name in flagged.columns if name != key]
+        joined = joined.join(flagged, list(keys), "left")
+        added += [name for name in flagged.columns if name not in keys]
     return zero_fill(joined, added)
 
 
+def attach_history_to_events(
+    events: DataFrame, rollups: Mapping[str, DataFrame], key: str, event_id: str
+) -> DataFrame:
+    """``attach_history`` for rows whose key may repeat any number of times.
+
+    Events are salted by their id, and a rollup row is copied once per salt that its key really has.
+    A hot key thus spreads over many tasks, while keys without events are dropped early: for a few
+    events, such as a micro-batch, Spark broadcasts their keys and the rollups are only scanned.
+    """
+    salted = assign(events, _salt=f"pmod(xxhash64({ident(event_id)}), {SALTS})")
+    wanted = salted.select(key, "_salt").distinct()
+    copies = {flag: rollup.join(wanted, key) for flag, rollup in rollups.items()}
+    return attach_history(salted, copies, key, "_salt").drop("_salt")
+
+
 def attach_label(rows: DataFrame, labelled: DataFrame, key: str, label: str) -> DataFrame:
     """Give each row the label of its key. Rows whose key has none drop out."""
     return rows.join(labelled.select(key, label), key)

@@ -12,6 +12,7 @@ from riskframe.functions.scalars import known
 from riskframe.functions.sqltext import array_of, assign, ident, literal, named, rows_of
 from riskframe.operators.ordering import in_order, running_totals
 from riskframe.operators.reshaping import tally
+from riskframe.runtime import broadcast_if_small
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 WHISKER_REACH = 1.5
@@ -88,7 +89,7 @@ def box_stats(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
     )
     return (
         values.selectExpr(box, "value")
-        .join(boxes, "box")
+        .join(broadcast_if_small(boxes), "box")
         .groupBy(*groups, "value_count", *QUARTILES)
         .agg(*whiskers)
         .selectExpr(*groups, "value_count", "whisker_low", *QUARTILES, "whisker_high")

@@ -7,8 +7,8 @@ from pyspark.sql.types import NumericType, StringType
 
 from riskframe import presets
 from riskframe.functions.sqltext import assign, ident
-from riskframe.operators import cleaning
-from riskframe.operators.history import attach_history, count_where, largest_of, roll_up, total_of
+from riskframe.operators import cleaning, history
+from riskframe.operators.history import count_where, largest_of, roll_up, total_of
 from riskframe.operators.reshaping import latest_per_key
 from riskframe.presets import FEED_KEY, KEY, LABEL
 from riskframe.sources.csv_files import export_csv, read_keyed_csv
@@ -54,13 +54,13 @@ def history_rollups(bureau: DataFrame, previous: DataFrame) -> dict[str, DataFra
     }
 
 
-def clean_applications(applications: DataFrame, rollups: Mapping[str, DataFrame]) -> DataFrame:
+def _clean_fields(applications: DataFrame) -> DataFrame:
     """The cleaning rules, the same for training rows, feed messages and streams.
 
     The housing fields go because most applicants leave them blank. Day offsets become years. A
-    missing history or enquiry count becomes 0 beside a flag, as its absence says something too.
+    missing enquiry count becomes 0 beside a flag, as its absence says something too.
     """
-    cleaned = (
+    return (
         cleaning.drop_columns(applications, suffixes=presets.HOUSING_SUFFIXES)
         .transform(cleaning.sentinel_to_null, presets.SENTINELS)
         .transform(cleaning.days_to_years, presets.DAY_COUNTS)
@@ -74,7 +74,16 @@ def clean_applications(applications: DataFrame, rollups: Mapping[str, DataFrame]
         .transform(cleaning.fill_missing, {"occupation_type": presets.MISSING_OCCUPATION})
         .transform(cleaning.mask_when, "own_car_age", "flag_own_car = 0")
     )
-    return attach_history(cleaned, rollups, KEY)
+
+
+def clean_applications(applications: DataFrame, rollups: Mapping[str, DataFrame]) -> DataFrame:
+    """The features of a table with one row per application: cleaned fields and credit history."""
+    return history.attach_history(_clean_fields(applications), rollups, KEY)
+
+
+def clean_messages(messages: DataFrame, rollups: Mapping[str, DataFrame]) -> DataFrame:
+    """The same features for feed messages, any number of which may concern one application."""
+    return history.attach_history_to_events(_clean_fields(messages), rollups, KEY, FEED_KEY)
 
 
 def feature_table(raw: RawTables) -> DataFrame:

@@ -12,7 +12,13 @@ from riskframe.operators import categories, splitting
 from riskframe.operators.cleaning import select_columns
 from riskframe.operators.profiling import table_overview
 from riskframe.operators.quantiles import approx_quantiles
-from riskframe.plans.features import FEATURE_TABLE, clean_applications, feature_table, history_rollups
+from riskframe.plans.features import (
+    FEATURE_TABLE,
+    clean_applications,
+    clean_messages,
+    feature_table,
+    history_rollups,
+)
 from riskframe.presets import CATEGORICAL_FEATURES, FEED_KEY, KEY, LABEL, MODEL_FEATURES, NUMERIC_FEATURES
 from riskframe.sources.raw import RawTables
 from riskframe.sources.tables import TableFolder
@@ -54,7 +60,7 @@ class ModelInput:
 
     @cached_property
     def incoming(self) -> DataFrame:
-        cleaned = clean_applications(self.raw.feed, self.rollups)
+        cleaned = clean_messages(self.raw.feed, self.rollups)
         return self.preparation.transform(select_columns(cleaned, [FEED_KEY, KEY, *self.names]))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.models.base import PROBABILITY, load_model, save_model, score
 from riskframe.models.boosting import TreeSettings
 from riskframe.operators.tiers import assign_tiers
-from riskframe.plans.features import clean_applications, history_rollups
+from riskframe.plans.features import clean_messages, history_rollups
 from riskframe.plans.modelling import BOOSTED, KNOWN_TREES
 from riskframe.plans.preparation import ModelInput
 from riskframe.presets import FEED_KEY, KEY
@@ -33,6 +33,6 @@ def score_new_applications(
     raw, output = RawTables(spark, source), TableFolder(spark, destination)
     save_model(fit_scoring_model(raw, settings), output.subfolder("model"))
 
-    cleaned = clean_applications(raw.feed, history_rollups(raw.bureau, raw.previous))
+    cleaned = clean_messages(raw.feed, history_rollups(raw.bureau, raw.previous))
     scored = score_and_tier(load_model(output.subfolder("model")), cleaned)
     return output.write("scored_feed", scored.select(FEED_KEY, KEY, PROBABILITY, "risk_segment"))

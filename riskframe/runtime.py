@@ -106,6 +106,12 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Compute narrow rows once and mark them for broadcast if they prove few; else Spark decides."""
+    stored = checkpoint(df)
+    return stored.hint("broadcast") if stored.count() <= max_rows else stored
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows of metadata or model parameters, as a relation whose size Spark knows."""
     fields = StructType.fromDDL(schema)

@@ -1,6 +1,5 @@
 """Cleaning and scoring applications as they arrive."""
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.models.base import PROBABILITY, has_model, load_model, save_model
 from riskframe.models.boosting import TreeSettings
 from riskframe.operators.reshaping import latest_per_key
-from riskframe.plans.features import clean_applications, compact_view, history_rollups
+from riskframe.plans.features import clean_messages, compact_view, history_rollups
 from riskframe.plans.modelling import KNOWN_TREES
 from riskframe.plans.scoring import fit_scoring_model, score_and_tier
 from riskframe.presets import FEED_KEY, FEED_RECENCY, KEY
@@ -28,17 +27,6 @@ def _stored_rollups(raw: RawTables, output: TableFolder) -> dict[str, DataFrame]
     return dict(zip(rollups, stored))
 
 
-def _clean(messages: DataFrame, rollups: Mapping[str, DataFrame]) -> DataFrame:
-    """Clean a micro-batch.
-
-    A left join would shuffle both whole rollups for every batch. A semi join first lets Spark
-    broadcast the batch's keys when they are few, and shuffle only the rows that they need.
-    """
-    keys = messages.select(KEY).distinct()
-    needed = {flag: rollup.join(keys, KEY, "left_semi") for flag, rollup in rollups.items()}
-    return clean_applications(messages, needed)
-
-
 def _saved_model(raw: RawTables, output: TableFolder, settings: TreeSettings) -> PipelineModel:
     """The stream's model, trained on the first start only so that a restart scores alike."""
     path = output.subfolder("model")
@@ -54,7 +42,7 @@ def stream_clean_applications(
     output = TableFolder(spark, destination)
     rollups = _stored_rollups(RawTables(spark, source), output)
     feed = open_stream(spark, source, "application_feed", pace).drop("submitted_at")
-    log = append_to_log(feed, output.path("feature_log"), pace, partial(_clean, rollups=rollups))
+    log = append_to_log(feed, output.path("feature_log"), pace, partial(clean_messages, rollups=rollups))
     return compact_view(log, first=(FEED_KEY, KEY))
 
 
@@ -73,7 +61,7 @@ def stream_score_applications(
     )
 
     def score_newest(messages: DataFrame) -> DataFrame:
-        scored = score_and_tier(model, _clean(latest_per_key(messages, KEY, FEED_RECENCY), rollups))
+        scored = score_and_tier(model, clean_messages(latest_per_key(messages, KEY, FEED_RECENCY), rollups))
         return scored.select(KEY, *FEED_RECENCY, PROBABILITY, "risk_segment")
 
     feed = open_stream(spark, source, "application_feed", pace)

@@ -1,7 +1,7 @@
 from pyspark.sql.types import NumericType
 
 from riskframe.operators import categories, cleaning
-from riskframe.operators.history import attach_history, attach_label, roll_up
+from riskframe.operators.history import attach_history, attach_history_to_events, attach_label, roll_up
 from riskframe.operators.reshaping import latest_per_key, preview
 from riskframe.plans.features import BUREAU_MEASURES, PREVIOUS_MEASURES
 from tests.support import NAN, by_key, frame, rows
@@ -65,6 +65,15 @@ def test_history_without_amounts_differs_from_no_history(spark):
     ]
 
 
+def test_the_events_of_a_hot_key_are_joined_in_many_tasks(spark, like_a_cluster):
+    events = spark.range(3000).selectExpr("id AS event", "if(id % 3 = 0, 0, id) AS key")
+    rollups = {"has_history": spark.range(0, 4000, 2).selectExpr("id AS key", "id + 7 AS total")}
+    joined = attach_history_to_events(events, rollups, "key", "event")
+    assert rows(joined) == rows(attach_history(events, rollups, "key"))
+    tasks = joined.selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert tasks[tasks.key == 0].task.value_counts().max() < 200
+
+
 def test_unlisted_contracts_give_a_row_of_zeros(spark):
     schema = "id int, name_contract_type string, name_contract_status string"
     previous = frame(spark, schema, (1, "Car loans", "Approved"), (1, "XNA", None))

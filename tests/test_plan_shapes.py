@@ -5,6 +5,7 @@ import re
 import pytest
 
 from riskframe.operators.profiling import column_profile
+from riskframe.operators.quantiles import QUARTILES, exact_quantiles
 from riskframe.operators.reshaping import latest_per_key
 from riskframe.plans import evaluation, exploration, preparation, quality, segmentation
 from riskframe.plans.features import feature_table
@@ -63,9 +64,18 @@ def test_learned_rules_are_applied_without_moving_rows(spark, tables, plan_of, j
     assert "Exchange" not in plan_of(job(spark, tables))
 
 
+def test_whiskers_are_found_without_shuffling_values_by_tier(spark, tables, plan_of):
+    plan = plan_of(segmentation.tier_box_stats(spark, tables))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(box" not in plan
+
+
+def quartiles_by_gender(spark, tables):
+    return exact_quantiles(RawTables(spark, tables).applications, ["amt_credit"], QUARTILES, ["code_gender"])
+
+
 @pytest.mark.parametrize(
     "job",
-    [evaluation.roc_curve, evaluation.roc_auc, quality.describe_continuous, segmentation.tier_box_stats],
+    [evaluation.roc_curve, evaluation.roc_auc, quality.describe_continuous, quartiles_by_gender],
     ids=lambda job: job.__name__,
 )
 def test_every_window_is_within_a_range_or_over_one_row_per_range(spark, tables, plan_of, job):
