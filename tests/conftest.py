@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -58,3 +59,26 @@ def like_a_cluster(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture(scope="session")
+def finished_checks() -> dict:
+    return {}
+
+
+@pytest.fixture
+def check_job(request, job, finished_checks):
+    """Give the outcome of ``check(job)`` in a test that is parametrised by ``job``.
+
+    A small job leaves most cores idle, so the first case runs all selected cases side by side.
+    """
+
+    def outcome(check) -> None:
+        test = request.function
+        if test not in finished_checks:
+            cases = [item.callspec.params["job"] for item in request.session.items if item.function is test]
+            with ThreadPoolExecutor(5) as pool:
+                finished_checks[test] = {case: pool.submit(check, case) for case in cases}
+        finished_checks[test][job].result()
+
+    return outcome

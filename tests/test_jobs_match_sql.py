@@ -95,10 +95,10 @@ every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__nam
 
 
 @every_job
-def test_on_ordinary_tables(spark, tables, job):
-    assert_matches_sql(job(spark, tables), STATEMENTS[job], tables)
+def test_on_ordinary_tables(spark, tables, check_job):
+    check_job(lambda job: assert_matches_sql(job(spark, tables), STATEMENTS[job], tables))
 
 
 @every_job
-def test_on_awkward_tables_in_many_partitions(spark, awkward, like_a_cluster, job):
-    assert_matches_sql(job(spark, awkward), STATEMENTS[job], awkward)
+def test_on_awkward_tables_in_many_partitions(spark, awkward, like_a_cluster, check_job):
+    check_job(lambda job: assert_matches_sql(job(spark, awkward), STATEMENTS[job], awkward))

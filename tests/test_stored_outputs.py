@@ -40,12 +40,15 @@ SIDE_REPORTS = {
 
 
 @pytest.mark.parametrize("job", SIDE_REPORTS, ids=lambda job: job.__name__)
-def test_reports_are_stored_in_place_of_earlier_ones(spark, awkward, tmp_path, job):
-    output = TableFolder(spark, tmp_path)
-    output.write_all(dict.fromkeys(SIDE_REPORTS[job], lambda: spark.range(0, 3, 1, 1)))
-    job(spark, awkward, output.root)
-    for name, statement in SIDE_REPORTS[job].items():
-        assert_matches_sql(output.read(name), statement, awkward)
+def test_reports_are_stored_in_place_of_earlier_ones(spark, awkward, tmp_path, check_job):
+    def check(job):
+        output = TableFolder(spark, tmp_path / job.__name__)
+        output.write_all(dict.fromkeys(SIDE_REPORTS[job], lambda: spark.range(0, 3, 1, 1)))
+        job(spark, awkward, output.root)
+        for name, statement in SIDE_REPORTS[job].items():
+            assert_matches_sql(output.read(name), statement, awkward)
+
+    check_job(check)
 
 
 def test_a_profile_comes_sorted_by_type_and_name(spark, tables):

@@ -48,9 +48,13 @@ def run_with_a_crash(job, spark, tables: str, streamed: str, folder: Path, **opt
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
-def test_a_restart_neither_loses_nor_repeats_input(spark, awkward, tmp_path, job):
-    streamed, statement = STREAMS[job]
-    assert_matches_sql(run_with_a_crash(job, spark, awkward, streamed, tmp_path), statement, awkward)
+def test_a_restart_neither_loses_nor_repeats_input(spark, awkward, tmp_path, check_job):
+    def check(job):
+        streamed, statement = STREAMS[job]
+        stored = run_with_a_crash(job, spark, awkward, streamed, tmp_path / job.__name__)
+        assert_matches_sql(stored, statement, awkward)
+
+    check_job(check)
 
 
 def test_each_application_keeps_the_batch_score_of_its_current_message(spark, awkward, tmp_path):
