@@ -36,6 +36,15 @@ def roll_up(history: DataFrame, key: str, measures: Mapping[str, str]) -> DataFr
     return history.groupBy(key).agg(*named(**measures))
 
 
+def only_for(rows: DataFrame, rollups: Mapping[str, DataFrame], key: str) -> dict[str, DataFrame]:
+    """The rollups of the keys in ``rows`` alone.
+
+    When those keys are few enough to broadcast, Spark filters a history before aggregating it.
+    """
+    keys = rows.select(key).distinct()
+    return {flag: rollup.join(keys, key, "left_semi") for flag, rollup in rollups.items()}
+
+
 def attach_history(entities: DataFrame, rollups: Mapping[str, DataFrame], *keys: str) -> DataFrame:
     """Add each rollup's values to ``entities``, one row per key, with zeros where there is no history.
 
@@ -60,7 +69,7 @@ def attach_history_to_events(
     """
     salted = assign(events, _salt=f"pmod(xxhash64({ident(event_id)}), {SALTS})")
     wanted = salted.select(key, "_salt").distinct()
-    copies = {flag: rollup.join(wanted, key) for flag, rollup in rollups.items()}
+    copies = {flag: rollup.join(wanted, key) for flag, rollup in only_for(events, rollups, key).items()}
     return attach_history(salted, copies, key, "_salt").drop("_salt")
 
 

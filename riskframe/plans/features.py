@@ -124,7 +124,8 @@ def merge_messages(stored: DataFrame, feed: DataFrame, rollups: Mapping[str, Dat
 
     A stored label survives. ``feed_id`` and ``merge_action`` say what happened to each row.
     """
-    current = clean_applications(latest_per_key(feed, KEY, presets.FEED_RECENCY), rollups)
+    newest = latest_per_key(feed, KEY, presets.FEED_RECENCY)
+    current = clean_applications(newest, history.only_for(feed, rollups, KEY))
     matched = current.join(stored.selectExpr(KEY, LABEL, "'updated' AS merge_action"), KEY, "left")
     changed = cleaning.fill_missing(matched, {"merge_action": "inserted"})
     untouched = stored.join(feed.select(KEY).distinct(), KEY, "left_anti")

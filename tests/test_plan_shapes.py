@@ -50,6 +50,12 @@ def test_history_is_aggregated_before_it_is_shuffled(spark, tables, plan_of):
     assert above_the_scan.rindex("partial_count") > above_the_scan.rindex("Exchange")
 
 
+def test_a_small_feed_filters_the_histories_before_they_are_aggregated(spark, tables, plan_of):
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = plan_of(preparation.prepare_feed_features(spark, tables))
+    assert len(re.findall(r"partial_count.*\n.*BroadcastHashJoin.*LeftSemi", plan)) == 2
+
+
 def test_old_versions_are_dropped_before_the_shuffle(spark, tables, plan_of):
     plan = plan_of(latest_per_key(RawTables(spark, tables).feed, "sk_id_curr", ["feed_id"]))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
