@@ -72,8 +72,8 @@ def approx_column_profile(df: DataFrame) -> DataFrame:
     sketches, rows = {"total_rows": "count(*)"}, []
     for i, (name, data_type) in enumerate(df.dtypes):
         value = known(name, data_type)
-        # Hashing lets the sketch take every type, and empty text, which it would otherwise skip.
-        hashed = f"if({value} IS NULL, NULL, xxhash64({value}))"
+        # Hashing lets the sketch take the other types, and empty text, which it would otherwise skip.
+        hashed = value if data_type in ("int", "bigint") else f"if({value} IS NULL, NULL, xxhash64({value}))"
         sketches[f"distinct_{i}"] = f"hll_sketch_estimate(hll_sketch_agg({hashed}, {SKETCH_BITS}))"
         sketches[f"known_{i}"] = f"count({value})"
         rows.append(

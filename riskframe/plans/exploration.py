@@ -71,7 +71,7 @@ def column_catalog(spark: SparkSession, source: str) -> DataFrame:
     raw = RawTables(spark, source)
     columns = union_all(
         assign(profiling.list_columns(table), table_name=literal(name))
-        for name, table in raw.loan_tables.items()
+        for name, table in raw.loan_tables._asdict().items()
     )
     names = named(table_name=_loosely("table_name"), column_name=_loosely("column_name"))
     entries = raw.dictionary.groupBy(*names).agg(*named(description="min_by(description, entry_id)"))
@@ -94,7 +94,7 @@ def approx_distinct_profile(spark: SparkSession, source: str) -> DataFrame:
     """A cheap profile of all three loan tables, with estimated instead of exact distinct counts."""
     return union_all(
         profiling.approx_column_profile(table).selectExpr(f"{literal(name)} AS table_name", "*")
-        for name, table in RawTables(spark, source).loan_tables.items()
+        for name, table in RawTables(spark, source).loan_tables._asdict().items()
     )
 
 

@@ -88,7 +88,8 @@ def clean_messages(messages: DataFrame, rollups: Mapping[str, DataFrame]) -> Dat
 
 def feature_table(raw: RawTables) -> DataFrame:
     """The feature table as a lazy plan; Spark skips the histories for a job that uses none."""
-    return clean_applications(raw.applications, history_rollups(raw.bureau, raw.previous))
+    applications, bureau, previous = raw.loan_tables
+    return clean_applications(applications, history_rollups(bureau, previous))
 
 
 def store_feature_table(
@@ -146,7 +147,7 @@ def previous_rollup(spark: SparkSession, source: str) -> DataFrame:
 def build_feature_table(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Store the flat feature table, one row per application, and return its compact view."""
     raw, output = RawTables(spark, source), TableFolder(spark, destination)
-    return compact_view(store_feature_table(raw.applications, raw.bureau, raw.previous, output))
+    return compact_view(store_feature_table(*raw.loan_tables, output))
 
 
 def export_feature_csv(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:

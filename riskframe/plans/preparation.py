@@ -52,8 +52,9 @@ class ModelInput:
 
     def __init__(self, raw: RawTables, names: Sequence[str] = MODEL_FEATURES, fill_gaps: bool = True):
         self.raw, self.names = raw, names
-        self.rollups = history_rollups(raw.bureau, raw.previous)
-        chosen = select_columns(clean_applications(raw.applications, self.rollups), [KEY, *names, LABEL])
+        applications, bureau, previous = raw.loan_tables
+        self.rollups = history_rollups(bureau, previous)
+        chosen = select_columns(clean_applications(applications, self.rollups), [KEY, *names, LABEL])
         filled = presets.MEDIAN_FILLED if fill_gaps else ()
         self.preparation = FeaturePreparation(names, presets.RECODINGS, filled).fit(chosen)
         self.training = self.preparation.transform(chosen)

@@ -1,13 +1,23 @@
 """The lender's raw tables."""
 
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators.cleaning import nan_to_null
+from riskframe.runtime import side_by_side
 from riskframe.sources.tables import TableFolder
 
 
+class LoanTables(NamedTuple):
+    """The three tables that features are built from."""
+
+    application_train: DataFrame
+    bureau: DataFrame
+    previous_application: DataFrame
+
+
 class RawTables:
     """The tables in one folder, opened on first use, with lower-case names and NaN as null."""
 
@@ -56,10 +66,7 @@ class RawTables:
         return self._open("raw_lines")
 
     @property
-    def loan_tables(self) -> dict[str, DataFrame]:
-        """The three tables that features are built from, by name."""
-        return {
-            "application_train": self.applications,
-            "bureau": self.bureau,
-            "previous_application": self.previous,
-        }
+    def loan_tables(self) -> LoanTables:
+        """All three at once, since listing a table's files and reading its schema take a while."""
+        steps = (lambda: self.applications, lambda: self.bureau, lambda: self.previous)
+        return LoanTables(*side_by_side(self.spark, *steps))
