@@ -1,3 +1,5 @@
+from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -8,10 +10,11 @@ from riskframe.models.logistic import LogisticModel
 from riskframe.plans.ingestion import load_csv_files
 from riskframe.sources.csv_files import export_csv, read_keyed_csv
 from riskframe.sources.keyed_table import KeyedTable
+from riskframe.sources.landing import load_lines
 from riskframe.sources.raw import RawTables
 from riskframe.sources.tables import TableFolder, replace_table
 from tests.awkward_tables import ODD_TEXTS
-from tests.support import NAN, assert_same_table, rows
+from tests.support import NAN, assert_same_table, frame, rows
 
 FAILS_MIDWAY = "if(id < 50, 'new', raise_error('made-up failure')) AS value"
 
@@ -98,6 +101,19 @@ def test_real_files_are_loaded_in_parallel_and_replace_their_tables(spark, tmp_p
     assert rows(rejected, "file_name", "line_text") == [("pay ments+1.csv", '1,"open')]
 
 
+def test_every_short_line_is_loaded_only_if_a_writer_could_have_made_it(spark, tmp_path):
+    texts = ["".join(letters) for size in range(8) for letters in product('a,"', repeat=size)]
+    written = {'"' + text.replace('"', '""') + '"': text for text in texts if len(text) <= 4}
+    written |= {text: text for text in texts if set(text) <= {"a"}}
+    valid = {f"{a},{b}": (written[a] or None, written[b] or None) for a in written for b in written}
+
+    lines = [("pairs.csv", number, text) for number, text in enumerate(["x,y", *texts])]
+    schema = "file_name string, line_id bigint, line_text string"
+    loaded = load_lines(frame(spark, schema, *lines), TableFolder(spark, tmp_path))
+    assert Counter(rows(loaded.tables["pairs"])) == Counter(valid[text] for text in texts if text in valid)
+    assert rows(loaded.rejected, "line_text") == sorted((text,) for text in texts[1:] if text not in valid)
+
+
 def test_a_folder_without_csv_files_loads_nothing(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("id\n1\n")
     assert load_csv_files(spark, str(tmp_path)).isEmpty()
