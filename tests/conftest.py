@@ -27,23 +27,29 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def data_folder(scale: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def tables() -> str:
     """About 3,000 applications with their histories."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(data_folder("sf0.01"))
 
 
 @pytest.fixture(scope="session")
 def large_tables() -> str:
     """About 30,000 applications, enough to measure a model's quality."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return str(data_folder("sf0.1"))
 
 
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory) -> str:
     """About 300 applications, with every kind of dirt that the tables' rules allow."""
     folder = tmp_path_factory.mktemp("awkward")
-    awkward_tables.write(Path(os.environ["TEST_DATA_DIR"], "sf0.001"), folder)
+    awkward_tables.write(data_folder("sf0.001"), folder)
     return str(folder)
 
 

@@ -46,10 +46,8 @@ def by_key(df: DataFrame, key: str) -> dict:
 def run_sql(statement: str, source: str) -> pa.Table:
     """The result of a DuckDB statement over the raw tables in ``source``."""
     with duckdb.connect() as database:
-        for name in RAW_TABLES:
-            path = Path(source, f"{name}.parquet")
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(source).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 
