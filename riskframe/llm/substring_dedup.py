@@ -10,6 +10,7 @@ and equal passages are parsed once. Factors of at least a window's length become
 import re
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,7 @@ def _anchor_runs(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.
     anchor_words = max(window // 3, min(window, 4))
     for batch in arrays.sliced(batches, "text"):
         words = arrays.split_words(batch["text"])
-        spellings = words.vocabulary.cast(pa.binary()).to_pylist()
+        spellings = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[words.ids]
         starts = words.window_starts(window)
         sequences, owners = arrays.window_hashes(hashes, anchor_words), words.owners()[starts]
@@ -62,11 +63,11 @@ def _anchor_runs(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.
 
 def _cut_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.sliced(batches, "text"):
-        texts = []
-        for text, runs in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["runs"].to_pylist()):
+        runs, counts, texts = batch["runs"].flatten(), batch["runs"].value_lengths().to_numpy(), []
+        extents = map(slice, runs.field("start").to_numpy(), runs.field("stop").to_numpy())
+        for text, count in zip(batch["text"].cast(pa.binary()).to_pylist(), counts):
             words = text.split()
-            texts += (b" ".join(words[run["start"] : run["stop"]]) for run in runs)
-        runs, counts = batch["runs"].flatten(), batch["runs"].value_lengths()
+            texts += (b" ".join(words[extent]) for extent in islice(extents, count))
         passages = {
             "owner": batch["owner"].take(np.repeat(np.arange(batch.num_rows), counts)),
             "anchor": runs.field("anchor"),
