@@ -79,6 +79,8 @@ def gathered(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Recor
             yield block
     if held:
         yield pa.concat_batches(held)
+    # Python workers outlive their tasks, and should not sit on the memory that large blocks needed.
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, limit: int) -> Iterator[pa.RecordBatch]:
@@ -93,6 +95,14 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, limit: int) -> Ite
     yield from unfinished
 
 
+def substitute(slots: np.ndarray, lengths: np.ndarray, entries: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
+    """For a few runs of ``slots`` at a time: each run as one list, every slot replaced by its list in ``entries``."""
+    offsets = offsets_of(lengths)
+    for rows in bounded_slices(lengths, SLICE_BYTES // slots.itemsize):
+        found = entries.take(slots[offsets[rows.start] : offsets[rows.stop]])
+        yield rows, pa.ListArray.from_arrays(found.offsets.take(offsets_of(lengths[rows])), found.values)
+
+
 def to_blob(batch: pa.RecordBatch) -> bytes:
     """Many small rows as one compressed value, far cheaper to shuffle than the rows themselves."""
     sink = pa.BufferOutputStream()

@@ -28,6 +28,8 @@ _PIECE_FIELDS = "start bigint, length bigint, doc_tokens bigint, sequence_id big
 # A document counts as at least this many tokens of its shard, which bounds a shard's documents too.
 _MIN_LOAD = 256
 
+_TEXT_BYTES_AT_ONCE = 16 << 20
+
 
 @dataclass(frozen=True)
 class Bm25:
@@ -97,15 +99,15 @@ def fill_sequences(docs: list[np.ndarray], bm25: Bm25, window: int) -> Iterator[
 def _tokenise(batches: Iterable[pa.RecordBatch], shared: Broadcast, end_id: int) -> Iterator[pa.RecordBatch]:
     """Each text's ``ids``, their number, and as its ``topic`` the min-hash of its terms."""
     encoder = shared.value
-    ending = np.array([end_id], encoder.dtype).tobytes()
     shuffled = np.argsort(arrays.scramble(np.arange(encoder.vocabulary_size))).astype(np.int32)
     shuffled[end_id] = encoder.vocabulary_size
-    for batch in arrays.sliced(batches, "text"):
-        packed = [ids + ending for ids in encoder.encode(batch["text"].to_pylist())]
-        lengths = np.array([len(ids) for ids in packed]) // encoder.dtype.itemsize
-        terms = shuffled[np.frombuffer(b"".join(packed), encoder.dtype)]
-        topics = np.minimum.reduceat(terms, arrays.offsets_of(lengths)[:-1])
-        yield pa.record_batch({"id": batch["id"], "topic": topics, "doc_tokens": lengths, "ids": packed})
+    for block in arrays.gathered(arrays.sliced(batches, "text"), _TEXT_BYTES_AT_ONCE):
+        for rows, lists in encoder.encode(block["text"]):
+            lengths = lists.value_lengths().to_numpy().astype(np.int64) + 1
+            ids, starts = np.insert(lists.flatten(), np.cumsum(lengths - 1), end_id), np.cumsum(lengths) - lengths
+            packed = [own.tobytes() for own in np.split(ids, starts[1:])]
+            topics = np.minimum.reduceat(shuffled[ids], starts)
+            yield pa.record_batch({"id": block["id"][rows], "topic": topics, "doc_tokens": lengths, "ids": packed})
 
 
 def _unpacked(batch: pa.RecordBatch, dtype: np.dtype) -> list[np.ndarray]:
@@ -181,7 +183,7 @@ def pack_by_retrieval(
     encoder, spark = TextEncoder(tokenizer_file), docs.sparkSession
     if not 0 <= end_id < encoder.vocabulary_size or window < 1:
         raise ValueError("end_id must be in the vocabulary, and a window must hold at least one id")
-    rows = docs.select(F.col(id_column).alias("id"), text_or_empty(text).cast("binary").alias("text"))
+    rows = docs.select(F.col(id_column).alias("id"), text_or_empty(text).alias("text"))
 
     def with_id(fields: str) -> StructType:
         return StructType([rows.schema["id"], *StructType.fromDDL(fields)]).toNullable()

@@ -1,24 +1,27 @@
 """Token ids from a ``tokenizers`` file, computed where the texts lie."""
 
-from collections.abc import Iterator, Sequence
-from itertools import chain, filterfalse, pairwise
+from collections.abc import Iterator
+from itertools import batched, chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
-_WORDS_PER_CALL = 512
-_MAX_CACHED_WORDS = 1 << 20
-_MAX_CACHED_BYTES = 32 << 20
+from riskframe.llm import arrays
+
+_WORDS_PER_CALL = 64
+_CACHE_BYTES = 48 << 20
 
 # A tokenizer that encodes this text as it encodes its words one by one ignores white space.
 _PROBE = " One  two,\n\n3 it's\t(four)\r\x0b\x0c"
 
 
 class TextEncoder:
-    """Encodes UTF-8 texts, without special tokens, to the bytes of an array of ``dtype``.
+    """Encodes texts, without special tokens, to lists of ``dtype``.
 
-    If the tokenizer ignores white space, a bounded cache spares it the words that it has seen. That
-    changes no id, and is several times faster.
+    If the tokenizer ignores white space, it sees each distinct word of a batch once, and a bounded
+    cache spares it the words of earlier batches. That changes no id, and is many times faster.
     """
 
     def __init__(self, path: str):
@@ -27,31 +30,38 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if self.vocabulary_size < 1 << 16 else "<u4")
+        self._lists = pa.list_(pa.from_numpy_dtype(self.dtype))
+        self._cache = pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], self._lists)})
         self._by_word = self._ids(_PROBE) == [*chain.from_iterable(map(self._ids, _PROBE.split()))]
-        self._cache: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
         if self._by_word:
             # No word holds a line break, so one can part the words of a call.
             self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _encode_words(self, words: Sequence[bytes]) -> Iterator[bytes]:
-        separator, width = self._tokenizer.token_to_id("\n"), self.dtype.itemsize
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            ids = np.array(self._ids(b"\n".join(words[start : start + _WORDS_PER_CALL]).decode()), self.dtype)
-            edges, packed = [-1, *np.flatnonzero(ids == separator).tolist(), len(ids)], ids.tobytes()
-            self._cached_bytes += len(packed)
-            yield from (packed[(before + 1) * width : after * width] for before, after in pairwise(edges))
-
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        """The ids of each text."""
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        lines = ("\n".join(some) + "\n" for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(map(self._ids, lines)), self.dtype)
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))
+        return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, from the cache where it has them."""
+        places = pc.index_in(self._cache["word"], words)
+        cached = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), cached)
+        fresh = pa.record_batch({"word": words.take(missing), "ids": self._encode_words(words.take(missing))})
+        found = pa.concat_arrays([self._cache["ids"].filter(places.is_valid()), fresh["ids"]])
+        if self._cache.nbytes + fresh.nbytes <= _CACHE_BYTES:
+            self._cache = pa.concat_batches([self._cache, fresh])
+        return found.take(np.argsort(np.concatenate([cached, missing])))
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
+        """The ids of non-null texts, a few rows at a time."""
         if not self._by_word:
-            return [np.array(self._ids(text.decode()), self.dtype).tobytes() for text in texts]
-        if len(self._cache) > _MAX_CACHED_WORDS or self._cached_bytes > _MAX_CACHED_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        split = [text.split() for text in texts]
-        unseen = list(set(filterfalse(self._cache.__contains__, chain.from_iterable(split))))
-        self._cache.update(zip(unseen, self._encode_words(unseen), strict=True))
-        return [b"".join(map(self._cache.__getitem__, words)) for words in split]
+            for rows in arrays.text_slices(texts):
+                yield rows, pa.array(map(self._ids, texts[rows].to_pylist()), self._lists)
+            return
+        words = arrays.split_words(texts.cast(pa.string()))
+        yield from arrays.substitute(words.ids, np.diff(words.offsets), self._look_up(words.vocabulary))

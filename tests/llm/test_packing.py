@@ -4,6 +4,7 @@ from collections import defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -36,8 +37,9 @@ def gapless(pieces, key, position):
 def test_the_word_cache_changes_no_id(name):
     rng, encoder = random.Random(0), TextEncoder(vocabulary_file(name))
     texts = [*ODD_TEXTS[1:], *("".join(rng.choices("".join(ODD_TEXTS[1:]), k=60)) for _ in range(500))]
-    packed = encoder.encode([text.encode() for text in texts])
-    assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in packed] == plain_ids(texts, name)
+    for batch in (texts[:300], texts[200:], texts[:50], [""]):
+        found = [ids for _, lists in encoder.encode(pa.array(batch)) for ids in lists.to_pylist()]
+        assert found == plain_ids(batch, name)
 
 
 def test_the_index_gives_bm25_scores():

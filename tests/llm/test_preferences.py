@@ -21,7 +21,8 @@ def test_parts_concatenate_to_the_plain_rendering(spark, like_a_cluster):
     rng = random.Random(1)
 
     def talk(turns):
-        return [(rng.choice(["user", "assistant"]), rng.choice(["yes", "no 😀", "<|im_end|>\n"])) for _ in range(turns)]
+        texts = ["yes", "no 😀", "<|im_end|>\n"]
+        return [(rng.choice(["user", "assistant"]), rng.choice(texts)) for _ in range(turns)]
 
     openings = [talk(rng.randint(0, 9)) for _ in range(80)] + [talk(400), [("user", "long " * 200_000)]]
     pairs = [{side: opening + talk(rng.randint(0, 7)) for side in ("chosen", "rejected")} for opening in openings]
