@@ -128,7 +128,7 @@ def capture_histories(captures: DataFrame, range_rows: int = 100_000) -> DataFra
     that a null URL only gets an empty key. Repeated rows get consecutive positions. Other columns
     stay, unless they have one of the three new names, and no rows give no rows.
 
-    A task merges about ``range_rows`` captures and emits them in order. Besides that, only a fixed
+    A task merges up to about ``range_rows`` captures and emits them in order. Besides that, only a fixed
     number of sampled keys and two counts per range are held in one place.
     """
     filled = {
@@ -138,7 +138,8 @@ def capture_histories(captures: DataFrame, range_rows: int = 100_000) -> DataFra
         "offset": F.coalesce("offset", F.lit(0)),
     }
     keyed = store(captures.drop("position", "capture_number").withColumns(filled))
-    splitters, context = _splitters(keyed, range_rows), captures.sparkSession.sparkContext
+    context = captures.sparkSession.sparkContext
+    splitters = _splitters(keyed, min(range_rows, keyed.count() // context.defaultParallelism + _SAMPLES_PER_RANGE))
     runs = store(keyed.mapInArrow(partial(_sorted_runs, shared=context.broadcast(splitters)), _RUN_SCHEMA))
     carried = context.broadcast(_carried_counts(runs, splitters))
     schema = keyed.schema.toNullable().add("position", "long").add("capture_number", "long")
