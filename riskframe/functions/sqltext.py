@@ -22,7 +22,7 @@ def ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def literal(value: Scalar) -> str:
+def literal(value: Scalar | list) -> str:
     """Write a Python value as a SQL literal. Floats become doubles, never decimals."""
     if value is None:
         return "NULL"
@@ -32,6 +32,8 @@ def literal(value: Scalar) -> str:
         return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
     if isinstance(value, int):
         return f"({value})"
+    if isinstance(value, list):
+        return array_of(value)
     raise TypeError(f"no SQL literal for a value of type {type(value).__name__}")
 
 

@@ -11,7 +11,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, Defaul
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.sqltext import ident, rows_of
-from riskframe.runtime import checkpoint, concurrently, small_table, spread
+from riskframe.runtime import checkpoint, concurrently, small_table
 from riskframe.sources.files import MARK_SUCCESS, is_finished, require_only
 
 FEATURES = "features"
@@ -44,7 +44,7 @@ class _Writer(DefaultParamsWriter):
 class FittedStage(Model, DefaultParamsReadable, DefaultParamsWritable):
     """A pipeline stage whose whole state is plain values, which MLlib saves and loads as JSON.
 
-    Transforming is always a projection, so a fitted stage also works on a stream.
+    Transforming starts no action, so a fitted stage also works on a stream.
     """
 
     learned = Param(Params._dummy(), "learned", "what the stage learned from its training rows")
@@ -83,14 +83,14 @@ class Learner(ABC, Generic[Settings]):
         The result is stored and has the shape that ``stack_trials`` gives it.
         """
 
-    def effective(self, settings: Settings) -> Settings:
-        """A form of ``settings`` that is equal for all candidates that give the same model."""
-        return settings
+    def encode(self, encoder: Transformer, rows: DataFrame, fitted: str) -> DataFrame:
+        """Add ``FEATURES`` for training. The encoder was learned from the rows that meet ``fitted``."""
+        return encoder.transform(rows)
 
     def fit(self, rows: DataFrame, settings: Settings) -> PipelineModel:
         """One model, with its preprocessing, from ``rows`` alone."""
         encoder = self.fit_encoder(rows)
-        encoded = encoder.transform(spread(rows)).select(FEATURES, self.label)
+        encoded = self.encode(encoder, rows, "true").select(FEATURES, self.label)
         return PipelineModel([encoder, *self.fit_classifier(encoded, settings)])
 
 

@@ -22,8 +22,7 @@ from riskframe.operators.quantiles import medians, numeric_summary
 from riskframe.operators.reshaping import tally
 from riskframe.runtime import collect_at_most, side_by_side
 
-# Every level becomes a coefficient, so a column of ids must be refused rather than encoded.
-MAX_INDICATORS = 10_000
+MAX_LEVELS = 10_000
 
 
 class FeaturePreparation(Estimator):
@@ -145,12 +144,20 @@ class Indicators(NamedTuple):
 
 
 class DesignMatrix(Estimator):
-    """Learns the input of a linear model: standardised numbers, then category indicators."""
+    """Learns the input of a linear model: standardised numbers, then category indicators.
+
+    Every level becomes a coefficient, so more than ``max_levels`` are taken for a mistake and refused.
+    """
 
     def __init__(
-        self, numeric: Sequence[str] = (), categorical: Sequence[str] = (), passthrough: Sequence[str] = ()
+        self,
+        numeric: Sequence[str] = (),
+        categorical: Sequence[str] = (),
+        passthrough: Sequence[str] = (),
+        max_levels: int = MAX_LEVELS,
     ):
         super().__init__()
+        self.max_levels = max_levels
         self.numeric, self.categorical, self.passthrough = numeric, categorical, list(passthrough)
 
     def _scalings(self, df: DataFrame) -> list[Scaling]:
@@ -162,7 +169,7 @@ class DesignMatrix(Estimator):
         if not self.categorical:
             return []
         counts = {name: {} for name in self.categorical}
-        for row in collect_at_most(_level_counts(df, self.categorical), MAX_INDICATORS, "levels"):
+        for row in collect_at_most(_level_counts(df, self.categorical), self.max_levels, "levels (max_levels)"):
             counts[row.variable][_level_value(df, row)] = row.row_count
         return [
             Indicators(name, max(sorted(levels), key=levels.get), sorted(levels)[1:])

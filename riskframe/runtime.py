@@ -5,6 +5,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import wraps
 from typing import TypeVar
 
 import pyarrow as pa
@@ -18,6 +20,8 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_intermediates: ContextVar[list[str]] = ContextVar("intermediates")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -40,53 +44,43 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/riskframe-{uuid.uuid4().hex}"
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made up and filled itself."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+
+def intermediate_folder(spark: SparkSession) -> str:
+    """A ``scratch_folder`` that goes at the end of an enclosing job that ``releases_intermediates``."""
+    folder = scratch_folder(spark)
+    _intermediates.get([]).append(folder)
+    return folder
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
     stored = df.checkpoint()
+    rdd = stored._jdf.queryExecution().logical().rdd()
+    _intermediates.get([]).append(rdd.getCheckpointFile().get())
     # A result that came out as one partition needs no further shuffles, if Spark is told so.
-    return stored.coalesce(1) if stored.rdd.getNumPartitions() == 1 else stored
-
-
-class RollingCheckpoint:
-    """The changing state of an iterative job, of which only the latest version is kept.
+    return stored.coalesce(1) if rdd.getNumPartitions() == 1 else stored
 
-    Each ``advance`` removes the checkpoint that the call before it wrote, and leaving the ``with``
-    block removes the last one. Nothing else is ever removed.
-    """
-
-    def __init__(self, spark: SparkSession):
-        shared_folder(spark)
-        self._spark = spark
-        self._written: str | None = None
-
-    def __enter__(self) -> "RollingCheckpoint":
-        return self
-
-    def __exit__(self, *_) -> None:
-        self._remove_written()
 
-    def advance(self, state: DataFrame) -> DataFrame:
-        """Checkpoint ``state``, which may be computed from the version that it replaces."""
-        stored = state.checkpoint()
-        self._remove_written()
-        self._written = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
-        return stored
-
-    def _remove_written(self) -> None:
-        if self._written:
-            path = self._spark._jvm.org.apache.hadoop.fs.Path(self._written)
-            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
-            self._written = None
+def releases_intermediates(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a job whose result reads only stored tables: the intermediates that it made go when it ends."""
 
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        token = _intermediates.set(made := [])
+        try:
+            return job(spark, *arguments, **options)
+        finally:
+            _intermediates.reset(token)
+            for folder in made:
+                remove_own_folder(spark, folder)
 
-def spread(df: DataFrame, min_rows_per_task: int = 6000) -> DataFrame:
-    """Deal a stored table of few partitions over idle cores, ahead of heavy work per row."""
-    cores, partitions = df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions()
-    if partitions >= cores:
-        return df
-    tasks = min(cores, df.count() // min_rows_per_task)
-    return df.repartition(tasks) if tasks > partitions else df
+    return run
 
 
 @contextmanager
@@ -127,7 +121,7 @@ def concurrently(
     The jobs inherit the caller's job group and scheduler pool, so they are cancelled with it.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         try:
             return [future.result() for future in started]
         finally:

@@ -7,7 +7,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.runtime import scratch_folder
+from riskframe.runtime import remove_own_folder, scratch_folder
 
 # Row groups stay small even if single rows are large, which bounds the memory of writers and readers.
 _PARQUET_OPTIONS = {
@@ -66,9 +66,12 @@ class Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        folder.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+        remove_own_folder(self._spark, self._folder)
+
+    def new_path(self) -> str:
+        """An unused path in the block's folder."""
+        return f"{self._folder}/{next(self._numbers)}"
 
     def store(self, df: DataFrame, bucket_by: str | None = None) -> DataFrame:
         """Like ``store``, but the table lasts only as long as the block."""
-        return _write(df, f"{self._folder}/{next(self._numbers)}", bucket_by)
+        return _write(df, self.new_path(), bucket_by)

@@ -6,7 +6,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.runtime import concurrently, scratch_folder
+from riskframe.runtime import concurrently, intermediate_folder, scratch_folder
 from riskframe.sources import files
 
 TableRecipe = Callable[[], DataFrame]
@@ -35,7 +35,7 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Store a wide intermediate result in scratch space, so later passes read only what they use."""
-    return replace_table(df, scratch_folder(df.sparkSession))
+    return replace_table(df, intermediate_folder(df.sparkSession))
 
 
 class TableFolder:

@@ -5,6 +5,8 @@ from urllib.parse import urlsplit
 import pytest
 
 from riskframe import runtime
+from riskframe.sources.scratch import Scratch
+from riskframe.sources.tables import materialize, replace_table
 
 
 def session_on(master: str, configured: str | None):
@@ -26,16 +28,22 @@ def test_only_a_single_machine_may_go_without_a_shared_folder():
     assert Path(runtime.shared_folder(session_on("local[2]", None)[0])).is_dir()
 
 
-def test_a_rolling_checkpoint_removes_its_own_files_and_no_others(spark):
+def test_a_job_with_a_stored_result_removes_its_own_intermediates_and_no_others(spark, tmp_path):
     bystander = runtime.checkpoint(spark.range(3))
-    folder = Path(urlsplit(spark.sparkContext.getCheckpointDir()).path)
-    before, state = set(folder.iterdir()), spark.range(4)
-    with runtime.RollingCheckpoint(spark) as rolling:
-        for _ in range(3):
-            state = rolling.advance(state.selectExpr("id * 2 AS id"))
-            assert len(set(folder.iterdir()) - before) == 1
-        assert sorted(row.id for row in state.collect()) == [0, 8, 16, 24]
-    assert set(folder.iterdir()) == before
+    folder = Path(urlsplit(runtime.shared_folder(spark)).path)
+    before = set(folder.rglob("part-*"))
+
+    @runtime.releases_intermediates
+    def job(spark):
+        steps = (lambda: runtime.checkpoint(spark.range(2)), lambda: materialize(spark.range(3)))
+        first, second = runtime.side_by_side(spark, *steps)
+        with Scratch(spark) as scratch:
+            both = scratch.store(first.union(second), bucket_by="id")
+            assert len({path.parent for path in set(folder.rglob("part-*")) - before}) == 3
+            return replace_table(both, str(tmp_path))
+
+    assert job(spark).count() == 5
+    assert set(folder.rglob("part-*")) == before
     assert bystander.count() == 3
 
 
