@@ -7,6 +7,7 @@ the map side, and the rest is ordered in ranges, so no task ever holds a whole g
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
@@ -14,17 +15,8 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.scalars import known
 from riskframe.functions.sqltext import array_of, assign, ident, named
-from riskframe.operators.ordering import (
-    PLACE,
-    RANGE,
-    SO_FAR,
-    WHOLE,
-    in_order,
-    into_ranges,
-    over,
-    running_totals,
-)
-from riskframe.runtime import collect_at_most
+from riskframe.operators.ordering import RANGE, SO_FAR, WHOLE, into_ranges, over
+from riskframe.runtime import broadcast_if_small, checkpoint, collect_at_most
 
 MAX_SKETCHED_GROUPS = 100
 
@@ -61,31 +53,61 @@ def roc_points(
 ) -> DataFrame:
     """``fpr`` and ``tpr`` at each distinct score, as ``threshold``, for groups with both classes.
 
-    ``drop_intermediate`` leaves out inner scores whose class counts equal those of the next lower
-    score, since the curve runs straight through them.
+    ``point`` numbers them from 1 by falling threshold. ``drop_intermediate`` leaves out inner scores
+    whose class counts equal those of the next lower score, since the curve runs straight through them.
+
+    Classes and points are counted once within ranges of scores. What the other ranges add is one row
+    per range, which is joined to the stored scores where they lie.
     """
-    ordered = in_order(_score_counts(scored, label, score, by), [*by, F.desc("threshold")])
-    points = running_totals(ordered, list(_CLASS_COUNTS), by)
-    points = points.where("positives_total > 0 AND negatives_total > 0")
-    if drop_intermediate:
-        highest = "positives_so_far = positives AND negatives_so_far = negatives"
-        straight = "positives <=> positives_next AND negatives <=> negatives_next"
-        points = points.where(f"({highest}) OR NOT ({straight})")
-    rates = named(
+    ranged = into_ranges(_score_counts(scored, label, score, by), [*by, F.desc("threshold")])
+    within, counts = partial(over, [RANGE, *by], "threshold DESC"), "struct(positives, negatives)"
+    ahead = assign(ranged, following=f"lead({counts}) {within()}")
+    bends = f"(NOT {counts} <=> following OR NOT {drop_intermediate})"
+    so_far = {f"{name}_so_far": f"sum({name}) {within(SO_FAR)}" for name in _CLASS_COUNTS}
+    stretch = f"struct({', '.join([RANGE, *map(ident, by)])})"
+    earlier_bends = f"count_if({bends}) {within(SO_FAR)} - int({bends})"
+    local = checkpoint(assign(ahead, **so_far, earlier_bends=earlier_bends, _stretch=stretch))
+
+    carried = broadcast_if_small(_carried_into_ranges(local, by, drop_intermediate))
+    totals = {f"{name}_so_far": f"{name}_so_far + {name}_before" for name in _CLASS_COUNTS}
+    points = assign(local.join(carried, "_stretch"), **totals, following="coalesce(following, next_counts)")
+    highest = "positives_so_far = positives AND negatives_so_far = negatives"
+    columns = named(
+        point=f"if({highest}, 1L, points_before + earlier_bends + 1)",
+        threshold="threshold",
         fpr="try_divide(negatives_so_far, negatives_total)",
         tpr="try_divide(positives_so_far, positives_total)",
     )
-    return points.select(*by, "threshold", *rates, RANGE, PLACE)
+    return points.where(f"positives_total > 0 AND negatives_total > 0 AND ({highest} OR {bends})").select(*by, *columns)
+
+
+def _carried_into_ranges(local: DataFrame, by: Sequence[str], drop_intermediate: bool) -> DataFrame:
+    """Per range of a group: the classes and points before it, the totals, and the next score's counts."""
+    summary = named(
+        **_CLASS_TOTALS,
+        inner_bends="max(earlier_bends)",
+        first_counts="max_by(struct(positives, negatives), threshold)",
+        second_counts="max_by(following, threshold)",
+        last_counts="min_by(struct(positives, negatives), threshold)",
+    )
+    ranges = local.groupBy("_stretch", RANGE, *by).agg(*summary)
+    ranges = assign(ranges, next_counts=f"lead(first_counts) {over(by, RANGE)}")
+    bends = f"(inner_bends + int(NOT last_counts <=> next_counts OR NOT {drop_intermediate}))"
+    # The highest score is a point even if the curve runs straight through it.
+    straight_start = f"int(first_counts <=> coalesce(second_counts, next_counts) AND {drop_intermediate})"
+    so_far = over(by, RANGE, SO_FAR)
+    carried = {"points_before": f"sum({bends}) {so_far} - {bends} + first({straight_start}) {so_far}"}
+    for name in _CLASS_COUNTS:
+        carried[f"{name}_before"] = f"sum({name}) {so_far} - {name}"
+        carried[f"{name}_total"] = f"sum({name}) {over(by, RANGE, WHOLE)}"
+    return ranges.select("_stretch", "next_counts", *named(**carried))
 
 
 def numbered_curve(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Number ``roc_points`` from 1 by falling threshold, after a ``point`` 0 at the origin."""
-    numbered = running_totals(assign(points, one="1L"), ["one"], by)
+    """``roc_points``, led by a ``point`` 0 at the origin."""
     origin = "struct(0L AS point, double(NULL) AS threshold, 0D AS fpr, 0D AS tpr)"
-    point = "struct(one_so_far AS point, threshold, fpr, tpr)"
-    return numbered.selectExpr(
-        *map(ident, by), f"inline(if(one_so_far = 1, array({origin}, {point}), array({point})))"
-    )
+    point = "struct(point, threshold, fpr, tpr)"
+    return points.selectExpr(*map(ident, by), f"inline(if(point = 1, array({origin}, {point}), array({point})))")
 
 
 def best_threshold(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:

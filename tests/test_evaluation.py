@@ -28,6 +28,17 @@ def test_a_tie_for_the_corner_goes_to_the_higher_threshold(spark):
     assert roc.nearest_point(points, "NULL").isEmpty()
 
 
+def test_points_are_numbered_across_ranges_of_a_few_scores(spark, like_a_cluster):
+    labels = {f"{pattern:05b}": [int(bit) for bit in f"{pattern:05b}"] for pattern in (1, 3, 6, 10, 24, 30)}
+    scored = [(name, y, float(-i)) for name, own in labels.items() for i, y in enumerate(own)]
+    points = roc.roc_points(frame(spark, f"g string, {SCHEMA}", *scored).repartition(3), "y", "score", ["g"])
+    assert rows(points) == [
+        (name, number, *point)
+        for name, own in labels.items()
+        for number, point in enumerate(plain_roc(own, range(0, -5, -1)), 1)
+    ]
+
+
 def test_straight_stretches_can_be_kept(spark):
     scored = frame(spark, SCHEMA, (1, 0.9), (0, 0.4), (0, 0.3), (0, 0.0), (0, -0.0))
     assert rows(roc.roc_points(scored, "y", "score"), "threshold") == [(0,), (0.3,), (0.9,)]

@@ -75,13 +75,26 @@ def test_whiskers_are_found_without_shuffling_values_by_tier(spark, tables, plan
     assert "BroadcastHashJoin" in plan and "hashpartitioning(box" not in plan
 
 
+def test_the_curve_is_counted_in_one_pass_within_ranges_and_then_stays_where_it_is(spark, tables, plan_of, monkeypatch):
+    plans, frame_type = [], type(spark.range(0))
+    stock = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda df: plans.append(plan_of(df)) or stock(df))
+    curve = plan_of(evaluation.roc_curve(spark, tables))
+    scores, ranges = plans
+    assert curve.count("Exchange") == curve.count("BroadcastExchange") == 1
+    assert scores.count("Exchange") <= 5 and ranges.count("Exchange") <= 2
+    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", scores + ranges)
+    assert windows and all("_range" in window for window in windows)
+    assert not re.search("Python|CartesianProduct|NestedLoop|percentile", scores + ranges + curve)
+
+
 def quartiles_by_gender(spark, tables):
     return exact_quantiles(RawTables(spark, tables).applications, ["amt_credit"], QUARTILES, ["code_gender"])
 
 
 @pytest.mark.parametrize(
     "job",
-    [evaluation.roc_curve, evaluation.roc_auc, quality.describe_continuous, quartiles_by_gender],
+    [evaluation.roc_auc, quality.describe_continuous, quartiles_by_gender],
     ids=lambda job: job.__name__,
 )
 def test_every_window_is_within_a_range_or_over_one_row_per_range(spark, tables, plan_of, job):
