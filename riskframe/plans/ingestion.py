@@ -1,11 +1,10 @@
 """Getting landed CSV files into typed tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from riskframe.functions.sqltext import ident, literal, rows_of
-from riskframe.operators.reshaping import union_all
-from riskframe.runtime import collect_at_most, small_table
-from riskframe.sources.landing import CSV_SUFFIX, MAX_FILES, LoadedFolder, load_lines, read_lines
+from riskframe.runtime import concurrently, releases_intermediates, small_table
+from riskframe.sources.landing import CSV_SUFFIX, LoadedFolder, load_lines, read_lines
 from riskframe.sources.raw import RawTables
 from riskframe.sources.tables import TableFolder
 
@@ -25,10 +24,10 @@ _CONTROL_VALUES = {
 
 def _load_report(loaded: LoadedFolder) -> DataFrame:
     """Counts and control totals of what was stored, to reconcile against the sender's figures."""
-    per_file = loaded.rejected.groupBy("file_name").count()
-    rejected = dict(collect_at_most(per_file, MAX_FILES, "CSV files"))
+    spark, rejected = loaded.rejected.sparkSession, dict(loaded.rejected.groupBy("file_name").count().collect())
 
-    def describe(table_name: str, table: DataFrame) -> DataFrame:
+    def describe(table_name: str) -> list[Row]:
+        table = loaded.tables[table_name]
         columns = (
             {
                 "table_name": literal(table_name),
@@ -42,13 +41,13 @@ def _load_report(loaded: LoadedFolder) -> DataFrame:
             }
             for position, (name, data_type) in enumerate(table.dtypes, start=1)
         )
-        return table.selectExpr(rows_of(columns))
+        return table.selectExpr(rows_of(columns)).collect()
 
-    if not loaded.tables:
-        return small_table(loaded.rejected.sparkSession, [], _REPORT_SCHEMA)
-    return union_all(describe(name, table) for name, table in loaded.tables.items())
+    described = concurrently(spark, describe, sorted(loaded.tables))
+    return small_table(spark, [column for table in described for column in table], _REPORT_SCHEMA)
 
 
+@releases_intermediates
 def load_csv_folder(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Load each CSV file among the landed lines into a table of its name, and report per column.
 
@@ -59,6 +58,7 @@ def load_csv_folder(spark: SparkSession, source: str, destination: str | None =
     return _load_report(load_lines(lines, TableFolder(spark, destination)))
 
 
+@releases_intermediates
 def load_csv_files(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Do what ``load_csv_folder`` does for real files. The result can be another job's source."""
     return _load_report(load_lines(read_lines(spark, source), TableFolder(spark, destination)))

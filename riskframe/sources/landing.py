@@ -4,20 +4,22 @@ The input is a table of lines: ``file_name``, ``line_id``, which rises within a
 ``line_text``. Spark's CSV reader repairs stray quotes silently, so fields are split here by a
 strict pattern, and lines that break it are set aside instead of being guessed at. A record must
 not span lines.
+
+The lines are read twice, however many files there are: once for the headers, and once to be split
+and staged file by file. One aggregate over the staged values then infers every column's type.
 """
 
 import csv
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.functions.sqltext import assign, ident, literal, lookup, named, one_of
-from riskframe.runtime import collect_at_most, concurrently, side_by_side
+from riskframe.functions.sqltext import assign, literal, named
+from riskframe.runtime import broadcast_if_small, concurrently, side_by_side
+from riskframe.sources.scratch import Scratch
 from riskframe.sources.tables import TableFolder
 
 CSV_SUFFIX = ".csv"
-MAX_FILES = 10_000
 
 # One field and its comma. Possessive quantifiers keep matching linear on very long fields.
 _FIELD = literal(r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),')
@@ -31,10 +33,12 @@ _TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4}
 
 @dataclass(frozen=True)
 class LandedFile:
-    """One CSV file among the lines, known by its name and header."""
+    """One CSV file among the lines, with the ``_TYPE_BITS`` that ``fit`` each position that has values."""
 
     file_name: str
     header: str
+    file_number: int
+    fit: dict[int, int] | None
 
     @property
     def table_name(self) -> str:
@@ -53,17 +57,25 @@ class LoadedFolder:
     rejected: DataFrame
 
 
-def _records(lines: DataFrame, files: Sequence[LandedFile]) -> DataFrame:
-    """The data lines of ``files``, with their ``fields`` and whether they are ``well_formed``."""
-    header = lookup("file_name", {file.file_name: file.header for file in files})
-    width = lookup("file_name", {file.file_name: len(file.columns) for file in files})
-    own = lines.where(one_of("file_name", (file.file_name for file in files)))
+def _headers(lines: DataFrame) -> DataFrame:
+    """Per file: its first line as the ``header``, that line's ``width``, and a ``file_number``."""
+    headers = lines.groupBy("file_name").agg(*named(header="min_by(line_text, line_id)"))
+    width = """size(split(regexp_replace(header, '"[^"]*"', ''), ','))"""
+    return broadcast_if_small(assign(headers, width=width, file_number="monotonically_increasing_id()"), 10_000)
+
+
+def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Each data line's ``values`` if it is well formed, and otherwise the line itself as ``rejected``."""
     strictly = f"regexp_extract_all(concat(line_text, ','), {_FIELD}, 1)"
     split = assign(
-        own.where(f"line_text NOT IN ('', {header})"),
+        lines.join(headers, "file_name").where("line_text NOT IN ('', header)"),
         fields=f"""if(contains(line_text, '"'), {strictly}, split(line_text, ','))""",
     )
-    return assign(split, well_formed=f"size(fields) = {width} AND concat_ws(',', fields) = line_text")
+    return assign(split, well_formed="size(fields) = width AND concat_ws(',', fields) = line_text").selectExpr(
+        f"if(well_formed, transform(fields, field -> {_unquoted('field')}), NULL) AS values",
+        "if(well_formed, NULL, struct(file_name, line_id, line_text)) AS rejected",
+        "file_number",
+    )
 
 
 def _unquoted(field: str) -> str:
@@ -81,20 +93,30 @@ def _fitting_types(text: str) -> str:
         WHEN {text} RLIKE {_BOOLEAN} THEN {boolean} ELSE 0 END"""
 
 
-def infer_types(texts: DataFrame) -> DataFrame:
-    """Cast each text column to the narrowest type that fits every one of its values."""
-    columns = [ident(name) for name in texts.columns]
-    fits = texts.selectExpr(*(f"coalesce(bit_and({_fitting_types(name)}), 0)" for name in columns)).first()
-    types = (next((kind for kind, bit in _TYPE_BITS.items() if bit & bits), "string") for bits in fits)
-    return texts.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in zip(columns, types)))
+def _landed_files(headers: DataFrame, records: DataFrame) -> list[LandedFile]:
+    """Every file, with the types that fit all values of each of its columns."""
+    fits = (
+        records.selectExpr("file_number", "posexplode(values) AS (position, value)")
+        .groupBy("file_number", "position")
+        .agg(*named(bits=f"bit_and({_fitting_types('value')})"))
+        .where("bits IS NOT NULL")
+        .groupBy("file_number")
+        .agg(*named(fit="map_from_entries(collect_list(struct(position, bits)))"))
+    )
+    found = headers.drop("width").join(fits, "file_number", "left")
+    return [LandedFile(**row.asDict()) for row in found.toLocalIterator()]
+
+
+def _typed_rows(records: DataFrame, file: LandedFile) -> DataFrame:
+    """A file's well-formed lines, each column in the narrowest type that fits every one of its values."""
 
+    def typed(position: int) -> str:
+        bits = (file.fit or {}).get(position, 0)
+        kind = next((kind for kind, bit in _TYPE_BITS.items() if bit & bits), "string")
+        return f"CAST(values[{position}] AS {kind})"
 
-def _typed_rows(lines: DataFrame, file: LandedFile) -> DataFrame:
-    """A file's well-formed lines as a table whose types are inferred from all of them."""
-    # Filtering through a generator splits each line once; a plain filter would repeat it.
-    accepted = _records(lines, [file]).selectExpr("explode(if(well_formed, array(fields), NULL)) AS fields")
-    texts = {name: _unquoted(f"fields[{i}]") for i, name in enumerate(file.columns)}
-    return infer_types(accepted.select(*named(**texts)))
+    accepted = records.where(f"file_number = {file.file_number}L AND values IS NOT NULL")
+    return accepted.select(*named(**{name: typed(position) for position, name in enumerate(file.columns)}))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,27 +128,22 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def find_csv_files(lines: DataFrame) -> list[LandedFile]:
-    """Every file whose name ends in ``.csv``, with its first line as the header."""
-    headers = (
-        lines.where(f"endswith(file_name, {literal(CSV_SUFFIX)})")
-        .groupBy("file_name")
-        .agg(*named(header="min_by(line_text, line_id)"))
-    )
-    return [LandedFile(*row) for row in sorted(collect_at_most(headers, MAX_FILES, "CSV files"))]
-
-
 def load_lines(lines: DataFrame, destination: TableFolder) -> LoadedFolder:
-    """Replace one typed table per CSV file, and store the malformed lines under ``rejected``."""
-    spark, found = lines.sparkSession, find_csv_files(lines)
-    set_aside = _records(lines, found).where("NOT well_formed").select("file_name", "line_id", "line_text")
-
-    def load(file: LandedFile) -> tuple[str, DataFrame]:
-        return file.table_name, destination.write(file.table_name, _typed_rows(lines, file))
-
-    tables, rejected = side_by_side(
-        spark,
-        lambda: dict(concurrently(spark, load, found)),
-        lambda: TableFolder(spark, destination.subfolder("rejected")).write("lines", set_aside),
-    )
+    """Replace one typed table per file whose name ends in ``.csv``; store malformed lines under ``rejected``."""
+    spark, lines = lines.sparkSession, lines.where(f"endswith(file_name, {literal(CSV_SUFFIX)})")
+    headers = _headers(lines)
+    with Scratch(spark) as scratch:
+        split, staged = _records(lines, headers), scratch.new_path()
+        split.write.parquet(staged, partitionBy="file_number")
+        records = spark.read.schema(split.schema).parquet(staged)
+        set_aside = records.where("rejected IS NOT NULL").select("rejected.*")
+
+        def load(file: LandedFile) -> tuple[str, DataFrame]:
+            return file.table_name, destination.write(file.table_name, _typed_rows(records, file))
+
+        tables, rejected = side_by_side(
+            spark,
+            lambda: dict(concurrently(spark, load, _landed_files(headers, records))),
+            lambda: TableFolder(spark, destination.subfolder("rejected")).write("lines", set_aside),
+        )
     return LoadedFolder(tables, rejected)
