@@ -33,6 +33,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when files are added to, removed from or replaced at ``path``."""
+    system, location = _resolve(spark, path)
+    content, status = system.getContentSummary(location), system.getFileStatus(location)
+    return f"{content.getFileCount()} files, {content.getLength()} bytes, as of {status.getModificationTime()}"
+
+
 def require_only(spark: SparkSession, folder: str, *patterns: str) -> None:
     """Refuse to go on if ``folder`` holds anything but hidden files and names that match ``patterns``.
 

@@ -1,36 +1,33 @@
 """Upserts on plain Parquet, which cannot be changed in place.
 
 Every write goes to a new numbered folder and counts only once Spark has committed it, so a stop
-at any moment leaves the earlier table readable. A folder holds either the whole table or the rows
-that changed since the folder before. Superseded folders are left for the storage's own retention
-rules, because a reader may still be using them.
+at any moment leaves the earlier table readable. Rows are filed by a hash of their key into buckets.
+For each bucket that it touches, a folder holds either the changed rows or the whole bucket.
+Superseded files are left for the storage's own retention rules, because a reader may still use them.
 """
 
+import math
 import re
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.functions.sqltext import assign
-from riskframe.operators.reshaping import latest_per_key
+from riskframe.functions.sqltext import assign, ident
+from riskframe.operators.reshaping import latest_per_key, union_all
 from riskframe.sources import files
-from riskframe.sources.tables import replace_table
 
-_VERSION_NAME = re.compile(r"(\d{10})-(whole|changes)")
-
-
-class _Version(NamedTuple):
-    number: int
-    path: str
+_BUCKET = "bucket_of_key"
+_WRITE_NAME = re.compile(r"\d{10}-(changes|whole)")
 
 
 class KeyedTable:
     """A stored table with one row per ``key``.
 
     Of two rows with the same key the one with the greater ``recency`` columns wins, nulls being
-    the oldest, and then the one written later. Changes are folded into a new whole table once
-    ``max_pending`` of them have piled up, so an upsert usually costs only its own rows.
+    the oldest, and then the one written later. An upsert writes its own rows, and compacts a few of
+    the buckets in which more than ``max_pending`` changes have piled up. ``buckets`` must stay the
+    same for the life of a table.
     """
 
     def __init__(
@@ -40,66 +37,73 @@ class KeyedTable:
         key: str,
         recency: Sequence[str] = (),
         max_pending: int = 16,
+        buckets: int = 16,
     ):
         self.spark = spark
         self.folder = folder
         self.key = key
         self.recency = tuple(recency)
         self.max_pending = max_pending
+        self.buckets = buckets
+        self._committed: dict[str, list[str]] = {}
 
     def exists(self) -> bool:
-        """Whether any write has been committed."""
-        return bool(self._live_versions())
+        """Whether any row has been committed."""
+        return bool(self._live_pieces())
 
     def read(self) -> DataFrame:
-        """The table as of its last committed write."""
-        live = self._live_versions()
+        """The table as of its last committed write. A bucket without pending changes is not shuffled."""
+        live = self._live_pieces().values()
         if not live:
             raise FileNotFoundError(f"no table has been stored at {self.folder}")
-        if len(live) == 1:
-            return self.spark.read.parquet(live[0].path)
-        return self._winners(self._rows_of(live))
+        settled = [pieces[0] for pieces in live if len(pieces) == 1]
+        pending = [pieces for pieces in live if len(pieces) > 1]
+        parts = [self.spark.read.parquet(*settled)] if settled else []
+        return union_all([*parts, self._winners(pending)] if pending else parts)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows``, which may be computed from this table, its whole content."""
-        live = self._live_versions()
-        return self._write(rows, live[0].number + 1 if live else 0, "whole")
-
-    def upsert(self, changes: DataFrame, number: int) -> None:
-        """Apply ``changes``, one row per key, as write ``number``.
+    def upsert(self, changes: DataFrame, number: int | None = None) -> None:
+        """Apply ``changes``, one row per key, as write ``number``; by default as the next one.
 
         Numbers must rise. One that is already committed is ignored, which makes this safe to use
         with ``foreachBatch``: Spark repeats the last micro-batch after a failure.
         """
-        live = self._live_versions()
-        if live and number <= live[0].number:
+        last = max((int(name[:10]) for name in self._writes()), default=-1)
+        number = last + 1 if number is None else number
+        if number <= last:
             # A stateful stream commits its state only if the batch is consumed.
             changes.write.format("noop").mode("append").save()
-        elif not live:
-            self._write(changes, number, "whole")
-        elif len(live) <= self.max_pending:
-            self._write(changes, number, "changes")
-        else:
-            everything = self._rows_of(live).unionByName(assign(changes, _version=f"{number}L"))
-            self._write(self._winners(everything), number, "whole")
-
-    def _write(self, rows: DataFrame, number: int, kind: str) -> DataFrame:
-        return replace_table(rows, f"{self.folder}/{number:010d}-{kind}")
-
-    def _live_versions(self) -> list[_Version]:
-        """Committed writes, newest first, back to the last whole table."""
-        live = []
-        for name in reversed(files.child_names(self.spark, self.folder)):
-            match, path = _VERSION_NAME.fullmatch(name), f"{self.folder}/{name}"
-            if match and files.is_finished(self.spark, path):
-                live.append(_Version(int(match[1]), path))
-                if match[2] == "whole":
-                    break
+            return
+        self._write(changes, number, "changes")
+        due = [pieces for pieces in self._live_pieces().values() if len(pieces) - 1 > self.max_pending]
+        if due:
+            # This many buckets per write keep up even with changes that touch every bucket each time.
+            share = math.ceil(self.buckets / (self.max_pending + 1))
+            self._write(self._winners(sorted(due, key=len)[-share:]), number, "whole")
+
+    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
+        path = f"{self.folder}/{number:010d}-{kind}"
+        files.require_only(self.spark, path, f"{_BUCKET}=*")
+        filed = assign(rows, **{_BUCKET: f"pmod(xxhash64({ident(self.key)}), {self.buckets})"})
+        writer = filed.hint("rebalance", _BUCKET).write.options(partitionOverwriteMode="static", **files.MARK_SUCCESS)
+        writer.parquet(path, mode="overwrite", partitionBy=_BUCKET)
+
+    def _writes(self) -> dict[str, list[str]]:
+        """The buckets in each committed write. A committed write never changes, so it is listed once."""
+        for name in filter(_WRITE_NAME.fullmatch, files.child_names(self.spark, self.folder)):
+            if name not in self._committed and files.is_finished(self.spark, path := f"{self.folder}/{name}"):
+                self._committed[name] = [one for one in files.child_names(self.spark, path) if one.startswith(_BUCKET)]
+        return self._committed
+
+    def _live_pieces(self) -> dict[str, list[str]]:
+        """Per bucket, its committed folders, newest first, back to the last one that holds it whole."""
+        live, complete = defaultdict(list), set()
+        for name, buckets in sorted(self._writes().items(), reverse=True):
+            for bucket in sorted(set(buckets) - complete):
+                live[bucket].append(f"{self.folder}/{name}/{bucket}")
+            complete.update(buckets if name.endswith("whole") else ())
         return live
 
-    def _rows_of(self, versions: Sequence[_Version]) -> DataFrame:
-        rows = self.spark.read.parquet(*(version.path for version in versions))
-        return assign(rows, _version="bigint(left(split_part(_metadata.file_path, '/', -2), 10))")
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.key, [*self.recency, "_version"]).drop("_version")
+    def _winners(self, buckets: Iterable[Sequence[str]]) -> DataFrame:
+        rows = self.spark.read.parquet(*(piece for pieces in buckets for piece in pieces))
+        numbered = assign(rows, _version="bigint(left(split_part(_metadata.file_path, '/', -3), 10))")
+        return latest_per_key(numbered, self.key, [*self.recency, "_version"]).drop("_version")

@@ -12,7 +12,8 @@ from riskframe.plans.features import clean_messages, compact_view, history_rollu
 from riskframe.plans.modelling import KNOWN_TREES
 from riskframe.plans.scoring import fit_scoring_model, score_and_tier
 from riskframe.presets import FEED_KEY, FEED_RECENCY, KEY
-from riskframe.runtime import side_by_side
+from riskframe.runtime import releases_intermediates, side_by_side
+from riskframe.sources import files
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.raw import RawTables
 from riskframe.sources.tables import TableFolder
@@ -20,11 +21,18 @@ from riskframe.streaming.runner import CATCH_UP, Pace, append_to_log, keep_curre
 
 
 def _stored_rollups(raw: RawTables, output: TableFolder) -> dict[str, DataFrame]:
-    """The histories, aggregated once per start instead of once per micro-batch."""
+    """The aggregated histories. A start aggregates one again only if its files have changed."""
     history = TableFolder(raw.spark, output.subfolder("history"))
     rollups = history_rollups(raw.bureau, raw.previous)
-    stored = side_by_side(raw.spark, *(partial(history.write, *item) for item in rollups.items()))
-    return dict(zip(rollups, stored))
+
+    def current(flag: str, table: str) -> DataFrame:
+        origin = {"aggregated_from": files.fingerprint(raw.spark, raw.folder.path(table))}
+        if history.has(flag) and (stored := history.read(flag)).schema[KEY].metadata == origin:
+            return stored
+        return history.write(flag, rollups[flag].withMetadata(KEY, origin))
+
+    steps = (partial(current, *pair) for pair in zip(rollups, ("bureau", "previous_application")))
+    return dict(zip(rollups, side_by_side(raw.spark, *steps)))
 
 
 def _saved_model(raw: RawTables, output: TableFolder, settings: TreeSettings) -> PipelineModel:
@@ -46,6 +54,7 @@ def stream_clean_applications(
     return compact_view(log, first=(FEED_KEY, KEY))
 
 
+@releases_intermediates
 def stream_score_applications(
     spark: SparkSession,
     source: str,

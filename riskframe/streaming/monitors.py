@@ -17,14 +17,15 @@ from riskframe.operators.validation import outside
 from riskframe.plans.evaluation import CHAMPION_SCORE
 from riskframe.plans.features import BUREAU_MEASURES
 from riskframe.presets import KEY, LABEL
+from riskframe.runtime import cached
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.raw import RawTables
 from riskframe.sources.tables import TableFolder
 from riskframe.streaming.runner import CATCH_UP, Pace, keep_current, open_stream
 
 
-def _table(spark: SparkSession, destination: str | None, name: str, key: str) -> KeyedTable:
-    return KeyedTable(spark, TableFolder(spark, destination).subfolder(name), key)
+def _table(spark: SparkSession, destination: str | None, name: str, key: str, **layout: int) -> KeyedTable:
+    return KeyedTable(spark, TableFolder(spark, destination).subfolder(name), key, **layout)
 
 
 def tier_summary(scores: DataFrame, applications: DataFrame) -> DataFrame:
@@ -71,8 +72,9 @@ def stream_tier_monitor(
 ) -> DataFrame:
     """Keep the tiers' sizes, mean scores and observed default rates current as scores arrive."""
     scores = open_stream(spark, source, "prior_scores", pace)
-    summary = tier_summary(scores, RawTables(spark, source).applications)
-    return keep_current(summary, _table(spark, destination, "tier_monitor", "risk_segment"), pace)
+    table = _table(spark, destination, "tier_monitor", "risk_segment", buckets=1)
+    with cached(RawTables(spark, source).applications.select(KEY, LABEL)) as outcomes:
+        return keep_current(tier_summary(scores, outcomes), table, pace)
 
 
 def stream_daily_quality(
@@ -80,4 +82,4 @@ def stream_daily_quality(
 ) -> DataFrame:
     """Keep the feed's daily checks current; a late message updates the day it was submitted on."""
     days = daily_quality(open_stream(spark, source, "application_feed", pace))
-    return keep_current(days, _table(spark, destination, "daily_quality", "submitted_on"), pace)
+    return keep_current(days, _table(spark, destination, "daily_quality", "submitted_on", buckets=1), pace)

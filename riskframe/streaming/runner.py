@@ -1,12 +1,15 @@
 """Opening file streams and running them with a checkpoint, so that a restart loses nothing."""
 
 import re
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators.cleaning import nan_to_null
+from riskframe.runtime import cached
 from riskframe.sources import files
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.schemas import STREAM_SCHEMAS
@@ -15,6 +18,16 @@ from riskframe.sources.tables import TableFolder, replace_table
 # A stream's checkpoint lies inside its table, so that neither is kept or moved without the other.
 PROGRESS = "_progress"
 
+# State with a row per applicant does not belong on the heap. A session's own choice comes first.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_STARTING = threading.Lock()
+
 BatchStep = Callable[[DataFrame], DataFrame]
 
 
@@ -44,13 +57,34 @@ def open_stream(spark: SparkSession, source: str, table: str, pace: Pace) -> Dat
     return nan_to_null(reader.parquet(f"{literal_folder}/{{{name}}}"))
 
 
+@contextmanager
+def _state_off_heap(spark: SparkSession) -> Iterator[None]:
+    """Apply ``STATE_SETTINGS`` for as long as it takes a starting stream to copy the session."""
+    with _STARTING:
+        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 def _for_each_batch(
-    stream: DataFrame, store: Callable[[DataFrame, int], None], stored_at: str, pace: Pace
+    stream: DataFrame, step: BatchStep, store: Callable[[DataFrame, int], None], stored_at: str, pace: Pace
 ) -> None:
-    """Run ``store`` on the rows that each micro-batch changes. It may see a batch twice."""
+    """Run ``store`` on what ``step`` makes of each micro-batch. It may see a batch twice."""
+
+    def process(batch: DataFrame, number: int) -> None:
+        # A step may read its batch several times.
+        with nullcontext(batch) if step is _unchanged else cached(batch) as rows:
+            store(step(rows), number)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
-    query = writer.option("checkpointLocation", f"{stored_at}/{PROGRESS}").start()
+    writer = stream.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
+    with _state_off_heap(stream.sparkSession):
+        query = writer.option("checkpointLocation", f"{stored_at}/{PROGRESS}").start()
     try:
         query.awaitTermination()
     finally:
@@ -73,9 +107,9 @@ def append_to_log(stream: DataFrame, path: str, pace: Pace, step: BatchStep = _u
     """
 
     def store(batch: DataFrame, number: int) -> None:
-        replace_table(step(batch), f"{path}/batch={number}")
+        replace_table(batch, f"{path}/batch={number}")
 
-    _for_each_batch(stream, store, path, pace)
+    _for_each_batch(stream, step, store, path, pace)
     if files.child_names(stream.sparkSession, path) == [PROGRESS]:
         return _no_rows(stream, step)
     return stream.sparkSession.read.parquet(path).drop("batch")
@@ -83,5 +117,5 @@ def append_to_log(stream: DataFrame, path: str, pace: Pace, step: BatchStep = _u
 
 def keep_current(stream: DataFrame, table: KeyedTable, pace: Pace, step: BatchStep = _unchanged) -> DataFrame:
     """Upsert what ``step`` makes of each micro-batch, one row per key, and return the table."""
-    _for_each_batch(stream, lambda batch, number: table.upsert(step(batch), number), table.folder, pace)
+    _for_each_batch(stream, step, table.upsert, table.folder, pace)
     return table.read() if table.exists() else _no_rows(stream, step)

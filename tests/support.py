@@ -43,6 +43,11 @@ def by_key(df: DataFrame, key: str) -> dict:
     return keyed
 
 
+def file_times(folder: Path) -> dict[Path, int]:
+    """When each file under ``folder`` was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def run_sql(statement: str, source: str) -> pa.Table:
     """The result of a DuckDB statement over the raw tables in ``source``."""
     with duckdb.connect() as database:

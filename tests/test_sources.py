@@ -114,6 +114,22 @@ def test_every_short_line_is_loaded_only_if_a_writer_could_have_made_it(spark, t
     assert rows(loaded.rejected, "line_text") == sorted((text,) for text in texts[1:] if text not in valid)
 
 
+@pytest.mark.parametrize("files", [4, 40])
+def test_the_lines_are_read_twice_however_many_files_there_are(spark, tmp_path, files):
+    lines_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            lines_read.add(batch.num_rows)
+            yield batch
+
+    text = f"if(id < {files}, 'a,b', id || ',x') AS line_text"
+    lines = spark.range(0, 400, 1, 2).selectExpr(f"id % {files} || '.csv' AS file_name", "id AS line_id", text)
+    loaded = load_lines(lines.mapInArrow(counting, lines.schema), TableFolder(spark, tmp_path))
+    assert len(loaded.tables) == files and loaded.tables["3"].count() == 400 // files - 1
+    assert lines_read.value == 2 * 400
+
+
 def test_a_folder_without_csv_files_loads_nothing(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("id\n1\n")
     assert load_csv_files(spark, str(tmp_path)).isEmpty()
@@ -124,7 +140,7 @@ def versions(spark, *data):
 
 
 def test_upserts_keep_the_newest_row_through_compactions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id", ["time"], max_pending=1)
+    table = KeyedTable(spark, str(tmp_path), "id", ["time"], max_pending=1, buckets=1)
     assert not table.exists()
     table.upsert(versions(spark, (1, 5, "first"), (2, None, "undated"), (None, 1, "no key")), 0)
     table.upsert(versions(spark, (1, 3, "late"), (2, 1, "dated")), 1)
@@ -146,13 +162,21 @@ def test_a_repeated_write_is_ignored(spark, tmp_path):
     assert rows(table.read(), "value") == [("once",)]
 
 
+def test_only_buckets_with_piled_up_changes_are_compacted(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id", max_pending=1, buckets=4)
+    table.upsert(spark.range(100).selectExpr("id", "0 AS time", "'old' AS value"))
+    for time in (1, 2):
+        table.upsert(versions(spark, (7, time, "new")))
+    [compacted] = tmp_path.glob("*-whole/*=*")
+    assert spark.read.parquet(str(compacted)).count() < 50
+    assert rows(table.read().groupBy("time").count()) == [(0, 99), (2, 1)]
+
+
 def test_a_stop_while_writing_leaves_the_earlier_table(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id")
-    earlier = table.replace(spark.range(100).selectExpr("id", "'old' AS value"))
-    with pytest.raises(PySparkException, match="made-up failure"):
-        table.replace(table.read().selectExpr("id", FAILS_MIDWAY))
+    table, earlier = KeyedTable(spark, str(tmp_path), "id"), spark.range(100).selectExpr("id", "'old' AS value")
+    table.upsert(earlier)
     with pytest.raises(PySparkException, match="made-up failure"):
-        table.upsert(spark.range(100).selectExpr("id", FAILS_MIDWAY), 1)
+        table.upsert(spark.range(100).selectExpr("id", FAILS_MIDWAY))
     assert_same_table(table.read(), earlier)
-    table.replace(table.read().selectExpr("id", "'new' AS value"))
+    table.upsert(table.read().selectExpr("id", "'new' AS value"))
     assert rows(table.read().groupBy("value").count()) == [("new", 100)]

@@ -14,8 +14,8 @@ from riskframe.plans.features import clean_applications, history_rollups
 from riskframe.plans.scoring import score_and_tier
 from riskframe.sources.raw import RawTables
 from riskframe.streaming import applications, monitors, results_sql
-from riskframe.streaming.runner import Pace
-from tests.support import assert_matches_sql, assert_same_table, run_sql
+from riskframe.streaming.runner import STATE_SETTINGS, Pace
+from tests.support import assert_matches_sql, assert_same_table, file_times, run_sql
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 EVERY_SECOND = Pace(interval="1 second")
@@ -69,6 +69,26 @@ def test_each_application_keeps_the_batch_score_of_its_current_message(spark, aw
     assert_same_table(current, expected.select(current.columns))
 
 
+def test_a_restart_aggregates_only_a_history_that_has_changed(spark, awkward, tmp_path):
+    source, history = shutil.copytree(awkward, tmp_path / "source"), tmp_path / "live" / "history"
+
+    def start() -> list[dict]:
+        applications.stream_clean_applications(spark, str(source), str(history.parent))
+        return [file_times(history / f"{name}_has_history.parquet") for name in ("bur", "prev")]
+
+    first = start()
+    assert all(first) and start() == first
+    bureau = source / "bureau.parquet"
+    shutil.copy(min(bureau.iterdir()), bureau / "later.parquet")
+    assert [now == then for now, then in zip(start(), first)] == [False, True]
+
+
+def test_state_is_kept_off_the_heap_without_changing_the_session(spark, awkward, tmp_path):
+    monitors.stream_daily_quality(spark, awkward, str(tmp_path))
+    assert list(tmp_path.rglob("*.changelog"))
+    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
 def test_a_stream_without_input_has_an_empty_table(spark, awkward, tmp_path):
     shutil.copytree(awkward, tmp_path, ignore=shutil.ignore_patterns("*_feed.parquet"), dirs_exist_ok=True)
     (tmp_path / "application_feed.parquet").mkdir()
