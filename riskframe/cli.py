@@ -15,6 +15,7 @@ from riskframe.plans import (
     modelling,
     preparation,
     quality,
+    saved_models,
     scoring,
     segmentation,
     selection,
@@ -35,6 +36,7 @@ JOB_MODULES = (
     evaluation,
     scoring,
     segmentation,
+    saved_models,
     end_to_end,
     staged,
     applications,
@@ -45,11 +47,6 @@ JOB_MODULES = (
 SESSION_DEFAULTS = {
     # The JVM never compiles a longer method, and wide tables can produce one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # State with a row per applicant does not belong on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -24,6 +24,8 @@ from riskframe.runtime import small_table
 
 Pair = tuple[str, str]
 
+PAIRS_PER_TASK = 800
+
 
 def distinct_pairs(columns: Sequence[str]) -> list[Pair]:
     """Every pair of different columns once, the names in code point order."""
@@ -93,7 +95,8 @@ def phik_matrix(
 ) -> DataFrame:
     """Per pair: ``phi_k``, an association from 0 to 1 that works across numbers and categories."""
     solve = F.pandas_udf(phi_k, "double")
-    statistics = chi_square(df, pairs, interval, bins)
+    # A solve costs per shape of table, so each shape goes to one task.
+    statistics = chi_square(df, pairs, interval, bins).repartition(len(pairs) // PAIRS_PER_TASK + 1, "r", "k")
     return statistics.select("col_a", "col_b", solve("n", "r", "k", "chi2").alias("phi_k"))
 
 

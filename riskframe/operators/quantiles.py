@@ -56,6 +56,14 @@ def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     return dict.fromkeys(columns) | {row.variable: row.median for row in found}
 
 
+def equal_population_cuts(df: DataFrame, columns: Sequence[str], parts: int = 10) -> dict[str, list[float]]:
+    """Per column, its values at the ranks ``k * n / parts``, rounded up; no cuts without values."""
+    totals = running_totals(_sorted_values(df, columns, ()), ["n"], ["variable"])
+    cuts = ", ".join(f"min(if({parts} * n_so_far >= {k} * n_total, value, NULL))" for k in range(1, parts))
+    found = dict(totals.groupBy("variable").agg(*named(cuts=f"array_compact(array({cuts}))")).collect())
+    return {name: found.get(name, []) for name in columns}
+
+
 def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per ``variable``, from one scan: counts, mean, extremes, exact median and ``squares``, the
     sum of squared deviations from the mean."""

@@ -5,9 +5,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from riskframe.functions.scalars import known
-from riskframe.functions.sqltext import array_of, ident, named
+from riskframe.functions.sqltext import array_of, ident, literal, named, rows_of
 
 CELL = "_cell"
 
@@ -65,3 +66,18 @@ def latest_per_key(df: DataFrame, key: str, recency: Sequence[str]) -> DataFrame
 def preview(df: DataFrame, key: str, rows: int = 5) -> DataFrame:
     """The first few rows by ``key``, which are the same on every run."""
     return df.orderBy(key).limit(rows)
+
+
+def preview_cells(df: DataFrame, key: str, rows: int = 5) -> DataFrame:
+    """A ``preview`` with a row per cell, as number or as text, so that different tables fit in one report."""
+    is_number = {field.name: isinstance(field.dataType, NumericType) for field in df.schema if field.name != key}
+    cells = (
+        {
+            "column_name": literal(name),
+            "number_value": f"double({ident(name) if number else 'NULL'})",
+            "text_value": f"string({'NULL' if number else ident(name)})",
+        }
+        for name, number in is_number.items()
+    )
+    first = preview(df, key, rows).withColumn("_position", F.row_number().over(Window.orderBy(key)))
+    return first.selectExpr(ident(key), "_position AS row_position", rows_of(cells))

@@ -71,18 +71,15 @@ def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
     return assign(values, slot=equal_width_bin("value", low, high, bins)).selectExpr(rows_of(rows))
 
 
-def _count_per_tier(tiers: Tiers) -> str:
+def _count_per_tier(tiers: Tiers, rows: str = "true") -> str:
     """An aggregate: an array of the number of rows in every tier, empty ones included."""
-    return f"array({', '.join(f'count_if(risk_order = {i + 1})' for i in range(len(tiers)))})"
+    return f"array({', '.join(f'count_if({rows} AND risk_order = {i + 1})' for i in range(len(tiers)))})"
 
 
-def tier_sizes(df: DataFrame, by: Sequence[str] = (), tiers: Tiers = RISK_TIERS) -> DataFrame:
-    """Every tier's applicants, and their share of all rows, untiered ones included."""
+def _one_row_per_tier(counts: DataFrame, by: Sequence[str], tiers: Tiers) -> DataFrame:
     groups = [ident(name) for name in by]
     return (
-        df.groupBy(*groups)
-        .agg(*named(everyone="count(*)", sizes=_count_per_tier(tiers)))
-        .selectExpr(*groups, "everyone", "posexplode(sizes) AS (slot, applicants)")
+        counts.selectExpr(*groups, "everyone", "posexplode(sizes) AS (slot, applicants)")
         .selectExpr(
             *groups,
             f"{array_of(tiers)}[slot] AS risk_segment",
@@ -93,6 +90,22 @@ def tier_sizes(df: DataFrame, by: Sequence[str] = (), tiers: Tiers = RISK_TIERS)
     )
 
 
+def tier_sizes(df: DataFrame, by: Sequence[str] = (), tiers: Tiers = RISK_TIERS) -> DataFrame:
+    """Every tier's applicants, and their share of all rows, untiered ones included."""
+    counts = df.groupBy(*map(ident, by)).agg(*named(everyone="count(*)", sizes=_count_per_tier(tiers)))
+    return _one_row_per_tier(counts, by, tiers)
+
+
+def tier_sizes_by_split(df: DataFrame, tiers: Tiers = RISK_TIERS) -> DataFrame:
+    """``tier_sizes`` of the training and of the test rows; a side without rows has zeros and no shares."""
+    sides = {side: f"split = {side}" for side in ("'train'", "'test'")}
+    counts = (
+        {"split": side, "everyone": f"count_if({rows})", "sizes": _count_per_tier(tiers, rows)}
+        for side, rows in sides.items()
+    )
+    return _one_row_per_tier(df.selectExpr(rows_of(counts)), ["split"], tiers)
+
+
 def tier_default_rates(df: DataFrame, label: str) -> DataFrame:
     """Each tier's observed default rate, per ``split`` and under the split 'all'.
 

@@ -14,9 +14,9 @@ from riskframe.plans import modelling, segmentation
 from riskframe.plans.features import FEATURE_TABLE, feature_table
 from riskframe.plans.preparation import MODELLING_TABLE, fit_preparation, with_split
 from riskframe.plans.quality import quality_checks
-from riskframe.plans.selection import feature_associations
+from riskframe.plans.selection import selection_associations
 from riskframe.presets import KEY, LABEL
-from riskframe.runtime import side_by_side
+from riskframe.runtime import releases_intermediates, side_by_side
 from riskframe.sources.raw import RawTables
 from riskframe.sources.tables import TableFolder
 
@@ -25,12 +25,13 @@ _PROFILED = (*presets.TIER_MEAN_COLUMNS, *presets.TIER_MODE_COLUMNS, *presets.TI
 
 
 def _select_features(train: DataFrame, output: TableFolder) -> list[str]:
-    matrix = output.write("training_association", feature_associations(train))
+    matrix = output.write("training_association", selection_associations(train))
     ranking = output.write("association_ranking", rank_by_label(matrix, LABEL))
     verdicts = output.write("feature_selection", mark_redundant(matrix, ranked_names(ranking)))
     return ranked_names(verdicts, "kept")
 
 
+@releases_intermediates
 def raw_to_risk_tiers(
     spark: SparkSession,
     source: str,

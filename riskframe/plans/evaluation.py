@@ -16,7 +16,7 @@ from riskframe.operators.history import attach_label
 from riskframe.operators.splitting import TEST, TRAIN
 from riskframe.operators.tiers import assign_tiers
 from riskframe.presets import KEY, LABEL, STORED_MODELS
-from riskframe.runtime import side_by_side, small_table
+from riskframe.runtime import releases_intermediates, side_by_side, small_table
 from riskframe.sources.csv_files import export_csv, read_keyed_csv
 from riskframe.sources.raw import RawTables
 from riskframe.sources.tables import TableFolder
@@ -126,6 +126,7 @@ def operating_point(spark: SparkSession, source: str) -> DataFrame:
     return nearest.selectExpr("model", f"{chosen} AS cv_threshold", "threshold", "fpr", "tpr")
 
 
+@releases_intermediates
 def prediction_table(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Export the champion's predictions for training and test rows as CSV, and return them."""
     predictions = champion_predictions(RawTables(spark, source))

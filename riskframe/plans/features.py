@@ -11,10 +11,11 @@ from riskframe.operators import cleaning, history
 from riskframe.operators.history import count_where, largest_of, roll_up, total_of
 from riskframe.operators.reshaping import latest_per_key
 from riskframe.presets import FEED_KEY, KEY, LABEL
+from riskframe.runtime import broadcast_if_small
 from riskframe.sources.csv_files import export_csv, read_keyed_csv
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.raw import RawTables
-from riskframe.sources.tables import TableFolder
+from riskframe.sources.tables import TableFolder, materialize
 
 FEATURE_TABLE = "features"
 
@@ -120,18 +121,46 @@ def compact_view(
     )
 
 
-def merge_messages(stored: DataFrame, feed: DataFrame, rollups: Mapping[str, DataFrame]) -> DataFrame:
-    """The feature table after each application's current message has replaced or added its row.
+def _amendments(output: TableFolder) -> KeyedTable:
+    """The rows that messages have put into the feature table. They lie inside it, and go when it is rebuilt."""
+    return KeyedTable(output.spark, f"{output.path(FEATURE_TABLE)}/_amendments", KEY, presets.FEED_RECENCY)
 
-    A stored label survives. ``feed_id`` and ``merge_action`` say what happened to each row.
+
+def read_feature_table(output: TableFolder) -> DataFrame:
+    """The stored feature table as of its last merge."""
+    built, amendments = output.read(FEATURE_TABLE), _amendments(output)
+    if not amendments.exists():
+        return built
+    amended = cleaning.select_columns(amendments.read(), built.columns)
+    return amended.unionByName(built.join(amended.select(KEY), KEY, "left_anti"))
+
+
+def stored_feature_table(raw: RawTables, output: TableFolder) -> DataFrame:
+    """The stored feature table, which is built first only if there is none."""
+    return read_feature_table(output) if output.has(FEATURE_TABLE) else output.write(FEATURE_TABLE, feature_table(raw))
+
+
+def merge_messages(output: TableFolder, feed: DataFrame, rollups: Mapping[str, DataFrame]) -> DataFrame:
+    """Upsert each application's current message into the stored feature table, and return that table.
+
+    Only rows whose message is newer than any merged before are written, and a stored label survives.
+    ``feed_id`` and ``merge_action`` say what happened to each row; an outdated message leaves it 'kept'.
     """
-    newest = latest_per_key(feed, KEY, presets.FEED_RECENCY)
-    current = clean_applications(newest, history.only_for(feed, rollups, KEY))
-    matched = current.join(stored.selectExpr(KEY, LABEL, "'updated' AS merge_action"), KEY, "left")
-    changed = cleaning.fill_missing(matched, {"merge_action": "inserted"})
-    untouched = stored.join(feed.select(KEY).distinct(), KEY, "left_anti")
-    kept = assign(untouched, feed_id="bigint(NULL)", merge_action="'kept'")
-    return kept.unionByName(cleaning.select_columns(changed, kept.columns))
+    before, amendments = read_feature_table(output), _amendments(output)
+    recency = f"struct({', '.join(presets.FEED_RECENCY)})"
+    merged = (amendments.read() if amendments.exists() else feed.limit(0)).selectExpr(KEY, f"{recency} AS _merged")
+    messages = materialize(
+        latest_per_key(feed, KEY, presets.FEED_RECENCY)
+        .join(merged, KEY, "left")
+        .where(f"_merged IS NULL OR {recency} >= _merged")
+    )
+    keys = broadcast_if_small(messages.select(KEY))
+    matched = materialize(before.join(keys, KEY, "left_semi").selectExpr(KEY, LABEL, "'updated' AS merge_action"))
+    labelled = cleaning.fill_missing(messages.join(matched, KEY, "left"), {"merge_action": "inserted"})
+    news = clean_applications(labelled.where(f"NOT {recency} <=> _merged"), history.only_for(keys, rollups, KEY))
+    amendments.upsert(cleaning.select_columns(news, [*before.columns, *presets.FEED_RECENCY]))
+    actions = labelled.select(KEY, FEED_KEY, "merge_action")
+    return cleaning.fill_missing(read_feature_table(output).join(actions, KEY, "left"), {"merge_action": "kept"})
 
 
 def bureau_rollup(spark: SparkSession, source: str) -> DataFrame:
@@ -153,7 +182,7 @@ def build_feature_table(spark: SparkSession, source: str, destination: str | Non
 def export_feature_csv(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Hand the feature table over as CSV, and return what the next stage reads from the files."""
     output = TableFolder(spark, destination)
-    features = output.write(FEATURE_TABLE, feature_table(RawTables(spark, source)))
+    features = stored_feature_table(RawTables(spark, source), output)
     folder = output.subfolder("features_csv")
     export_csv(features, folder, KEY)
     return compact_view(read_keyed_csv(spark, folder, features.schema))
@@ -162,11 +191,9 @@ def export_feature_csv(spark: SparkSession, source: str, destination: str | None
 def merge_feed_into_features(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Upsert new and amended applications into the stored feature table, without rebuilding it.
 
-    The table is built on the first run only. It stays readable throughout, also after a stop.
+    The table is built first only if there is none. It stays readable throughout, also after a stop.
     """
     raw, output = RawTables(spark, source), TableFolder(spark, destination)
-    rollups = history_rollups(raw.bureau, raw.previous)
-    table = KeyedTable(spark, output.subfolder("current_features"), KEY)
-    stored = table.read() if table.exists() else table.replace(clean_applications(raw.applications, rollups))
-    merged = table.replace(merge_messages(stored, raw.feed, rollups))
+    stored_feature_table(raw, output)
+    merged = merge_messages(output, raw.feed, history_rollups(raw.bureau, raw.previous))
     return compact_view(merged, last=(FEED_KEY, "merge_action"))

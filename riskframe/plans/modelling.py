@@ -16,15 +16,16 @@ from riskframe.models.tuning import Search, fold_thresholds, grid_search, held_o
 from riskframe.operators import decisions, roc
 from riskframe.operators.reshaping import union_all
 from riskframe.operators.splitting import TEST, TRAIN, summarize_split
-from riskframe.plans.preparation import ModelInput, with_split
+from riskframe.plans.preparation import ModelInput, stored_modelling_table, with_split
 from riskframe.presets import CATEGORICAL_FEATURES, KEY, LABEL, MODEL_FEATURES, NUMERIC_FEATURES, SEED
-from riskframe.runtime import checkpoint, side_by_side, small_table
+from riskframe.runtime import checkpoint, intermediate_folder, releases_intermediates, side_by_side, small_table
 from riskframe.sources.csv_files import export_csv
 from riskframe.sources.raw import RawTables
 from riskframe.sources.tables import TableFolder, TableRecipe, materialize
 
 PREDICTION_TABLE = "predictions"
 IMPORTANCE_TABLE = "feature_importance"
+SEARCH_FOLDER = "search"
 
 LOGISTIC = LogisticLearner(NUMERIC_FEATURES, CATEGORICAL_FEATURES, LABEL)
 BOOSTED = BoostedLearner(MODEL_FEATURES, LABEL, seed=SEED)
@@ -34,9 +35,10 @@ KNOWN_TREES = TreeSettings()
 KNOWN_PENALTY = LogisticSettings(c=0.1, penalty="l2")
 
 
-def _study(spark: SparkSession, source: str) -> DataFrame:
-    """The modelling table with split and folds, on disk because fitting reads it many times."""
-    return with_split(materialize(ModelInput(RawTables(spark, source)).training))
+def _study(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+    """The stored modelling table with split and folds. It is built first only if there is none."""
+    tables = TableFolder(spark, destination or intermediate_folder(spark))
+    return with_split(stored_modelling_table(RawTables(spark, source), tables))
 
 
 def fit_with_threshold(
@@ -81,19 +83,20 @@ def _saved_search(
     with_train_auc: bool = False,
 ) -> Search:
     """Run a search and return it as read back from its files, which is how later steps get it."""
-    folder = output.subfolder("search")
+    folder = output.subfolder(SEARCH_FOLDER)
     grid_search(learner, study.where(TRAIN), grid, KEY, with_train_auc).save(folder)
     return Search.load(study.sparkSession, folder)
 
 
-def _evaluate(search: Search, study: DataFrame, output: TableFolder) -> DataFrame:
-    """Set the winner's threshold, then store its predictions and its test reports."""
-    per_fold, threshold = fold_thresholds(search.held_out, LABEL)
+def store_evaluation(search: Search, study: DataFrame, output: TableFolder) -> DataFrame:
+    """Store the winner's thresholds, predictions and test reports, and return the predictions."""
+    per_fold, threshold = search.fold_thresholds, search.threshold
     predictions = output.write(PREDICTION_TABLE, predict(search.model, study, threshold))
     output.write_all(evaluation_reports(predictions, threshold) | {"fold_thresholds": lambda: per_fold})
     return predictions
 
 
+@releases_intermediates
 def logistic_coefficients(spark: SparkSession, source: str, c: float = 1.0) -> DataFrame:
     """The baseline's coefficients on all rows, under an L1 and under an L2 penalty."""
     training = materialize(ModelInput(RawTables(spark, source), fill_gaps=False).training)
@@ -101,6 +104,7 @@ def logistic_coefficients(spark: SparkSession, source: str, c: float = 1.0) -> D
     return LOGISTIC.coefficients(training, candidates).drop("c")
 
 
+@releases_intermediates
 def logistic_grid_search(
     spark: SparkSession,
     source: str,
@@ -109,9 +113,10 @@ def logistic_grid_search(
 ) -> DataFrame:
     """Rank penalty settings by cross-validated AUC, and save the ranking with the refitted winner."""
     output = TableFolder(spark, destination)
-    return _saved_search(LOGISTIC, _study(spark, source), grid, output).results
+    return _saved_search(LOGISTIC, _study(spark, source, destination), grid, output).results
 
 
+@releases_intermediates
 def train_logistic_model(
     spark: SparkSession,
     source: str,
@@ -119,13 +124,14 @@ def train_logistic_model(
     grid: Sequence[LogisticSettings] = LOGISTIC_GRID,
 ) -> DataFrame:
     """Tune, save and evaluate the logistic baseline, and return its prediction for every row."""
-    study, output = _study(spark, source), TableFolder(spark, destination)
+    study, output = _study(spark, source, destination), TableFolder(spark, destination)
     search = _saved_search(LOGISTIC, study, grid, output)
     widths = [(len(MODEL_FEATURES), len(search.model.stages[0].terms))]
     output.write("feature_counts", small_table(spark, widths, "width_before int, width_after int"))
-    return _evaluate(search, study, output)
+    return store_evaluation(search, study, output)
 
 
+@releases_intermediates
 def boosted_grid_search(
     spark: SparkSession,
     source: str,
@@ -135,12 +141,14 @@ def boosted_grid_search(
     """Rank tree settings by cross-validated AUC, and save the ranking with the refitted winner.
 
     The AUC on the fitted rows is kept too: its distance from the held-out one shows overfitting.
+    The default grid grows 40,000 trees, each in a pass per level; pass a smaller one while exploring.
     """
     output = TableFolder(spark, destination)
-    search = _saved_search(BOOSTED, _study(spark, source), grid, output, with_train_auc=True)
+    search = _saved_search(BOOSTED, _study(spark, source, destination), grid, output, with_train_auc=True)
     return search.results.drop("fold_aucs")
 
 
+@releases_intermediates
 def train_boosted_model(
     spark: SparkSession,
     source: str,
@@ -148,9 +156,9 @@ def train_boosted_model(
     grid: Sequence[TreeSettings] = TREE_GRID,
 ) -> DataFrame:
     """Tune, save and evaluate the boosted trees, and export their predictions and importances."""
-    study, output = _study(spark, source), TableFolder(spark, destination)
+    study, output = _study(spark, source, destination), TableFolder(spark, destination)
     search = _saved_search(BOOSTED, study, grid, output, with_train_auc=True)
-    predictions = _evaluate(search, study, output)
+    predictions = store_evaluation(search, study, output)
     output.write(IMPORTANCE_TABLE, split_counts(spark, search.model))
     export_csv(predictions, output.subfolder("predictions_csv"), KEY)
     return predictions
@@ -163,11 +171,12 @@ def fit_boosted_trees(spark: SparkSession, source: str, settings: TreeSettings =
     return scored.selectExpr(KEY, f"{LABEL} AS actual", "split", PROBABILITY)
 
 
+@releases_intermediates
 def feature_importance(
     spark: SparkSession, source: str, destination: str | None = None, settings: TreeSettings = KNOWN_TREES
 ) -> DataFrame:
     """Store and return the features ranked by how often the trees split on them."""
-    model = BOOSTED.fit(_study(spark, source).where(TRAIN), settings)
+    model = BOOSTED.fit(_study(spark, source, destination).where(TRAIN), settings)
     return TableFolder(spark, destination).write(IMPORTANCE_TABLE, split_counts(spark, model))
 
 

@@ -8,20 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe import presets
 from riskframe.functions.sqltext import assign, named
 from riskframe.models.preprocessing import DesignMatrix, FeaturePreparation, GapFiller, PreparationModel
-from riskframe.operators import categories, splitting
+from riskframe.operators import bands, categories, splitting
 from riskframe.operators.cleaning import select_columns
+from riskframe.operators.history import only_for
 from riskframe.operators.profiling import table_overview
-from riskframe.operators.quantiles import approx_quantiles
+from riskframe.operators.quantiles import approx_quantiles, equal_population_cuts
+from riskframe.operators.reshaping import latest_per_key
 from riskframe.plans.features import (
     FEATURE_TABLE,
     clean_applications,
     clean_messages,
-    feature_table,
     history_rollups,
+    stored_feature_table,
 )
 from riskframe.presets import CATEGORICAL_FEATURES, FEED_KEY, KEY, LABEL, MODEL_FEATURES, NUMERIC_FEATURES
+from riskframe.runtime import releases_intermediates, side_by_side
 from riskframe.sources.raw import RawTables
-from riskframe.sources.tables import TableFolder
+from riskframe.sources.tables import TableFolder, materialize
 
 MODELLING_TABLE = "modelling"
 
@@ -38,11 +41,24 @@ def fit_preparation(
 def modelling_table(
     features: DataFrame, names: Sequence[str] = MODEL_FEATURES, recodings: Recodings = presets.RECODINGS
 ) -> DataFrame:
-    """The key, the prepared features ``names`` and the label."""
-    chosen = select_columns(features, [KEY, *names, LABEL])
+    """The key, the prepared features ``names`` and the label, of the rows whose outcome is known."""
+    chosen = select_columns(features.where(f"{LABEL} IS NOT NULL"), [KEY, *names, LABEL])
     return fit_preparation(chosen, names, recodings).transform(chosen)
 
 
+def current_modelling_table(raw: RawTables, output: TableFolder) -> DataFrame:
+    """The stored modelling table; else a plan for it, from the stored feature table if there is one."""
+    if output.has(MODELLING_TABLE):
+        return output.read(MODELLING_TABLE).drop("split", "fold")
+    return modelling_table(stored_feature_table(raw, output)) if output.has(FEATURE_TABLE) else ModelInput(raw).training
+
+
+def stored_modelling_table(raw: RawTables, output: TableFolder) -> DataFrame:
+    """The stored modelling table, which is built first only if there is none."""
+    table = current_modelling_table(raw, output)
+    return table if output.has(MODELLING_TABLE) else output.write(MODELLING_TABLE, table)
+
+
 class ModelInput:
     """The features ``names`` for training rows and feed messages, prepared in the same way.
 
@@ -70,6 +86,7 @@ def with_split(applications: DataFrame, seed: int = presets.SEED) -> DataFrame:
     return splitting.stratify(applications, KEY, LABEL, seed=seed)
 
 
+@releases_intermediates
 def prepare_features(
     spark: SparkSession,
     source: str,
@@ -77,9 +94,9 @@ def prepare_features(
     features: Sequence[str] = MODEL_FEATURES,
     recodings: Recodings = presets.RECODINGS,
 ) -> DataFrame:
-    """Store and return the modelling table, with an overview of its types, gaps and cardinality."""
+    """Turn the stored feature table into the modelling table, and store that with an overview of it."""
     output = TableFolder(spark, destination)
-    stored = output.write(FEATURE_TABLE, feature_table(RawTables(spark, source)))
+    stored = stored_feature_table(RawTables(spark, source), output)
     prepared = output.write(MODELLING_TABLE, modelling_table(stored, features, recodings))
     output.write("modelling_overview", table_overview(prepared.drop(KEY)))
     return prepared
@@ -148,6 +165,24 @@ def approx_feature_medians(spark: SparkSession, source: str) -> DataFrame:
     return found.withColumnRenamed("variable", "feature")
 
 
+def numeric_band_default_rate(spark: SparkSession, source: str) -> DataFrame:
+    """How default risk changes along each numeric feature, in bands cut at its exact deciles."""
+    training = materialize(ModelInput(RawTables(spark, source), NUMERIC_FEATURES).training)
+    return bands.rate_by_band(training, equal_population_cuts(training, NUMERIC_FEATURES), LABEL)
+
+
+def feed_drift_report(spark: SparkSession, source: str) -> DataFrame:
+    """Whether current incoming applications still resemble the training rows, feature by feature."""
+    data = ModelInput(RawTables(spark, source))
+    current = latest_per_key(data.raw.feed, KEY, presets.FEED_RECENCY)
+    cleaned = select_columns(clean_applications(current, only_for(data.raw.feed, data.rollups, KEY)), MODEL_FEATURES)
+    training, incoming = side_by_side(
+        spark, lambda: materialize(data.training), lambda: materialize(data.preparation.transform(cleaned))
+    )
+    cuts = equal_population_cuts(training, NUMERIC_FEATURES)
+    return bands.population_stability(training, incoming, cuts, CATEGORICAL_FEATURES)
+
+
 def stratified_folds(spark: SparkSession, source: str, seed: int = presets.SEED) -> DataFrame:
     """Each application's split and, for training rows, one of five folds with equal default rates."""
     return with_split(RawTables(spark, source).applications.select(KEY, LABEL), seed)

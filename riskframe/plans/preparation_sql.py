@@ -2,7 +2,7 @@
 
 from riskframe import presets
 from riskframe.plans.exploration_sql import profile
-from riskframe.plans.features_sql import FLAT_FEATURES, FLAT_FEED_FEATURES
+from riskframe.plans.features_sql import CURRENT_MESSAGES, FLAT_FEATURES, FLAT_FEED_FEATURES
 from riskframe.plans.shared_sql import cells, each, half_even
 from riskframe.presets import CATEGORICAL_FEATURES, MODEL_FEATURES, NUMERIC_FEATURES
 
@@ -87,6 +87,49 @@ SELECT sk_id_curr, {each(_COLLAPSED, ("name_income_type", "organization_type"))}
 _CODE = "if(@ IS NULL, NULL, dense_rank() OVER (ORDER BY @ NULLS LAST) - 1)::INT AS @"
 CATEGORY_CODES = f"{_WITH_STEPS} SELECT sk_id_curr, {each(_CODE, presets.TEXT_FEATURES)} FROM training"
 
+_FEATURES = each("@", MODEL_FEATURES)
+_CURRENT = f"SELECT sk_id_curr, {_FEATURES} FROM incoming SEMI JOIN ({CURRENT_MESSAGES}) USING (feed_id)"
+_WITH_BANDS = f"""{_WITH_STEPS},
+training_cells AS MATERIALIZED {cells(f"SELECT target, {_FEATURES} FROM training", "target")},
+deciles AS (
+    SELECT variable, [sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)] AS cuts
+    FROM (SELECT variable, list(number ORDER BY number) AS sorted FROM training_cells WHERE number NOTNULL GROUP BY 1)
+)
+"""
+_BAND = "if(number IS NULL, 0, 1 + coalesce(len([cut FOR cut IN cuts IF cut < number]), 0))::INT"
+
+BAND_DEFAULT_RATES = f"""
+{_WITH_BANDS}
+SELECT variable AS feature, {_BAND} AS band, min(number) AS min_value, max(number) AS max_value,
+    count(*) AS applicants, sum(target)::BIGINT AS defaults,
+    100 * applicants / (SELECT count(*) FROM training) AS share_pct, 100 * avg(target) AS default_rate_pct
+FROM training_cells LEFT JOIN deciles USING (variable) WHERE variable IN {tuple(NUMERIC_FEATURES)} GROUP BY 1, 2
+"""
+
+FEED_DRIFT = f"""
+{_WITH_BANDS},
+sides AS (
+    SELECT variable, text, number, true AS trains FROM training_cells
+    UNION ALL SELECT variable, text, number, false FROM {cells(_CURRENT, "sk_id_curr")}
+), banded AS (
+    SELECT variable, trains, CASE WHEN text IS NULL THEN 'missing'
+        WHEN variable IN {tuple(NUMERIC_FEATURES)} THEN {_BAND}::VARCHAR
+        WHEN bool_or(trains) OVER (PARTITION BY variable, text) THEN '=' || text ELSE 'unseen' END AS band
+    FROM sides LEFT JOIN deciles USING (variable)
+), shares AS (
+    SELECT variable, band, count(*) FILTER (NOT trains) AS feed_rows,
+        count(*) FILTER (trains) / (SELECT count(*) FROM training) AS t,
+        feed_rows / (SELECT count(DISTINCT sk_id_curr) FROM application_feed) AS f
+    FROM banded GROUP BY variable, band
+)
+SELECT variable AS feature,
+    sum((greatest(f, 1e-4) - greatest(t, 1e-4)) * ln(greatest(f, 1e-4) / greatest(t, 1e-4))) AS psi,
+    100 * sum(if(band = 'missing', t, 0)) AS train_missing_pct,
+    100 * sum(if(band = 'missing', f, 0)) AS feed_missing_pct,
+    sum(if(band = 'unseen', feed_rows, 0))::BIGINT AS unseen_rows
+FROM shares GROUP BY variable
+"""
+
 SPLIT_SUMMARY = f"""
 SELECT split, sum(size)::BIGINT AS row_count, sum(size * target)::BIGINT AS defaults,
     {half_even("sum(size * target)", "sum(size)", 4)} AS default_rate

@@ -8,8 +8,9 @@ from riskframe.functions.sqltext import assign, ident, literal, lookup
 from riskframe.operators import default_rates, profiling, validation
 from riskframe.operators.ordering import position
 from riskframe.operators.reshaping import union_all
-from riskframe.plans.features import FEATURE_TABLE, feature_table
+from riskframe.plans.features import FEATURE_TABLE, feature_table, stored_feature_table
 from riskframe.presets import KEY, LABEL
+from riskframe.runtime import releases_intermediates
 from riskframe.sources.raw import RawTables
 from riskframe.sources.tables import TableFolder, TableRecipe
 
@@ -60,10 +61,11 @@ def quality_checks(features: DataFrame) -> dict[str, TableRecipe]:
     }
 
 
+@releases_intermediates
 def feature_quality_report(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
-    """Store every check and summary of the feature table, and return its gaps by column role."""
+    """Store every check and summary of the stored feature table, and return its gaps by column role."""
     output = TableFolder(spark, destination)
-    features = output.write(FEATURE_TABLE, feature_table(RawTables(spark, source)))
+    features = stored_feature_table(RawTables(spark, source), output)
     continuous, categories = columns_in_role(features, "continuous"), presets.DEFAULT_RATE_CATEGORIES
     reports = {
         "describe_continuous": lambda: profiling.describe_numeric(features, continuous),

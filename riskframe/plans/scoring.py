@@ -10,6 +10,7 @@ from riskframe.plans.features import clean_messages, history_rollups
 from riskframe.plans.modelling import BOOSTED, KNOWN_TREES
 from riskframe.plans.preparation import ModelInput
 from riskframe.presets import FEED_KEY, KEY
+from riskframe.runtime import releases_intermediates
 from riskframe.sources.raw import RawTables
 from riskframe.sources.tables import TableFolder, materialize
 
@@ -26,6 +27,7 @@ def score_and_tier(model: PipelineModel, cleaned: DataFrame) -> DataFrame:
     return assign_tiers(score(model, cleaned), PROBABILITY)
 
 
+@releases_intermediates
 def score_new_applications(
     spark: SparkSession, source: str, destination: str | None = None, settings: TreeSettings = KNOWN_TREES
 ) -> DataFrame:

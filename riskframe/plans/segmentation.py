@@ -10,19 +10,22 @@ from riskframe.functions.scalars import dollars
 from riskframe.functions.sqltext import assign
 from riskframe.models.base import PROBABILITY
 from riskframe.operators import tiers
+from riskframe.operators.categories import add_ordinal_codes
 from riskframe.operators.cleaning import recode
 from riskframe.operators.profiling import table_shapes
 from riskframe.operators.quantiles import QUARTILES, approx_quantiles, box_stats
 from riskframe.plans.evaluation import CHAMPION_SCORE, champion_predictions, stored_scores
 from riskframe.plans.modelling import PREDICTION_TABLE
-from riskframe.plans.preparation import MODELLING_TABLE, ModelInput
+from riskframe.plans.preparation import ModelInput, current_modelling_table, stored_modelling_table
 from riskframe.presets import KEY, LABEL
-from riskframe.runtime import concurrently, side_by_side
+from riskframe.runtime import concurrently, releases_intermediates, side_by_side
 from riskframe.sources.raw import RawTables
 from riskframe.sources.tables import TableFolder, TableRecipe
 
 SEGMENT_TABLE = "segment_portfolio"
 
+_PREDICTION = (KEY, "actual", PROBABILITY, "predicted_class", "split")
+
 
 def segment(modelling: DataFrame, predictions: DataFrame) -> DataFrame:
     """The modelling table with each application's prediction and tier, or nulls without a score."""
@@ -67,23 +70,36 @@ def tier_reports(segments: DataFrame) -> dict[str, TableRecipe]:
     return {name: partial(report, segments) for name, report in _REPORTS.items()}
 
 
+def _current_predictions(raw: RawTables, output: TableFolder) -> DataFrame:
+    """The stored predictions, whichever model made them; else a plan for the champion's."""
+    predictions = output.read(PREDICTION_TABLE) if output.has(PREDICTION_TABLE) else champion_predictions(raw)
+    return predictions.select(*_PREDICTION)
+
+
+@releases_intermediates
 def segment_portfolio(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
-    """Store and return the modelling table with the champion's predictions and the risk tiers."""
+    """Attach the stored predictions and their risk tiers to the stored modelling table, and store that.
+
+    Both inputs stay as they are. An absent one is built first, the predictions from the champion.
+    """
     raw, output = RawTables(spark, source), TableFolder(spark, destination)
-    stored = output.write_all(
-        {
-            MODELLING_TABLE: lambda: ModelInput(raw).training,
-            PREDICTION_TABLE: lambda: champion_predictions(raw),
-        }
+    modelling, predictions = side_by_side(
+        spark,
+        lambda: stored_modelling_table(raw, output),
+        lambda: output.read_or_build(PREDICTION_TABLE, lambda: champion_predictions(raw)),
     )
-    return output.write(SEGMENT_TABLE, segment(stored[MODELLING_TABLE], stored[PREDICTION_TABLE]))
+    return output.write(SEGMENT_TABLE, segment(modelling, predictions.select(*_PREDICTION)))
 
 
+@releases_intermediates
 def publish_dashboard_tables(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
-    """Publish the segment table and its seven reports, and list what a reader finds in the files."""
+    """Publish the segment table and its seven reports, and list what a reader finds in the files.
+
+    A modelling or prediction table in the destination is used in place of the raw tables.
+    """
     raw, output = RawTables(spark, source), TableFolder(spark, destination)
     modelling, predictions = side_by_side(
-        spark, lambda: ModelInput(raw).training, lambda: champion_predictions(raw)
+        spark, lambda: current_modelling_table(raw, output), lambda: _current_predictions(raw, output)
     )
     reports = tier_reports(output.write(SEGMENT_TABLE, segment(modelling, predictions)))
     names = [SEGMENT_TABLE, *output.write_all(reports)]
@@ -108,6 +124,18 @@ def tier_distribution(spark: SparkSession, source: str) -> DataFrame:
     return tiers.tier_sizes(_tiered(spark, source))
 
 
+def tier_distribution_by_split(spark: SparkSession, source: str) -> DataFrame:
+    """The number and share of scored applicants in each risk tier, for training and test rows apart."""
+    return tiers.tier_sizes_by_split(_tiered(spark, source).where(f"{PROBABILITY} IS NOT NULL"))
+
+
+def encode_declared_order(spark: SparkSession, source: str) -> DataFrame:
+    """Each application's risk tier and education, with codes that follow their declared order."""
+    orders = {"risk_segment": tuple(tiers.RISK_TIERS), "name_education_type": presets.EDUCATION_ORDER}
+    codes = {"risk_segment": "risk_code", "name_education_type": "education_code"}
+    return add_ordinal_codes(_tiered(spark, source).select(KEY, *orders), orders, codes)
+
+
 def tier_default_rate(spark: SparkSession, source: str) -> DataFrame:
     """Each tier's observed default rate: over all applicants, training rows and test rows."""
     return _default_rates(_tiered(spark, source))

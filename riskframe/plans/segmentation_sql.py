@@ -38,6 +38,40 @@ FROM (SELECT {tier_of("edge")} FROM unnest([0.05e0, 0.1e0, 0.2e0, 1e0]) edges(ed
 LEFT JOIN tiered USING (risk_segment, risk_order) GROUP BY risk_segment, risk_order
 """
 
+TIER_SIZES_BY_SPLIT = f"""
+{_WITH_GROUPS}
+SELECT split, risk_segment, risk_order, count(sk_id_curr) AS applicants,
+    100 * applicants / (SELECT nullif(count(*), 0) FROM segments WHERE segments.split = sides.split) AS share_pct
+FROM (
+    SELECT unnest(['train', 'test']) AS split, {tier_of("edge")} FROM unnest([0.05e0, 0.1e0, 0.2e0, 1e0]) edges(edge)
+) sides
+LEFT JOIN tiered USING (split, risk_segment, risk_order) GROUP BY split, risk_segment, risk_order
+"""
+
+DECLARED_ORDER_CODES = f"""
+SELECT sk_id_curr, risk_segment, risk_order - 1 AS risk_code,
+    if(place IS NULL, NULL, name_education_type) AS name_education_type, place - 1 AS education_code
+FROM (
+    SELECT sk_id_curr, {tier_of("champion_pd")}, name_education_type,
+        list_position({list(presets.EDUCATION_ORDER)}, name_education_type) AS place
+    FROM application_train LEFT JOIN prior_scores USING (sk_id_curr)
+)
+"""
+
+
+def _preview(name: str, table: str, rows: int) -> str:
+    return f"""
+    SELECT '{name}' AS table_name, sk_id_curr, dense_rank() OVER (ORDER BY sk_id_curr)::INT AS row_position,
+        variable AS column_name, number AS number_value, if(data_type = 'string', text, NULL) AS text_value
+    FROM {cells(f"FROM ({table}) ORDER BY sk_id_curr LIMIT {rows}", "sk_id_curr")}
+    """
+
+
+STAGE_PREVIEWS = f"""
+{_preview("build_feature_table", FLAT_FEATURES, 3)} UNION ALL {_preview("prepare_features", MODELLING_TABLE, 3)}
+UNION ALL {_preview("prediction_table", PREDICTIONS, 5)} UNION ALL {_preview("segment_portfolio", SEGMENTS, 5)}
+"""
+
 TIER_DEFAULT_RATES = f"""
 {_WITH_GROUPS}
 SELECT coalesce(split, 'all') AS split, risk_segment, risk_order, count(*) AS applicants,

@@ -12,18 +12,20 @@ from riskframe.operators.association import distinct_pairs, phik_matrix
 from riskframe.operators.cleaning import select_columns
 from riskframe.operators.ordering import sort_report
 from riskframe.operators.profiling import cardinality_report
-from riskframe.plans.features import feature_table
+from riskframe.plans.features import FEATURE_TABLE, feature_table, read_feature_table
 from riskframe.plans.quality import columns_in_role
 from riskframe.presets import KEY, LABEL
-from riskframe.runtime import checkpoint
+from riskframe.runtime import checkpoint, releases_intermediates
 from riskframe.sources.raw import RawTables
 from riskframe.sources.tables import TableFolder, materialize
 
 MATRIX_TABLE = "association_matrix"
 
 
-def _stored_features(spark: SparkSession, source: str) -> DataFrame:
+def _stored_features(spark: SparkSession, source: str, output: TableFolder | None = None) -> DataFrame:
     """The feature table on disk, because binning and counting each need a pass over it."""
+    if output and output.has(FEATURE_TABLE):
+        return read_feature_table(output)
     return materialize(feature_table(RawTables(spark, source)))
 
 
@@ -31,10 +33,13 @@ def _all_pairs(features: DataFrame) -> list[association.Pair]:
     return distinct_pairs([name for name in features.columns if name != KEY])
 
 
+def _label_associations(features: DataFrame) -> DataFrame:
+    return phik_matrix(features, [tuple(sorted((name, LABEL))) for name in features.drop(KEY, LABEL).columns])
+
+
 def label_ranking(features: DataFrame, top: int = selection.TOP_FEATURES) -> DataFrame:
     """Rank the features by association with default, measuring only the pairs with the label."""
-    pairs = [(name, LABEL) for name in features.columns if name not in (KEY, LABEL)]
-    return selection.rank_by_label(phik_matrix(features, pairs), LABEL, top)
+    return selection.rank_by_label(_label_associations(features), LABEL, top)
 
 
 def feature_associations(features: DataFrame) -> DataFrame:
@@ -42,6 +47,12 @@ def feature_associations(features: DataFrame) -> DataFrame:
     return phik_matrix(features, _all_pairs(features))
 
 
+def selection_associations(features: DataFrame) -> DataFrame:
+    """Just the phi-k that selection needs: every feature with the label, then the strongest with each other."""
+    with_label = checkpoint(_label_associations(features))
+    return with_label.unionByName(checkpoint(phik_matrix(features, distinct_pairs(_strongest(with_label)))))
+
+
 def _strongest(matrix: DataFrame) -> list[str]:
     return selection.ranked_names(selection.rank_by_label(matrix, LABEL))
 
@@ -52,10 +63,11 @@ def pairwise_chi_square(spark: SparkSession, source: str) -> DataFrame:
     return association.chi_square(features, _all_pairs(features))
 
 
+@releases_intermediates
 def association_matrix(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Phi-k of every pair of feature-table columns. A matrix already in ``destination`` is reused."""
     output = TableFolder(spark, destination)
-    return output.read_or_build(MATRIX_TABLE, lambda: feature_associations(_stored_features(spark, source)))
+    return output.read_or_build(MATRIX_TABLE, lambda: feature_associations(_stored_features(spark, source, output)))
 
 
 def rank_features_by_target(spark: SparkSession, source: str) -> DataFrame:
@@ -63,18 +75,25 @@ def rank_features_by_target(spark: SparkSession, source: str) -> DataFrame:
     return label_ranking(_stored_features(spark, source))
 
 
-def correlated_feature_pairs(spark: SparkSession, source: str) -> DataFrame:
-    """The pairs of selected features whose phi-k is above 0.7, strongest first."""
-    matrix = checkpoint(feature_associations(_stored_features(spark, source)))
-    pairs = selection.ranked_pairs(matrix, _strongest(matrix))
+@releases_intermediates
+def correlated_feature_pairs(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+    """The pairs of selected features whose phi-k is above 0.7, strongest first. A stored matrix is reused."""
+    output = TableFolder(spark, destination)
+    if output.has(MATRIX_TABLE):
+        matrix = output.read(MATRIX_TABLE)
+    else:
+        matrix = selection_associations(_stored_features(spark, source, output))
+    pairs = output.write("correlated_feature_pairs", selection.ranked_pairs(matrix, _strongest(matrix)))
     return sort_report(pairs, F.desc("phi_k"), "stronger_rank", "weaker_rank")
 
 
+@releases_intermediates
 def prune_redundant_features(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Keep the selected features that repeat no stronger one, and store the table cut to them."""
-    features, output = _stored_features(spark, source), TableFolder(spark, destination)
-    matrix = checkpoint(feature_associations(features))
-    verdicts = checkpoint(selection.mark_redundant(matrix, _strongest(matrix)))
+    output = TableFolder(spark, destination)
+    features = _stored_features(spark, source, output)
+    matrix = output.read(MATRIX_TABLE) if output.has(MATRIX_TABLE) else selection_associations(features)
+    verdicts = output.write("feature_selection", selection.mark_redundant(matrix, _strongest(matrix)))
     kept = selection.ranked_names(verdicts, "kept")
     output.write("selected_features", select_columns(features, [KEY, *kept, LABEL]))
     return verdicts

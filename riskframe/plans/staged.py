@@ -1,17 +1,20 @@
 """The portfolio run in stored stages, so that a stopped run can go on where it was."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.functions.sqltext import lookup, one_of
+from riskframe.functions.sqltext import literal, lookup, one_of
 from riskframe.operators.profiling import table_shapes
+from riskframe.operators.reshaping import preview_cells, union_all
 from riskframe.plans.evaluation import champion_predictions
-from riskframe.plans.features import FEATURE_TABLE, feature_table
+from riskframe.plans.features import FEATURE_TABLE, feature_table, read_feature_table
 from riskframe.plans.modelling import PREDICTION_TABLE
 from riskframe.plans.preparation import MODELLING_TABLE, modelling_table
 from riskframe.plans.segmentation import SEGMENT_TABLE, segment
+from riskframe.presets import KEY
+from riskframe.runtime import releases_intermediates
 from riskframe.sources.files import finished_at
 from riskframe.sources.raw import RawTables
 from riskframe.sources.tables import TableFolder
@@ -25,21 +28,31 @@ class Stage:
     table: str
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...] = ()
+    preview_rows: int = 5
 
     def is_finished(self, output: TableFolder) -> bool:
         """Whether its table was written to the end, and not before any of its inputs."""
         times = [finished_at(output.spark, output.path(name)) for name in (self.table, *self.inputs)]
         return None not in times and times[0] == max(times)
 
+    def read(self, output: TableFolder) -> DataFrame:
+        """Its stored table; the feature table with whatever has been merged into it."""
+        return read_feature_table(output) if self.table == FEATURE_TABLE else output.read(self.table)
+
+    def run(self, raw: RawTables, output: TableFolder, stored: Mapping[str, DataFrame]) -> DataFrame:
+        """Build and store its table, given the ``stored`` tables of the stages before it."""
+        return output.write(self.table, self.build(*[stored[name] for name in self.inputs] or [raw]))
+
 
 PORTFOLIO_STAGES = (
-    Stage("build_feature_table", FEATURE_TABLE, feature_table),
-    Stage("prepare_features", MODELLING_TABLE, modelling_table, (FEATURE_TABLE,)),
+    Stage("build_feature_table", FEATURE_TABLE, feature_table, preview_rows=3),
+    Stage("prepare_features", MODELLING_TABLE, modelling_table, (FEATURE_TABLE,), preview_rows=3),
     Stage("prediction_table", PREDICTION_TABLE, champion_predictions),
     Stage("segment_portfolio", SEGMENT_TABLE, segment, (MODELLING_TABLE, PREDICTION_TABLE)),
 )
 
 
+@releases_intermediates
 def run_stages(
     spark: SparkSession,
     source: str,
@@ -55,11 +68,10 @@ def run_stages(
     stored, reused = {}, []
     for stage in stages:
         if stage.is_finished(output):
-            stored[stage.table] = output.read(stage.table)
+            stored[stage.table] = stage.read(output)
             reused.append(stage.name)
         else:
-            inputs = [stored[name] for name in stage.inputs] or [raw]
-            stored[stage.table] = output.write(stage.table, stage.build(*inputs))
+            stored[stage.table] = stage.run(raw, output, stored)
 
     order = {stage.name: number for number, stage in enumerate(stages, start=1)}
     return table_shapes({stage.name: stored[stage.table] for stage in stages}).selectExpr(
@@ -68,3 +80,13 @@ def run_stages(
         f"{one_of('table_name', reused)} AS reused",
         "* EXCEPT (table_name)",
     )
+
+
+@releases_intermediates
+def preview_stage_tables(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+    """The first rows by key of each stored stage table, a cell per row. Only absent tables are built."""
+    raw, output, stored = RawTables(spark, source), TableFolder(spark, destination), {}
+    for stage in PORTFOLIO_STAGES:
+        stored[stage.table] = stage.read(output) if output.has(stage.table) else stage.run(raw, output, stored)
+    cells = {stage.name: preview_cells(stored[stage.table], KEY, stage.preview_rows) for stage in PORTFOLIO_STAGES}
+    return union_all(rows.selectExpr(f"{literal(name)} AS table_name", "*") for name, rows in cells.items())

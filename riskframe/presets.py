@@ -153,6 +153,7 @@ DEFAULT_RATE_CATEGORIES = (
     "name_family_status",
     "name_income_type",
 )
+EDUCATION_ORDER = ("Lower secondary", "Secondary", "Some college", "Higher education", "Academic degree")
 TIER_MEAN_COLUMNS = (
     "years_birth",
     "years_employed",

@@ -9,8 +9,9 @@ from riskframe.functions.phik import phi_k
 from riskframe.operators import association
 from riskframe.operators.selection import mark_redundant, rank_by_label
 from riskframe.plans import selection, selection_sql
+from riskframe.plans.features_sql import FLAT_FEATURES
 from riskframe.sources.tables import TableFolder
-from tests.support import assert_same_table, by_key, frame, rows, run_sql
+from tests.support import assert_same_table, frame, rows, run_sql
 
 
 def test_a_known_two_by_two_table(spark):
@@ -121,8 +122,10 @@ def test_the_matrix_is_stored_and_then_reused(spark, tables, tmp_path, square, r
     no_tables = str(tmp_path / "absent")
     assert_same_table(selection.association_matrix(spark, no_tables, str(tmp_path)), matrix)
     curated = selection.curated_feature_list(spark, no_tables, str(tmp_path))
-    assert rows(curated, "importance_rank", "feature", "kept_by_list") == [
-        (rank, name, name not in presets.REDUNDANT_FEATURES) for rank, name in enumerate(ranked[:41], 1)
+    repeating = {weaker for _, weaker in strong_pairs(square, ranked)}
+    assert rows(curated, "importance_rank", "feature", "kept_by_list", "kept_by_rule") == [
+        (rank, name, name not in presets.REDUNDANT_FEATURES, name not in repeating)
+        for rank, name in enumerate(ranked[:41], 1)
     ]
 
 
@@ -132,7 +135,19 @@ def test_features_are_ranked_by_association_with_default(spark, tables, ranked):
         (rank, name, rank <= 41) for rank, name in enumerate(ranked, 1)
     ]
     assert ranked[0] in presets.EXTERNAL_SCORES
-    assert set(by_key(selection.selected_feature_overview(spark, tables), "variable")) == set(ranked[:41])
+
+
+def test_the_overview_counts_gaps_and_levels_of_the_selected_features(spark, tables, ranked):
+    table = run_sql(FLAT_FEATURES, tables).to_pandas()
+    overview = selection.selected_feature_overview(spark, tables)
+    assert rows(overview, "variable", "missing_count", "distinct_values_count") == [
+        (name, table[name].isna().sum(), table[name].nunique()) for name in sorted(ranked[:41])
+    ]
+
+
+def test_selection_measures_only_the_pairs_that_it_needs(spark, tables):
+    features = spark.createDataFrame(run_sql(FLAT_FEATURES, tables))
+    assert selection.selection_associations(features).count() == 99 + 820
 
 
 def test_highly_associated_pairs_are_listed_strongest_first(spark, tables, square, ranked):

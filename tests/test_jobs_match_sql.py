@@ -19,6 +19,7 @@ from riskframe.plans import (
     segmentation_sql,
     selection,
     selection_sql,
+    staged,
 )
 from riskframe.streaming import applications, monitors, results_sql
 from tests.support import assert_matches_sql
@@ -85,6 +86,11 @@ STATEMENTS = {
     segmentation.tier_categorical_profile: segmentation_sql.TIER_MODES,
     segmentation.tier_box_stats: segmentation_sql.TIER_BOXES,
     segmentation.tier_gender_crosstab: segmentation_sql.TIER_GENDER_MIX,
+    preparation.numeric_band_default_rate: preparation_sql.BAND_DEFAULT_RATES,
+    preparation.feed_drift_report: preparation_sql.FEED_DRIFT,
+    segmentation.tier_distribution_by_split: segmentation_sql.TIER_SIZES_BY_SPLIT,
+    segmentation.encode_declared_order: segmentation_sql.DECLARED_ORDER_CODES,
+    staged.preview_stage_tables: segmentation_sql.STAGE_PREVIEWS,
     monitors.stream_bureau_rollup: features_sql.BUREAU_ROLLUP,
     monitors.stream_tier_monitor: results_sql.TIER_SUMMARY,
     monitors.stream_daily_quality: results_sql.DAILY_QUALITY,

@@ -1,5 +1,7 @@
 """The training jobs from the raw tables on, measured on rows that they never saw."""
 
+from pathlib import Path
+
 import pandas as pd
 import pytest
 
@@ -8,13 +10,15 @@ from riskframe.models.base import PROBABILITY, load_model, score
 from riskframe.models.boosting import TreeSettings
 from riskframe.models.logistic import LOGISTIC_GRID
 from riskframe.models.tuning import Search, settings_grid
-from riskframe.plans import end_to_end, modelling, preparation, preparation_sql, scoring
+from riskframe.plans import end_to_end, modelling, preparation, preparation_sql, saved_models, scoring
+from riskframe.plans.features_sql import CURRENT_MESSAGES
 from riskframe.sources.csv_files import read_keyed_csv
 from riskframe.sources.tables import TableFolder
-from tests.support import assert_same_table, by_key, corner_threshold, rank_auc, rows, run_sql, tier_names
+from riskframe.streaming.applications import stream_score_applications
+from tests.support import assert_same_table, by_key, corner_threshold, file_times, rank_auc, rows, run_sql, tier_names
 
-FEW_TREES = TreeSettings(trees=10, learning_rate=0.1)
 SMALL_GRID = settings_grid(TreeSettings, trees=(3, 10), learning_rate=(0.1,), max_depth=(6, 8))
+SHORT_GRID = settings_grid(TreeSettings, trees=(10, 30), learning_rate=(0.2,), max_depth=(2, 3))
 
 
 def checked_predictions(spark, source: str, predictions) -> pd.DataFrame:
@@ -57,11 +61,55 @@ def test_the_logistic_jobs_cope_with_awkward_tables(spark, awkward):
     assert results.fold_aucs.map(len).tolist() == [5, 5]
 
 
-def test_a_tree_search_shows_overfitting(spark, tables):
-    search = modelling.boosted_grid_search(spark, tables, grid=SMALL_GRID)
+def test_a_tree_search_shows_overfitting(spark, large_tables):
+    search = modelling.boosted_grid_search(spark, large_tables, grid=SHORT_GRID)
     results = search.toPandas().sort_values("candidate_rank")
     assert results.candidate_rank.tolist() == [1, 2, 3, 4] and results.mean_auc.is_monotonic_decreasing
-    assert (results.mean_train_auc > results.mean_auc).all() and results.mean_auc.min() > 0.55
+    assert (results.mean_train_auc > results.mean_auc).all() and results.mean_auc.is_unique
+    assert results.mean_auc.max() >= 0.74
+
+
+@pytest.fixture(scope="module")
+def trained(spark, large_tables, tmp_path_factory) -> Path:
+    """A folder whose subfolder ``boosted`` is the destination of a finished training run."""
+    folder = tmp_path_factory.mktemp("trained")
+    modelling.train_boosted_model(spark, large_tables, str(folder / "boosted"), SHORT_GRID[-1:])
+    return folder
+
+
+def test_saved_searches_are_evaluated_without_being_touched(spark, large_tables, trained):
+    saved = TableFolder(spark, trained / "boosted")
+    before = file_times(trained / "boosted")
+    result = saved_models.evaluate_saved_search(spark, large_tables, str(trained), logistic_grid=LOGISTIC_GRID[3:4])
+    assert file_times(trained / "boosted") == before
+    for name, floor in {"boosted": 0.72, "logistic": 0.74}.items():
+        own, stored = result.where(result.model == name), TableFolder(spark, trained / name).read("predictions")
+        assert_same_table(own.select(stored.columns), stored)
+        test = checked_predictions(spark, large_tables, own)
+        precision, recall = test.actual[test.predicted_class == 1].mean(), test.predicted_class[test.actual == 1].mean()
+        expected = [rank_auc(test.actual, test[PROBABILITY]), (test.actual == test.predicted_class).mean()]
+        expected += [precision, recall, 2 * precision * recall / (precision + recall)]
+        assert rows(own.select(own.columns[-5:]).distinct()) == [pytest.approx(expected)] and expected[0] >= floor
+
+    unlabelled = saved_models.score_from_search(saved.subfolder("search"), saved.read("modelling").drop("target"))
+    expected = saved.read("predictions").drop("actual", "split")
+    assert_same_table(unlabelled.select(expected.columns), expected)
+
+
+def test_the_tuned_scores_are_what_gets_tiered_and_published(spark, large_tables, trained):
+    output, inputs = TableFolder(spark, trained / "boosted"), ("modelling.parquet", "predictions.parquet", "search")
+    before = [file_times(trained / "boosted" / name) for name in inputs]
+    published = saved_models.publish_tuned_segments(spark, large_tables, output.root)
+    assert [file_times(trained / "boosted" / name) for name in inputs] == before
+    assert_same_table(published.select(published.columns[:6]), output.read("predictions"))
+
+    table = published.join(output.read("modelling").select("sk_id_curr", "amt_credit"), "sk_id_curr").toPandas()
+    assert table.risk_segment.tolist() == tier_names(table[PROBABILITY])
+    tiers = table.groupby("risk_order")
+    assert (table.tier_applicants == tiers.actual.transform("size")).all()
+    assert table.tier_default_rate_pct.tolist() == pytest.approx(100 * tiers.actual.transform("mean"))
+    assert table.tier_mean_credit.tolist() == pytest.approx(tiers.amt_credit.transform("mean"), abs=0.006)
+    assert tiers.actual.mean()[tiers.size() >= 500].is_monotonic_increasing
 
 
 def test_the_tree_job_exports_predictions_importances_and_its_curve(spark, awkward, tmp_path):
@@ -87,30 +135,36 @@ def test_the_outside_scores_matter_to_the_trees(spark, tables):
     assert set(presets.EXTERNAL_SCORES) <= set(table.feature[:12])
 
 
-def test_thresholds_come_from_held_out_scores(spark, tables):
-    scores = modelling.out_of_fold_scores(spark, tables, FEW_TREES)
+def test_thresholds_come_from_held_out_scores(spark, large_tables):
+    scores = modelling.out_of_fold_scores(spark, large_tables)
     assert rows(scores, "sk_id_curr", "actual", "fold") == rows(
-        preparation.stratified_folds(spark, tables).drop("split")
+        preparation.stratified_folds(spark, large_tables).drop("split")
     )
     table = scores.toPandas()
     assert table[table.fold.isna()][["held_out_probability", "fold_threshold"]].isna().all(axis=None)
     for _, fold in table.groupby("fold"):
         assert (fold.fold_threshold == corner_threshold(fold.actual, fold.held_out_probability)).all()
     assert table.threshold.unique() == pytest.approx([table.groupby("fold").fold_threshold.first().mean()])
+    assert rank_auc(table.dropna().actual, table.dropna().held_out_probability) >= 0.72
 
 
-def test_both_models_are_measured_on_the_same_rows(spark, tables):
-    table = modelling.compare_trained_models(spark, tables, FEW_TREES).toPandas().set_index("metric")
+def test_both_models_are_measured_on_the_same_rows(spark, large_tables):
+    table = modelling.compare_trained_models(spark, large_tables).toPandas().set_index("metric")
     assert (table["difference"] == table.boosted - table.logistic).all()
     for _, metrics in table[["boosted", "logistic"]].items():
         precision, recall = metrics["Precision - Default"], metrics["Recall - Default"]
         assert metrics["F1 - Default"] == pytest.approx(2 * precision * recall / (precision + recall))
-        assert metrics["AUC"] > 0.6 and 0 < metrics["Accuracy"] < 1
+        assert metrics["AUC"] >= 0.72 and recall >= 0.55 and 0 < metrics["Accuracy"] < 1
 
 
-def test_new_applications_get_believable_probabilities(spark, large_tables):
-    scored = scoring.score_new_applications(spark, large_tables).toPandas()
-    feed = run_sql("SELECT feed_id, ext_source_2 FROM application_feed", large_tables).to_pandas()
+@pytest.mark.parametrize(
+    "job, messages",
+    [(scoring.score_new_applications, "FROM application_feed"), (stream_score_applications, CURRENT_MESSAGES)],
+    ids=["batch", "stream"],
+)
+def test_new_applications_get_believable_probabilities(spark, large_tables, job, messages):
+    scored = job(spark, large_tables).toPandas()
+    feed = run_sql(f"SELECT feed_id, ext_source_2 FROM ({messages})", large_tables).to_pandas()
     default_rate = run_sql("SELECT avg(target) FROM application_train", large_tables)[0][0].as_py()
     assert sorted(scored.feed_id) == sorted(feed.feed_id)
     assert scored.risk_segment.tolist() == tier_names(scored[PROBABILITY])

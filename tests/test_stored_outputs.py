@@ -6,11 +6,12 @@ import pytest
 
 from riskframe.plans import exploration, exploration_sql, features, features_sql, quality, quality_sql
 from riskframe.plans.preparation import prepare_features
-from riskframe.plans.segmentation import publish_dashboard_tables
+from riskframe.plans.segmentation import publish_dashboard_tables, segment_portfolio
 from riskframe.plans.segmentation_sql import PUBLISHED_TABLES, SEGMENTS, STAGE_SHAPES
-from riskframe.plans.staged import PORTFOLIO_STAGES, run_stages
+from riskframe.plans.staged import PORTFOLIO_STAGES, preview_stage_tables, run_stages
+from riskframe.sources.raw import RawTables
 from riskframe.sources.tables import TableFolder
-from tests.support import assert_matches_sql, assert_same_table, rows
+from tests.support import assert_matches_sql, assert_same_table, file_times, rows
 
 ONE_IN_A_THOUSAND = "SELECT * FROM ({}) WHERE sk_id_curr % 1000 = 0".format
 
@@ -67,11 +68,52 @@ def test_preparation_takes_its_features_and_recodings_as_parameters(spark, table
 
 def test_merging_the_same_feed_again_changes_no_feature(spark, awkward, tmp_path):
     first = features.merge_feed_into_features(spark, awkward, str(tmp_path))
+    written = set(tmp_path.rglob("part-*"))
     second = features.merge_feed_into_features(spark, awkward, str(tmp_path))
+    assert set(tmp_path.rglob("part-*")) == written
     assert_same_table(second.drop("merge_action"), first.drop("merge_action"))
     assert second.where("merge_action = 'inserted'").isEmpty()
 
 
+def test_stage_jobs_work_from_altered_stored_tables_and_leave_them_alone(spark, awkward, tmp_path):
+    output, no_tables = TableFolder(spark, tmp_path), str(tmp_path / "absent")
+    stored = output.write("features", features.feature_table(RawTables(spark, awkward)).limit(40))
+    decided = ("target AS actual", "0.15D AS predicted_probability", "1 AS predicted_class", "'test' AS split")
+    output.write("predictions", stored.selectExpr("sk_id_curr", *decided))
+    before = file_times(tmp_path)
+    assert prepare_features(spark, no_tables, output.root).count() == 40
+    before |= file_times(Path(output.path("modelling")))
+
+    quality.feature_quality_report(spark, no_tables, output.root)
+    assert output.read("feature_table_shape").first().row_count == 40
+    assert rows(segment_portfolio(spark, no_tables, output.root), "risk_segment") == [("Medium Risk",)] * 40
+    shown = preview_stage_tables(spark, no_tables, output.root).where("column_name = 'predicted_probability'")
+    assert rows(shown, "number_value") == [(0.15,)] * 10
+    assert before.items() <= file_times(tmp_path).items()
+
+
+def test_a_merge_writes_only_its_rows_and_an_older_message_never_wins(spark, awkward, tmp_path):
+    raw, output = RawTables(spark, awkward), TableFolder(spark, tmp_path)
+    stored = output.write("features", features.feature_table(raw).limit(40))
+    known, label = stored.select("sk_id_curr", "target").first()
+    before, rollups = file_times(tmp_path), features.history_rollups(raw.bureau, raw.previous)
+
+    def merge(day: int):
+        own = (f"explode(array({known}L, -7L)) AS sk_id_curr", f"timestamp_ntz'2025-03-{day}' AS submitted_at")
+        feed = raw.feed.limit(1).selectExpr("* EXCEPT (sk_id_curr, submitted_at, amt_credit)", *own)
+        feed = output.write(f"feed_{day}", feed.selectExpr("*", f"{day}D AS amt_credit"))
+        merged = features.merge_messages(output, feed, rollups).where(f"sk_id_curr IN ({known}, -7)")
+        return rows(merged, "sk_id_curr", "target", "amt_credit", "merge_action")
+
+    assert merge(20) == [(-7, None, 20, "inserted"), (known, label, 20, "updated")]
+    assert merge(10) == [(-7, None, 20, "kept"), (known, label, 20, "kept")]
+    assert before.items() <= file_times(tmp_path).items()
+    added = set(Path(output.path("features")).rglob("part-*")) - set(before)
+    assert spark.read.parquet(*map(str, added)).count() == 2
+    prepared = dict(rows(prepare_features(spark, awkward, output.root), "sk_id_curr", "amt_credit"))
+    assert len(prepared) == 40 and prepared[known] == 20
+
+
 def test_a_stopped_run_resumes_where_it_was(spark, awkward, tmp_path):
     output = TableFolder(spark, tmp_path)
     run_stages(spark, awkward, output.root, PORTFOLIO_STAGES[:2])
