@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskframe.llm import arrays
-from riskframe.llm.frames import row_key, text_or_empty, unused_name, with_fields
+from riskframe.llm.frames import broadcast_within, row_key, text_or_empty, unused_name, with_fields
 from riskframe.llm.lz_parse import long_factors
 from riskframe.sources.scratch import Scratch, store
 
@@ -123,14 +123,14 @@ def _factor(passages: DataFrame, window: int, max_passages: int | None, scratch:
 
     sizes = distinct.groupBy("anchor").agg(F.count("*").alias("size"), F.min("copies").alias("fewest"))
     undecided = scratch.store(sizes.where("size > 1 AND fewest = 1"))
-    crowded = F.col("size") > max_passages if max_passages else F.lit(False)
-    blocks = distinct.join(undecided.where(~crowded), "anchor", "semi").repartition("anchor")
-    parse = partial(_parse_blocks, window=window)
-    schema = "digest binary, first bigint, after bigint"
-    factors = factors.union(blocks.sortWithinPartitions("anchor").mapInArrow(parse, schema))
-    if not undecided.where(crowded).isEmpty():
-        windows = _single_windows(distinct.join(undecided.where(crowded), "anchor", "semi"), window)
+    if max_passages and not (crowded := undecided.where(F.col("size") > max_passages)).isEmpty():
+        crowded = broadcast_within(crowded)
+        windows = _single_windows(distinct.join(crowded, "anchor", "semi"), window)
         factors = factors.union(_factor(windows, window, None, scratch))
+        distinct = distinct.join(crowded, "anchor", "anti")
+    blocks = distinct.join(undecided, "anchor", "semi").repartition("anchor").sortWithinPartitions("anchor")
+    parse = partial(_parse_blocks, window=window)
+    factors = factors.union(blocks.mapInArrow(parse, "digest binary, first bigint, after bigint"))
 
     placed = passages.select("owner", "start", digest.alias("digest")).join(scratch.store(factors), "digest")
     return placed.selectExpr("owner", "start + first AS start", "start + after AS stop")
