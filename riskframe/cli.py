@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,11 +51,11 @@ SESSION_DEFAULTS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes a session and a source folder."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -63,10 +64,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riskframe", description="Credit-risk analytics on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
@@ -88,9 +89,11 @@ def _session(name: str) -> SparkSession:
     return spark
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one job and print the start of its result."""
-    arguments = _parser().parse_args(argv)
+def main(
+    argv: Sequence[str] | None = None, spark: SparkSession | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
+    """Run one job of ``modules`` and print the start of its result."""
+    arguments = _parser(modules).parse_args(argv)
     job, options = arguments.job, {}
     spark, parameters = spark or _session(job.__name__), inspect.signature(job).parameters
     if "destination" in parameters:

@@ -1,9 +1,10 @@
 """How jobs use the cluster: shared scratch space, bounded results and concurrent actions."""
 
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import wraps
@@ -118,14 +119,26 @@ def concurrently(
 ) -> list[Result]:
     """Apply ``work``, which starts Spark jobs, to several items at a time; results keep order.
 
-    The jobs inherit the caller's job group and scheduler pool, so they are cancelled with it.
+    The jobs inherit the caller's job group and scheduler pool, so they are cancelled with it. A
+    failure or an interrupt also cancels the work on the other items.
     """
+    context, tag = spark.sparkContext, f"riskframe-{uuid.uuid4().hex}"
+
+    def tagged(item: Item) -> Result:
+        context.addJobTag(tag)
+        return work(item)
+
     with ThreadPoolExecutor(at_once) as pool:
-        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(tagged), item) for item in items]
         try:
-            return [future.result() for future in started]
+            for future in as_completed(started):
+                future.result()
         finally:
-            pool.shutdown(cancel_futures=True)
+            pool.shutdown(wait=False, cancel_futures=True)
+            while any(future.running() for future in started):
+                context.cancelJobsWithTag(tag)
+                time.sleep(0.1)
+    return [future.result() for future in started]
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:

@@ -63,6 +63,7 @@ def test_concurrent_steps_keep_order_and_inherit_the_scheduler_pool(spark):
     assert seen == [("a", "nightly"), ("b", "nightly")]
 
 
-def test_a_failed_step_fails_the_caller(spark):
+def test_a_failed_step_fails_the_caller_and_cancels_the_other_steps(spark):
+    endless = spark.range(0, 10**15, 1, 1).selectExpr("max(hash(id))")
     with pytest.raises(ZeroDivisionError):
-        runtime.side_by_side(spark, lambda: 1, lambda: 1 / 0)
+        runtime.side_by_side(spark, endless.collect, lambda: 1 / 0)
