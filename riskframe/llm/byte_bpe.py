@@ -9,10 +9,8 @@ the ids with the table of token bytes.
 
 import base64
 import sys
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
-from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +19,7 @@ import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,7 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _BLOCK_SCHEMA = "block bigint, words array<string>, docs binary, positions binary"
 _ANSWER_BYTES = 32 << 20
-_WORDS_AT_ONCE = 1 << 18
+_IDS_AT_ONCE = 1 << 20
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -61,45 +59,62 @@ def _characters_newer_than_tiktoken() -> str:
     return "".join(sorted(set(known_here) - set(probe.decode(probe.encode_ordinary(known_here)))))
 
 
-def _number_words(texts: pa.Array, pattern: str, unassigned: str) -> tuple[list[str], list[np.ndarray]]:
-    """The distinct words of some texts, and each text as word numbers.
+def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Texts cut before each space that a printable ASCII character follows, and the chunks per text.
 
-    The pattern sees the ``unassigned`` characters as neither letters nor digits. They are rare, so
-    the texts are only searched for them when the distinct words show one.
+    ``SPLIT_PATTERN`` always starts a word there, so it needs to see each distinct chunk only once.
     """
-    splitter, masks = regex.compile(pattern), dict.fromkeys(map(ord, unassigned), "\N{REPLACEMENT CHARACTER}")
-
-    def split_carefully(text: str) -> list[str]:
+    data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
+    text_offsets = arrays.offsets_of(pc.binary_length(texts).to_numpy())
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = (data[:-1] == ord(" ")) & (data[1:] > ord(" ")) & (data[1:] <= ord("~"))
+    is_cut[text_offsets] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return chunks, np.diff(np.searchsorted(cuts, text_offsets))
+
+
+def _split(chunks: pa.Array, unassigned: str) -> pa.Array:
+    """The words of each chunk. The pattern sees ``unassigned`` characters as neither letters nor digits."""
+    splitter, texts = regex.compile(SPLIT_PATTERN), chunks.to_numpy(zero_copy_only=False)
+    masks = dict.fromkeys(map(ord, set(unassigned).intersection("".join(texts))), "\N{REPLACEMENT CHARACTER}")
+
+    def split_masked(text: str) -> list[str]:
         return [text[slice(*word.span())] for word in splitter.finditer(text.translate(masks))]
 
-    for split in (splitter.findall, split_carefully):
-        numbers = defaultdict(count().__next__)
-        numbered = [np.fromiter(map(numbers.__getitem__, split(text.as_py())), np.int32) for text in texts]
-        if set(unassigned).isdisjoint("".join(numbers)):
-            break
-    return list(numbers), numbered
+    split = split_masked if masks else splitter.findall
+    is_word = pc.match_substring_regex(chunks, "^ ?[A-Za-z]+$").to_numpy(zero_copy_only=False)
+    return pa.array(([text] if whole else split(text) for text, whole in zip(texts, is_word)), pa.list_(pa.string()))
+
 
+def _number_words(texts: pa.Array, unassigned: str) -> tuple[pa.Array, pa.Array]:
+    """The distinct words of some texts, and each text as a list of word numbers."""
+    chunks, lengths = zip(*(_chunks(texts[rows]) for rows in arrays.text_slices(texts)))
+    chunks = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
+    split = [_split(chunks.dictionary[rows], unassigned) for rows in arrays.text_slices(chunks.dictionary)]
+    split = pa.chunked_array(split, pa.list_(pa.string())).combine_chunks()
+    words = split.flatten().dictionary_encode()
+    of_chunk = pa.ListArray.from_arrays(arrays.offsets_of(split.value_lengths()), words.indices)
+    numbered = arrays.substitute(chunks.indices.to_numpy(), np.concatenate(lengths), of_chunk)
+    return words.dictionary, pa.concat_arrays([lists for _, lists in numbered])
 
-def _index_block(block: pa.RecordBatch, pattern: str, unassigned: str) -> dict[str, list | pa.Array]:
+
+def _index_block(block: pa.RecordBatch, unassigned: str) -> dict[str, list | pa.Array]:
     """A block's distinct words, most frequent first, and which of them stands at each position."""
-    distinct, per_doc = _number_words(block["text"], pattern, unassigned)
-    docs = pa.record_batch({"id": block["id"], "words": [len(own) for own in per_doc]})
-    seen = np.concatenate(per_doc)
+    words, numbered = _number_words(block["text"], unassigned)
+    seen = numbered.flatten().to_numpy()
     by_frequency = np.argsort(-np.bincount(seen), kind="stable")
-    words = pa.array(distinct, pa.string()).take(by_frequency)
     return {
-        "words": pa.ListArray.from_arrays([0, len(words)], words),
-        "docs": [arrays.to_blob(docs)],
+        "words": pa.ListArray.from_arrays([0, len(words)], words.take(by_frequency)),
+        "docs": [arrays.to_blob(pa.record_batch({"id": block["id"], "words": numbered.value_lengths()}))],
         "positions": [_pack_positions(np.argsort(by_frequency).astype(np.uint32)[seen])],
     }
 
 
-def _index_blocks(
-    batches: Iterable[pa.RecordBatch], pattern: str, unassigned: str, block_bytes: int
-) -> Iterator[pa.RecordBatch]:
+def _index_blocks(batches: Iterable[pa.RecordBatch], unassigned: str, block_bytes: int) -> Iterator[pa.RecordBatch]:
     blocks = arrays.gathered(arrays.sliced(batches, "text"), block_bytes)
     for number, block in enumerate(blocks, start=TaskContext.get().partitionId() << 32):
-        yield pa.record_batch({"block": [number], **_index_block(block, pattern, unassigned)})
+        yield pa.record_batch({"block": [number], **_index_block(block, unassigned)})
 
 
 def encode_words(words: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -109,7 +124,7 @@ def encode_words(words: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def merge_byte_pairs(batch: pa.Array) -> pa.Array:
-        return pa.array(map(shared.value.encode_ordinary, batch.to_pylist()), pa.list_(pa.int32()))
+        return pa.array(map(shared.value.encode_ordinary, batch.to_numpy(zero_copy_only=False)), pa.list_(pa.int32()))
 
     return words.withColumn("ids", merge_byte_pairs("word"))
 
@@ -144,13 +159,8 @@ def _ids_by_slot(bundles: pa.ChunkedArray) -> pa.Array:
 
 def _reassemble(block: pa.Table, bundles: pa.Table) -> pa.Table:
     docs, slots = arrays.from_blob(block["docs"][0]), _unpack_positions(block["positions"][0])
-    ids_of, lengths = _ids_by_slot(bundles["answers"]), docs["words"].to_numpy()
-    offsets, done = arrays.offsets_of(lengths), []
-    for rows in arrays.bounded_slices(lengths, _WORDS_AT_ONCE):
-        words = ids_of.take(slots[offsets[rows.start] : offsets[rows.stop]])
-        ids = pa.ListArray.from_arrays(words.offsets.take(arrays.offsets_of(lengths[rows])), words.values)
-        done.append(pa.record_batch({"id": docs["id"][rows], "ids": ids}))
-    return pa.Table.from_batches(done)
+    encoded = arrays.substitute(slots, docs["words"].to_numpy(), _ids_by_slot(bundles["answers"]))
+    return pa.Table.from_batches([pa.record_batch({"id": docs["id"][rows], "ids": ids}) for rows, ids in encoded])
 
 
 def encode(
@@ -158,18 +168,16 @@ def encode(
     ranks: Mapping[bytes, int],
     id_column: str = "doc_id",
     text: str = "text",
-    pattern: str = SPLIT_PATTERN,
     block_bytes: int = 32 << 20,
 ) -> DataFrame:
-    """Per row: its id and the ``ids`` of its whole text, each match of ``pattern`` merged on its own.
+    """Per row: its id and the ``ids`` of its whole text, each match of ``SPLIT_PATTERN`` merged on its own.
 
-    ``pattern`` has no capturing groups. There are no special tokens. A null or empty text has no
-    ids. Repeated rows and null ids are each returned, other columns are ignored, and no rows give
+    There are no special tokens. A null or empty text has no ids, and a long one is encoded whole.
+    Repeated rows and null ids are each returned, other columns are ignored, and no rows give
     no rows. ``block_bytes`` trades a task's memory against shuffle size and never changes the result.
     """
     rows = docs.select(F.col(id_column).alias("id"), text_or_empty(text).alias("text"))
-    unassigned = _characters_newer_than_tiktoken()
-    index = partial(_index_blocks, pattern=pattern, unassigned=unassigned, block_bytes=block_bytes)
+    index = partial(_index_blocks, unassigned=_characters_newer_than_tiktoken(), block_bytes=block_bytes)
     # Bucketing lets the positions and the vocabulary be joined where they lie.
     blocks = store(rows.mapInArrow(index, _BLOCK_SCHEMA), bucket_by="block")
     occurrences = blocks.select("block", F.posexplode("words").alias("slot", "word"))
@@ -181,48 +189,30 @@ def encode(
     return paired.applyInArrow(_reassemble, schema).withColumnRenamed("id", id_column)
 
 
-def token_table(spark: SparkSession, ranks: Mapping[bytes, int]) -> DataFrame:
+def token_table(ranks: Mapping[bytes, int]) -> pa.RecordBatch:
     """The ``token`` bytes of each ``token_id``. Its size is the vocabulary's, whatever the corpus."""
-    return spark.createDataFrame(pa.table({"token_id": pa.array(ranks.values(), pa.int32()), "token": list(ranks)}))
-
-
-def _concatenate_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def texts(tokens: pa.RecordBatch) -> pa.RecordBatch:
-        positions = tokens["position"].to_numpy()
-        starts = np.flatnonzero(positions == 0)
-        if np.count_nonzero(np.diff(positions) == 1) + len(starts) != len(positions):
-            raise RuntimeError("the token table was not broadcast, so tokens arrived out of order")
-        lists = pa.ListArray.from_arrays(np.append(starts, len(positions)), tokens["token"])
-        joined = pc.binary_join(lists, pa.scalar(b"", tokens["token"].type))
-        return pa.record_batch({"row": tokens["row"].take(starts), "decoded": joined})
-
-    unfinished = []
-    for batch in arrays.gathered(batches, arrays.SLICE_BYTES):
-        starts = np.flatnonzero(batch["position"].to_numpy() == 0)
-        if len(starts):
-            yield texts(pa.concat_batches([*unfinished, batch[: starts[-1]]]))
-            unfinished, batch = [], batch[starts[-1] :]
-        unfinished.append(batch)
-    if unfinished:
-        yield texts(pa.concat_batches(unfinished))
+    return pa.record_batch({"token_id": pa.array(ranks.values(), pa.int32()), "token": list(ranks)})
+
+
+def _join_tokens(ids: pa.Array, tokens: pa.RecordBatch) -> pa.Array:
+    """Explode lists of ids, left-join them with the token table, and glue each list's bytes together."""
+    matches = tokens["token"].take(pc.index_in(ids.flatten(), tokens["token_id"]))
+    offsets = arrays.offsets_of(ids.value_lengths().fill_null(0))
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, matches, mask=ids.is_null()), b"")
 
 
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int], ids: str = "ids") -> DataFrame:
-    """Replace the column ``ids`` by the bytes that it stands for, as ``decoded``. Other columns stay.
+    """Add the bytes that the column ``ids`` stands for as ``decoded``, in place of any column of that name.
 
-    An empty list gives no bytes. A null list, or one with a null or unknown id, gives null. The join
-    with the token table is a broadcast, which keeps a row's tokens together, so nothing is shuffled.
-    Other columns of lists make this much slower, so drop them first.
+    An empty list gives no bytes. A null list, or one with a null or unknown id, gives null. The token
+    table is broadcast and hash-joined on Arrow columns inside each task: a Spark row per token would
+    cost more than all of encoding does.
     """
-    others = encoded.drop(ids, "decoded").columns
-    carried = F.struct(F.lit(True), *(encoded[encoded.columns.index(name)] for name in others))
-    rows = encoded.select(carried.alias("row"), F.col(ids).alias("ids"), (F.size(ids) == 0).alias("empty"))
-    exploded = rows.select("row", "empty", F.posexplode_outer("ids").alias("position", "token_id"))
-    position = F.coalesce("position", F.lit(0))
-    tokens = exploded.join(F.broadcast(token_table(encoded.sparkSession, ranks)), "token_id", "left").select(
-        F.when(position == 0, F.col("row")).alias("row"),
-        position.alias("position"),
-        F.when(F.col("empty"), F.lit(b"")).otherwise(F.col("token")).alias("token"),
-    )
-    decoded = tokens.mapInArrow(_concatenate_tokens, StructType([tokens.schema["row"]]).add("decoded", "binary"))
-    return decoded.select(*(F.col("row")[name].alias(name) for name in others), "decoded")
+    tokens = encoded.sparkSession.sparkContext.broadcast(token_table(ranks))
+
+    @F.arrow_udf("binary")
+    def join_token_bytes(lists: pa.Array) -> pa.Array:
+        parts = arrays.bounded_slices(lists.value_lengths().fill_null(0).to_numpy(), _IDS_AT_ONCE)
+        return pa.concat_arrays([_join_tokens(lists[rows], tokens.value) for rows in parts])
+
+    return encoded.withColumn("decoded", join_token_bytes(ids))

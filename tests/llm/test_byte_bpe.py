@@ -26,9 +26,9 @@ def test_small_blocks_of_odd_texts_encode_as_the_library_does_and_decode_again(s
     texts += ["".join(rng.choices(alphabet, k=80)) for _ in range(200)]
     rows = [*enumerate(texts), (3, "one"), (None, "no id")]
     encoded = encode(with_clashes(frame(spark, rows, TEXTS), "ids", "block", "id"), ranks, block_bytes=1000)
-    decoded = decode(encoded.withColumn("position", encoded.ids.cast("string")), ranks)
+    decoded = decode(with_clashes(encoded, "decoded"), ranks)
     expected = [(key, str(library.encode_ordinary(text or "")), (text or "").encode()) for key, text in rows]
-    assert bag((row.doc_id, row.position, bytes(row.decoded)) for row in decoded.collect()) == bag(expected)
+    assert bag((row.doc_id, str(row.ids), bytes(row.decoded)) for row in decoded.collect()) == bag(expected)
 
 
 def test_every_code_point_is_split_as_the_library_splits_it(spark, ranks, library):
@@ -42,13 +42,13 @@ def test_decoding_odd_id_lists_needs_no_shuffle(spark, ranks):
     lists = [[ranks[b"a"], ranks[b"\xff"]], [], None, [1, None], [1, 10**6]]
     decoded = decode(spark.createDataFrame(list(enumerate(lists)), "row int, ids array<int>"), ranks)
     assert "Exchange hashpartitioning" not in plan_of(decoded)
-    assert dict(decoded.collect()) == {0: b"a\xff", 1: b"", 2: None, 3: None, 4: None}
+    assert dict(decoded.drop("ids").collect()) == {0: b"a\xff", 1: b"", 2: None, 3: None, 4: None}
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_words(spark, ranks, rows):
     decoded = decode(encode(frame(spark, rows, TEXTS), ranks), ranks)
-    assert dict(decoded.collect()) == {key: b"" for key, _ in rows}
+    assert dict(decoded.drop("ids").collect()) == {key: b"" for key, _ in rows}
 
 
 def test_the_job_matches_the_library(spark, tables, library):
