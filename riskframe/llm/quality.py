@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm import arrays
@@ -31,6 +31,7 @@ COUNTS = (
     "n_lines",
     "n_capital_words",
     "n_letter_words",
+    "n_echo_words",
 )
 
 # A sketched quantile is within 1% of the true one. Smaller values share the bin of _SMALLEST.
@@ -54,8 +55,10 @@ class Signal:
 SIGNALS = (
     Signal("word_length", "word_chars / n_words", 0.5, two_sided=True),
     Signal("symbols", "n_symbols / n_words", 0.04),
-    Signal("duplicate_lines", "n_dup_lines / n_lines", 0.1),
+    # The extra lines keep a single repeat from condemning a text of two or three lines.
+    Signal("duplicate_lines", "n_dup_lines / (n_lines + 4)", 0.1),
     Signal("repeated_words", "n_repeat_words / n_words", 0.08),
+    Signal("echoed_words", "n_echo_words / n_words", 0.08),
     Signal("capital_words", "n_capital_words / n_words", 0.1),
     Signal("letterless_words", "1 - n_letter_words / n_words", 0.08),
 )
@@ -88,6 +91,12 @@ def _repeated_words(words: arrays.Words) -> np.ndarray:
     return arrays.run_sums(arrays.covered(twice, twice + REPEAT_WINDOW, len(words.ids)), words.offsets)
 
 
+def _echoed_words(words: arrays.Words) -> np.ndarray:
+    """Per text, the words that equal the word before them."""
+    starts = words.window_starts(2)
+    return np.diff(np.searchsorted(starts[words.ids[starts] == words.ids[starts + 1]], words.offsets))
+
+
 def _count(texts: pa.Array) -> pa.StructArray:
     words = arrays.split_words(texts)
     lines = [list(filter(bytes.strip, text.split(b"\n"))) for text in texts.cast(pa.binary()).to_pylist()]
@@ -104,6 +113,7 @@ def _count(texts: pa.Array) -> pa.StructArray:
         "n_lines": [len(own) for own in lines],
         "n_capital_words": summed(pc.utf8_is_upper(words.vocabulary)),
         "n_letter_words": summed(pc.match_substring_regex(words.vocabulary, r"\pL")),
+        "n_echo_words": _echoed_words(words),
     }
     return pa.StructArray.from_arrays([pa.array(counts[name], pa.int64()) for name in COUNTS], COUNTS)
 
@@ -137,17 +147,11 @@ def merge_upwards(sketches: DataFrame) -> DataFrame:
 
 def quartiles(sketches: DataFrame) -> DataFrame:
     """``docs``, ``q1`` and ``q3`` per group and signal. A sketch has at most a few thousand bins."""
-    whole = Window.partitionBy("group", "signal")
-    share = F.sum("docs").over(whole.orderBy("bin")) / F.sum("docs").over(whole)
-
-    def quantile(rank: float) -> Column:
-        return 2 * F.pow(_BIN_RATIO, F.min(F.when(F.col("share") >= rank, F.col("bin")))) / (_BIN_RATIO + 1)
-
-    return (
-        sketches.withColumn("share", share)
-        .groupBy("group", "signal")
-        .agg(F.sum("docs").alias("docs"), quantile(0.25).alias("q1"), quantile(0.75).alias("q3"))
+    ranked = sketches.groupBy("group", "signal").agg(
+        F.sum("docs").alias("docs"), F.percentile("bin", [0.25, 0.75], F.col("docs")).alias("bins")
     )
+    q1, q3 = (2 * F.pow(_BIN_RATIO, F.col("bins")[which]) / (_BIN_RATIO + 1) for which in (0, 1))
+    return ranked.select("group", "signal", "docs", q1.alias("q1"), q3.alias("q3"))
 
 
 def fit_thresholds(counted: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

@@ -36,7 +36,7 @@ def test_merged_sketches_give_quartiles_within_one_percent(spark):
     sketches = merge_upwards(sketch(frame(spark, rows, "group array<string>, signal string, value double")))
     found = {"".join(row.group): (row.q1, row.q3) for row in quartiles(sketches).collect()}
     for group, own in (values | {"": np.concatenate([*values.values()])}).items():
-        assert np.allclose(found[group], np.quantile(own, [0.25, 0.75], method="inverted_cdf"), rtol=0.0101)
+        assert np.allclose(found[group], np.quantile(own, [0.25, 0.75]), rtol=0.0101)
 
 
 def test_thresholds_adapt_to_the_source_and_small_groups_borrow_their_language(spark, like_a_cluster):
@@ -48,6 +48,7 @@ def test_thresholds_adapt_to_the_source_and_small_groups_borrow_their_language(s
     rows = [(key, prose(rng, 60), "en", "news") for key in range(400)]
     rows += [(key, code(), "en", None) for key in range(400, 510)]
     rejected = [(600, code(), "en", "news"), (601, code(), "en", "tiny"), (None, "too short", "en", "news")]
+    rejected += [(602, " ".join(word for word in prose(rng, 9).split() for _ in range(7)), "en", "news")]
     kept = drop_low_quality(with_clashes(frame(spark, rows + rejected, DOCUMENTS), "row_key"))
     assert sorted(row.doc_id for row in kept.collect()) == list(range(510))
 
