@@ -201,7 +201,8 @@ def _epoch(examples: DataFrame, state: np.ndarray, training: Training) -> np.nda
         change = (learned - start.value).ravel()
         return pa.table({"cell": np.flatnonzero(change), "change": change[change != 0]})
 
-    shards = examples.withColumn("shard", F.pmod(F.hash("draw"), F.lit(training.shards))).groupBy("shard")
+    dealt = examples.withColumn("shard", F.pmod(F.hash("draw"), F.lit(training.shards)))
+    shards = dealt.repartitionById(training.shards, "shard").groupBy("shard")
     changes = shards.applyInArrow(learn_online, "cell bigint, change float")
     total = changes.groupBy("cell").agg(F.sum("change").alias("change")).toArrow()
     start.destroy()
