@@ -3,7 +3,6 @@ import math
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
-from riskframe.models import preprocessing
 from riskframe.models.base import load_model, save_model
 from riskframe.models.preprocessing import DesignMatrix, FeaturePreparation, GapFiller
 from riskframe.models.tree_input import TreeInput
@@ -51,19 +50,20 @@ def test_the_first_and_unseen_levels_set_no_indicator(spark):
     assert [names for _, names in active] == [["flag=10"], ["level=b"], [], ["flag=2", "level=c"]]
 
 
-def test_a_column_of_ids_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(preprocessing, "MAX_INDICATORS", 20)
+def test_a_column_of_ids_is_refused(spark):
     with pytest.raises(ValueError, match="at most 20 levels"):
-        DesignMatrix(categorical=["id"]).fit(spark.range(21))
-
-
-def test_trees_see_gaps_and_pool_rare_with_unseen_levels(spark):
-    schema = "id int, x double, level string, empty string"
-    training = frame(spark, schema, (1, 5.0, "a", None), (2, NAN, "a", None), (3, 5.0, "rare", None))
-    encoder = TreeInput(["x", "level", "empty"], min_level_rows=2).fit(training)
-    incoming = frame(spark, schema, (1, None, "a", None), (2, 7.0, "rare", "z"), (3, 7.0, None, None))
-    assert vectors(encoder.transform(incoming)) == [[5, 1, 1, 1], [7, 0, 0, 0], [7, 0, 2, 1]]
-    assert [slot.feature for slot in encoder.slots] == ["x", "x", "level", "empty"]
+        DesignMatrix(categorical=["id"], max_levels=20).fit(spark.range(21))
+
+
+def test_trees_see_gaps_and_the_rate_of_every_level_but_never_a_rows_own_label(spark):
+    schema = "id int, x double, level string, y int"
+    training = frame(spark, schema, (1, 5.0, "a", 0), (2, NAN, "a", 0), (3, 5.0, "rare", 1), (4, 5.0, None, 0))
+    encoder = TreeInput(["x", "level"], "y").fit(training)
+    incoming = [(1, None, "a"), (2, 7.0, "rare"), (3, 7.0, None), (4, 7.0, "")]
+    encoded = vectors(encoder.transform(frame(spark, schema.removesuffix(", y int"), *incoming)))
+    assert encoded == [[5, 1, 5 / 22], [7, 0, 6 / 21], [7, 0, 5 / 21], [7, 0, 1 / 4]]
+    assert vectors(encoder.transform_out_of_fold(training, "id = 3"))[2:] == [[5, 0, 1 / 4], [5, 0, 5 / 21]]
+    assert [slot.feature for slot in encoder.slots()] == ["x", "x", "level"]
 
 
 def test_stages_compose_in_an_mllib_pipeline_and_survive_saving(spark, tmp_path):
