@@ -104,7 +104,7 @@ def _landed_files(headers: DataFrame, records: DataFrame) -> list[LandedFile]:
         .agg(*named(fit="map_from_entries(collect_list(struct(position, bits)))"))
     )
     found = headers.drop("width").join(fits, "file_number", "left")
-    return [LandedFile(**row.asDict()) for row in found.toLocalIterator()]
+    return [LandedFile(**row.asDict()) for row in found.collect()]
 
 
 def _typed_rows(records: DataFrame, file: LandedFile) -> DataFrame:
