@@ -141,7 +141,7 @@ def _texts(docs: DataFrame, id_column: str, text: str) -> DataFrame:
 
 
 def duplicate_spans(
-    docs: DataFrame, window: int = 35, id_column: str = "doc_id", text: str = "text", max_passages: int = 2000
+    docs: DataFrame, window: int = 35, id_column: str = "doc_id", text: str = "text", max_passages: int = 500
 ) -> DataFrame:
     """Per document with duplicated words: ``owner``, its row key, and its sorted ``spans`` of word numbers.
 
@@ -177,7 +177,7 @@ def _without_spans(text: Column, spans: str) -> Column:
 
 
 def remove_repeats(
-    docs: DataFrame, window: int = 35, id_column: str = "doc_id", text: str = "text", max_passages: int = 2000
+    docs: DataFrame, window: int = 35, id_column: str = "doc_id", text: str = "text", max_passages: int = 500
 ) -> DataFrame:
     """Add ``kept_text``, ``n_words`` and ``n_removed``, in place of any columns of those names.
 
