@@ -16,12 +16,23 @@ _CACHE_BYTES = 48 << 20
 # A tokenizer that encodes this text as it encodes its words one by one ignores white space.
 _PROBE = " One  two,\n\n3 it's\t(four)\r\x0b\x0c"
 
+# Latin letters with at most some closing punctuation, and words on which to try simplifying them.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]*$"
+_PLAIN_PROBES = ["The.", "SHOUTING!!", "Déjà,", "McDonald?!", "a;", "Zqxj:", "wait..."]
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Plain words with A-Z lower-cased and a space before their punctuation; others as they are."""
+    spaced = pc.replace_substring_regex(pc.ascii_lower(words), "[.,;:!?]+$", r" \0")
+    return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), spaced, words)
+
 
 class TextEncoder:
     """Encodes texts, without special tokens, to lists of ``dtype``.
 
     If the tokenizer ignores white space, it sees each distinct word of a batch once, and a bounded
-    cache spares it the words of earlier batches. That changes no id, and is many times faster.
+    cache spares it the words of earlier batches. If it also ignores case and splits off punctuation,
+    such variants share an entry. That changes no id, and is many times faster.
     """
 
     def __init__(self, path: str):
@@ -33,6 +44,8 @@ class TextEncoder:
         self._lists = pa.list_(pa.from_numpy_dtype(self.dtype))
         self._cache = pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], self._lists)})
         self._by_word = self._ids(_PROBE) == [*chain.from_iterable(map(self._ids, _PROBE.split()))]
+        simplified = _simplified(pa.array(_PLAIN_PROBES)).to_pylist()
+        self._simplifies = list(map(self._ids, _PLAIN_PROBES)) == list(map(self._ids, simplified))
         if self._by_word:
             # No word holds a line break, so one can part the words of a call.
             self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
@@ -64,4 +77,6 @@ class TextEncoder:
                 yield rows, pa.array(map(self._ids, texts[rows].to_pylist()), self._lists)
             return
         words = arrays.split_words(texts.cast(pa.string()))
-        yield from arrays.substitute(words.ids, np.diff(words.offsets), self._look_up(words.vocabulary))
+        parts = arrays.split_words(_simplified(words.vocabulary) if self._simplifies else words.vocabulary)
+        of_word = arrays.substitute(parts.ids, np.diff(parts.offsets), self._look_up(parts.vocabulary))
+        yield from arrays.substitute(words.ids, np.diff(words.offsets), pa.concat_arrays([ids for _, ids in of_word]))

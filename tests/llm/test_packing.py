@@ -37,6 +37,7 @@ def gapless(pieces, key, position):
 def test_the_word_cache_changes_no_id(name):
     rng, encoder = random.Random(0), TextEncoder(vocabulary_file(name))
     texts = [*ODD_TEXTS[1:], *("".join(rng.choices("".join(ODD_TEXTS[1:]), k=60)) for _ in range(500))]
+    texts += ["<|ENDOFTEXT|>. J\N{COMBINING CARON}, ÀB!? Straße... IT'S.", "".join(rng.choices("aBÉÿ.,!? ", k=3000))]
     for batch in (texts[:300], texts[200:], texts[:50], [""]):
         found = [ids for _, lists in encoder.encode(pa.array(batch)) for ids in lists.to_pylist()]
         assert found == plain_ids(batch, name)
