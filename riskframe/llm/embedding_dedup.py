@@ -200,7 +200,7 @@ def near_duplicate_vectors(
     vector: str = "embedding",
     within: str | None = None,
     hashing: CrossPolytopeHash = CrossPolytopeHash(),
-    tile_rows: int = 512,
+    tile_rows: int = 192,
 ) -> DataFrame:
     """Per row: its id, ``n_links``, ``component_id`` (the smallest id reachable) and whether it is ``kept``.
 
