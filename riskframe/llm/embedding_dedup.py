@@ -5,8 +5,9 @@ vector by random sign flips and fast Hadamard transforms, and name the nearest s
 table a vector has a home bucket and probes the next likeliest ones. A pair is a candidate if one
 vector probes the other's home, and a link if its cosine in double precision confirms it.
 
-Equal vectors are hashed once, only vectors that meet another are moved, and a crowded bucket is cut
-into tiles. A pair counts where it first meets, so tasks emit totals per vector and never pairs.
+A pair counts where it first meets, so tasks emit totals per vector and never pairs. Equal vectors are
+hashed once, a vector moves only to buckets that may hold such a meeting, and a crowded bucket is cut
+into tiles.
 """
 
 from collections.abc import Iterable, Iterator
@@ -106,19 +107,46 @@ class CrossPolytopeHash:
         return cross_polytope_buckets(vector)
 
 
-def _tiles(points: DataFrame, hashing: CrossPolytopeHash, tile_rows: int, scratch: Scratch) -> DataFrame:
-    """Vectors by ``tile``, which joins a bounded share of a bucket's ``hosts`` and of its ``visitors``."""
+def _members(points: DataFrame, hashing: CrossPolytopeHash, scratch: Scratch) -> DataFrame:
+    """The vectors of each bucket in which two or more meet, with their ``homes`` in all tables."""
     probes = points.select("node", "space", F.posexplode("buckets")).selectExpr(
-        "node",
+        "node", "pos", f"xxhash64(space, pos DIV {hashing.probes}, col) AS bucket"
+    )
+    at_home = f"pos % {hashing.probes} = 0"
+    lone_host = F.expr("if(count(*) = 1, min(node), NULL) AS lone_host")
+    occupied = scratch.store(probes.where(at_home).groupBy("bucket").agg(lone_host))
+    # A vector that is alone at home becomes a member only through its visitors.
+    hits = scratch.store(probes.join(occupied, "bucket").where("NOT node <=> lone_host"))
+    members = hits.selectExpr(
+        "bucket",
         f"pos DIV {hashing.probes} AS table_number",
-        f"pos % {hashing.probes} = 0 AS at_home",
-        f"xxhash64(space, pos DIV {hashing.probes}, col) AS bucket",
+        f"stack(2, node, {at_home}, lone_host, true) AS (node, at_home)",
     )
-    sizes = probes.groupBy("bucket").agg(F.count_if("at_home").alias("homes"), F.count("*").alias("probes"))
-    shared = sizes.where("homes > 0 AND probes > 1").selectExpr(
-        "bucket", f"ceil(homes / {tile_rows}) AS rows", f"ceil(probes / {tile_rows}) AS columns"
+    homes = F.array(*(F.col("buckets")[table * hashing.probes] for table in range(hashing.tables)))
+    return scratch.store(members.dropna().distinct().join(points.select("node", homes.alias("homes")), "node"))
+
+
+def _open_buckets(members: DataFrame, tables: int, tile_rows: int) -> DataFrame:
+    """The ``rows`` and ``columns`` of tiles of each bucket in which a pair may meet for the first time.
+
+    None does where all members had the same home in an earlier table.
+    """
+    met_before = [f"table_number > {t} AND min(homes[{t}]) = max(homes[{t}])" for t in range(tables)]
+    sizes = members.groupBy("bucket", "table_number").agg(
+        F.expr(f"ceil(count_if(at_home) / {tile_rows}) AS rows"),
+        F.expr(f"ceil(count(*) / {tile_rows}) AS columns"),
+        F.expr(" OR ".join(met_before)).alias("met_before"),
     )
-    placed = probes.join(scratch.store(shared), "bucket").selectExpr(
+    return sizes.where("NOT met_before").select("bucket", "rows", "columns")
+
+
+def _tiles(points: DataFrame, hashing: CrossPolytopeHash, tile_rows: int, scratch: Scratch) -> DataFrame:
+    """Vectors by ``tile``, which joins a bounded share of a bucket's ``hosts`` and of its ``visitors``.
+
+    A vector brings its ``buckets`` up to the tile's table.
+    """
+    members = _members(points, hashing, scratch)
+    placed = members.join(scratch.store(_open_buckets(members, hashing.tables, tile_rows)), "bucket").selectExpr(
         "*", "pmod(hash(node), rows) AS own_row", "pmod(xxhash64(node), columns) AS own_column"
     )
     cells = """inline(array_union(
@@ -131,7 +159,8 @@ def _tiles(points: DataFrame, hashing: CrossPolytopeHash, tile_rows: int, scratc
         "at_home AND row = own_row AS hosts",
         "col = own_column AS visits",
     )
-    return seats.join(points.select("node", "space", "vector", "buckets", "copies"), "node")
+    seated = seats.join(points.select("node", "space", "vector", "buckets", "copies"), "node")
+    return seated.withColumn("buckets", F.expr(f"slice(buckets, 1, int(table_number + 1) * {hashing.probes})"))
 
 
 def _verified_pairs(block: pa.RecordBatch, threshold: float) -> Iterator[np.ndarray]:
@@ -170,7 +199,8 @@ def _link_tiles(
 ) -> Iterator[pa.RecordBatch]:
     for block in whole_groups(batches, "tile", _BLOCK_BYTES):
         nodes, tables, copies = (block[name].to_numpy() for name in ("node", "table_number", "copies"))
-        buckets = block["buckets"].flatten().to_numpy().reshape(-1, hashing.tables, hashing.probes)
+        buckets, brought = np.zeros((len(nodes), hashing.tables, hashing.probes), np.int64), block["buckets"].flatten()
+        buckets[np.arange(hashing.tables) <= tables[:, None]] = brought.to_numpy().reshape(-1, hashing.probes)
         for verified in _verified_pairs(block, threshold):
             pairs = _first_meetings(verified, nodes, tables, buckets)
             linked, parents = contract(*nodes[pairs])
