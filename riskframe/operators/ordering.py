@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 
 from riskframe.functions.scalars import percent
 from riskframe.functions.sqltext import assign, ident, named
-from riskframe.runtime import checkpoint
+from riskframe.runtime import broadcast_if_small, checkpoint
 
 RANGE = "_range"
 PLACE = "_place"
@@ -59,33 +59,35 @@ def in_order(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     return checkpoint(assign(ranged, **{PLACE: "monotonically_increasing_id()"}))
 
 
-def running_totals(ordered: DataFrame, amounts: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Accumulate ``amounts`` within each group of a frame that came from ``in_order``.
+def with_range_totals(
+    ordered: DataFrame, amounts: Sequence[str], by: Sequence[str] = (), few_groups: bool = False
+) -> DataFrame:
+    """Give each amount ``x`` of a frame from ``in_order`` three sums over the row's group.
 
-    Each amount ``x`` gains ``x_so_far``, up to and including the row, ``x_total``, over the group,
-    and ``x_next``, its value in the following row.
-
-    Every range is first condensed to one row. Accumulating those gives an opening row per range,
-    which carries in what happens outside it, so the real window never looks beyond one range.
+    ``x_before`` covers the earlier ranges, ``x_through`` also the row's own, and ``x_total`` all;
+    ``x_after`` is the next range's first value. They are one row per range of a group, joined to the
+    rows where these lie. They are counted before they are broadcast, unless the caller knows of
+    ``few_groups``, such as one per column of a table.
     """
-    condensed, opening, result = {}, {}, {}
+    stretch, condensed, carried = f"struct({', '.join([RANGE, *map(ident, by)])})", {}, {}
     for x in amounts:
+        through, total = (f"sum({x}) {over(by, RANGE, frame)}" for frame in (SO_FAR, WHOLE))
         condensed |= {x: f"sum({x})", f"{x}_first": f"min_by({x}, {PLACE})"}
-        opening |= {
-            x: f"sum({x}) {over(by, RANGE, SO_FAR)} - {x}",
-            f"{x}_total": f"sum({x}) {over(by, RANGE, WHOLE)}",
-            f"{x}_next": f"lead({x}_first) {over(by, RANGE)}",
-        }
-        so_far, ahead = over([RANGE, *by], PLACE, SO_FAR), over([RANGE, *by], PLACE)
-        result |= {
-            f"{x}_so_far": f"sum({x}) {so_far}",
-            f"{x}_total": f"first({x}_total) {so_far}",
-            f"{x}_next": f"coalesce(lead({x}) {ahead}, first({x}_next) {so_far})",
-        }
-    openings = (
-        ordered.groupBy(RANGE, *by)
-        .agg(*named(**condensed))
-        .select(RANGE, *by, *named(**opening, **{PLACE: "-1L"}))
-    )
-    rows = ordered.unionByName(openings, allowMissingColumns=True)
-    return assign(rows, **result).where(f"{PLACE} >= 0")
+        carried |= {f"{x}_before": f"{through} - {x}", f"{x}_through": through, f"{x}_total": total}
+        carried[f"{x}_after"] = f"lead({x}_first) {over(by, RANGE)}"
+    ranges = ordered.groupBy(RANGE, *by).agg(*named(**condensed)).select(*named(_stretch=stretch, **carried))
+    ranges = ranges.hint("broadcast") if few_groups else broadcast_if_small(ranges)
+    return assign(ordered, _stretch=stretch).join(ranges, "_stretch").drop("_stretch")
+
+
+def running_totals(
+    ordered: DataFrame, amounts: Sequence[str], by: Sequence[str] = (), few_groups: bool = False, only: str = "true"
+) -> DataFrame:
+    """``with_range_totals``, plus ``x_so_far``, up to and including the row, and the next row's ``x_next``.
+
+    The window never looks beyond one range. ``only`` is a condition on the range totals; the rows of
+    ranges that fail it count in the sums, but are neither moved nor returned.
+    """
+    so_far = {f"{x}_so_far": f"{x}_before + sum({x}) {over([RANGE, *by], PLACE, SO_FAR)}" for x in amounts}
+    ahead = {f"{x}_next": f"coalesce(lead({x}) {over([RANGE, *by], PLACE)}, {x}_after)" for x in amounts}
+    return assign(with_range_totals(ordered, amounts, by, few_groups).where(only), **so_far, **ahead)

@@ -1,16 +1,17 @@
 """Exact and approximate quantiles of many columns at once.
 
 Spark's own exact ``percentile`` holds all of a group's distinct values in one task's memory. The
-exact operators here count the values instead and locate a rank by a distributed running total.
+exact operators here count the values instead, sort them into ranges, and take running totals only in
+the ranges that hold a wanted rank.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from riskframe.functions.scalars import known
 from riskframe.functions.sqltext import array_of, assign, ident, literal, named, rows_of
-from riskframe.operators.ordering import in_order, running_totals
+from riskframe.operators.ordering import in_order, running_totals, with_range_totals
 from riskframe.operators.reshaping import tally
 from riskframe.runtime import broadcast_if_small
 
@@ -25,6 +26,12 @@ def _sorted_values(df: DataFrame, columns: Sequence[str], by: Sequence[str]) ->
     return in_order(counts, [*by, "variable", "value"])
 
 
+def _totals_around(values: DataFrame, shares: Iterable[float], by: Sequence[str]) -> DataFrame:
+    """Running totals in the ranges that come within two ranks of a share, which allows for any rounding."""
+    near = (f"{literal(share)} * n_total BETWEEN n_before - 2 AND n_through + 2" for share in shares)
+    return running_totals(values, ["n"], [*by, "variable"], few_groups=not by, only=" OR ".join(near) or "true")
+
+
 def _quantile(share: float) -> str:
     """An aggregate over running totals: the value interpolated at rank ``share * (n - 1)``."""
     rank = f"{literal(share)} * (n_total - 1)"
@@ -35,10 +42,9 @@ def _quantile(share: float) -> str:
 
 
 def _quantiles_of(values: DataFrame, shares: Mapping[str, float], by: Sequence[str]) -> DataFrame:
-    groups = [*by, "variable"]
     wanted = {name: _quantile(share) for name, share in shares.items()}
-    totals = running_totals(values, ["n"], groups)
-    return totals.groupBy(*groups).agg(*named(value_count="sum(n)", **wanted))
+    totals = _totals_around(values, shares.values(), by)
+    return totals.groupBy(*by, "variable").agg(*named(value_count="max(n_total)", **wanted))
 
 
 def exact_quantiles(
@@ -58,7 +64,7 @@ def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
 
 def equal_population_cuts(df: DataFrame, columns: Sequence[str], parts: int = 10) -> dict[str, list[float]]:
     """Per column, its values at the ranks ``k * n / parts``, rounded up; no cuts without values."""
-    totals = running_totals(_sorted_values(df, columns, ()), ["n"], ["variable"])
+    totals = _totals_around(_sorted_values(df, columns, ()), (k / parts for k in range(1, parts)), ())
     cuts = ", ".join(f"min(if({parts} * n_so_far >= {k} * n_total, value, NULL))" for k in range(1, parts))
     found = dict(totals.groupBy("variable").agg(*named(cuts=f"array_compact(array({cuts}))")).collect())
     return {name: found.get(name, []) for name in columns}
@@ -75,10 +81,12 @@ def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         mean_value=f"max({mean})",
         squares=f"sum(n * pow(value - {mean}, 2))",
         min_value="min(value)",
-        median_value=_quantile(0.5),
+        median_value="max(median)",
         max_value="max(value)",
     )
-    return running_totals(values, ["n", "mass"], ["variable"]).groupBy("variable").agg(*statistics)
+    middle = _quantiles_of(values, {"median": 0.5}, ()).select("variable", "median").hint("broadcast")
+    totals = with_range_totals(values, ["n", "mass"], ["variable"], few_groups=True)
+    return totals.join(middle, "variable").groupBy("variable").agg(*statistics)
 
 
 def box_stats(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

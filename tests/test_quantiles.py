@@ -78,3 +78,11 @@ def test_approximate_quartiles_are_near_their_ranks(spark, large_tables):
         assert values.min() <= row.q1 <= row.q2 <= row.q3 <= values.max()
         for name, share in quantiles.QUARTILES.items():
             assert_near_rank(values, row[name], share, 0.005)
+
+
+def test_running_totals_return_only_the_ranges_asked_for(spark, like_a_cluster):
+    ordered = in_order(spark.range(4000).selectExpr("id", "1L AS x"), ["id"])
+    rows = running_totals(ordered, ["x"], only="x_before <= 2000 AND 2000 < x_through").collect()
+    assert len({row[RANGE] for row in rows}) == 1 and len(rows) < 1000
+    assert 2000 in {row.id for row in rows}
+    assert all((row.x_so_far, row.x_total) == (row.id + 1, 4000) for row in rows)
