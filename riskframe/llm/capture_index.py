@@ -5,7 +5,7 @@ Each range between two splitters is then merged from its runs by a loser tree. T
 whole sort keys, so even the history of a single URL can spread over many ranges.
 """
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import count, pairwise
@@ -79,12 +79,16 @@ def _sort_columns(run: pa.RecordBatch) -> list[list]:
 
 
 def _splitters(captures: DataFrame, range_rows: int) -> list[tuple]:
-    """Sort keys that cut the captures into ranges of about ``range_rows``, from a fixed few per range."""
+    """Sort keys that cut the captures into ranges of about ``range_rows``, from a fixed few per range.
+
+    The drawn keys are sorted and thinned on the executors, so only the splitters are collected.
+    """
     one_in = max(range_rows // _SAMPLES_PER_RANGE, 1)
     drawn = captures.where(F.pmod(F.xxhash64(*SORT_KEY), F.lit(one_in)) == 0)
-    keys = sorted(map(tuple, drawn.withColumn("timestamp", F.unix_micros("timestamp")).select(*SORT_KEY).collect()))
-    step = range_rows // one_in
-    return keys[step::step]
+    keys = drawn.withColumn("timestamp", F.unix_micros("timestamp")).select(*SORT_KEY)
+    place = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    placed = keys.repartitionByRange(*SORT_KEY).sortWithinPartitions(*SORT_KEY).withColumn("place", place)
+    return sorted(map(tuple, placed.where(F.col("place") % (range_rows // one_in) == 0).drop("place").collect()))
 
 
 def _sorted_runs(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -93,7 +97,9 @@ def _sorted_runs(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iterat
     for block in gathered(batches, _RUN_BYTES):
         run = block.sort_by([(name, "ascending") for name in SORT_KEY])
         keys, shares = list(zip(*_sort_columns(run))), []
-        for number, (start, stop) in enumerate(pairwise([0, *(bisect_left(keys, s) for s in splitters), len(keys)])):
+        first, last = bisect_right(splitters, keys[0]), bisect_right(splitters, keys[-1])
+        cuts = [0, *(bisect_left(keys, splitter) for splitter in splitters[first:last]), len(keys)]
+        for number, (start, stop) in enumerate(pairwise(cuts), first):
             if start < stop:
                 tail = bisect_left(keys, splitters[number][:1], start, stop) if number < len(splitters) else stop
                 shares.append((number, stop - start, stop - tail, to_blob(run[start:stop])))
@@ -120,7 +126,9 @@ def _merge_range(blobs: pa.ChunkedArray, before: int, open_url: str | None, hist
     return ordered.append_column("position", [before + place]).append_column("capture_number", [numbers])
 
 
-def capture_histories(captures: DataFrame, range_rows: int = 100_000) -> DataFrame:
+def capture_histories(
+    captures: DataFrame, range_rows: int = 100_000, fan_in: int = 128, max_ranges: int = 200_000
+) -> DataFrame:
     """Add ``url_key``, ``position`` in the whole index from 0, and ``capture_number`` in the URL's from 1.
 
     ``captures`` has a ``url``, a ``timestamp``, and the ``archive`` and ``offset`` that break ties,
@@ -128,8 +136,10 @@ def capture_histories(captures: DataFrame, range_rows: int = 100_000) -> DataFra
     that a null URL only gets an empty key. Repeated rows get consecutive positions. Other columns
     stay, unless they have one of the three new names, and no rows give no rows.
 
-    A task merges up to about ``range_rows`` captures and emits them in order. Besides that, only a fixed
-    number of sampled keys and two counts per range are held in one place.
+    A task merges about ``range_rows`` captures and emits them in order. A key and two counts per range
+    are broadcast, so ranges grow longer rather than exceed about ``max_ranges``. Captures that fill more
+    than ``fan_in`` ranges are first dealt into zones of that many, or a run's share of a range would
+    shrink to single rows. These three settings shape the work and never the result.
     """
     filled = {
         "url_key": url_key("url"),
@@ -138,9 +148,11 @@ def capture_histories(captures: DataFrame, range_rows: int = 100_000) -> DataFra
         "offset": F.coalesce("offset", F.lit(0)),
     }
     keyed = store(captures.drop("position", "capture_number").withColumns(filled))
-    context = captures.sparkSession.sparkContext
-    splitters = _splitters(keyed, min(range_rows, keyed.count() // context.defaultParallelism + _SAMPLES_PER_RANGE))
-    runs = store(keyed.mapInArrow(partial(_sorted_runs, shared=context.broadcast(splitters)), _RUN_SCHEMA))
+    context, total = captures.sparkSession.sparkContext, keyed.count()
+    range_rows = max(min(range_rows, total // context.defaultParallelism + _SAMPLES_PER_RANGE), total // max_ranges)
+    splitters, zones = _splitters(keyed, range_rows), -(-total // (fan_in * range_rows))
+    zoned = keyed.repartitionByRange(zones, *SORT_KEY) if zones > 1 else keyed
+    runs = store(zoned.mapInArrow(partial(_sorted_runs, shared=context.broadcast(splitters)), _RUN_SCHEMA))
     carried = context.broadcast(_carried_counts(runs, splitters))
     schema = keyed.schema.toNullable().add("position", "long").add("capture_number", "long")
 

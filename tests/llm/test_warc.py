@@ -89,14 +89,15 @@ def test_url_keys(spark):
     assert dict(frame(spark, zip(keys), "url string").select("url", url_key("url")).collect()) == keys
 
 
-def test_histories_are_numbered_across_ranges_and_runs(spark, like_a_cluster):
+@pytest.mark.parametrize("shape", [{}, {"fan_in": 3}, {"max_ranges": 2}], ids=["one_zone", "zones", "long_ranges"])
+def test_histories_are_numbered_across_ranges_and_runs(spark, like_a_cluster, shape):
     rng = random.Random(2)
     urls = ["hot"] * 150 + ["é", "😀", "￿", None] * 5 + [f"u{rng.randrange(60)}" for _ in range(130)]
     rows = [(url, rng.choice([None, 1, 2, 3]), "a", rng.randrange(200)) for url in urls]
     rows += [("twin", 1, None, None)] * 50
     captures = frame(spark, rows, "url string, second int, archive string, offset bigint", 5)
     captures = with_clashes(captures.withColumn("timestamp", F.timestamp_seconds("second")), "position", "run")
-    index = capture_histories(captures, range_rows=20).orderBy("position").collect()
+    index = capture_histories(captures, range_rows=20, **shape).orderBy("position").collect()
     seen, expected = Counter(), []
     for position, key in enumerate(sorted((url or "", s or 0, name or "", at or 0) for url, s, name, at in rows)):
         seen[key[0]] += 1
