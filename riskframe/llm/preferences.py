@@ -5,6 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.llm.frames import matching
+from riskframe.sources.scratch import store
+
 _NO_SPANS = "named_struct('offset', 0L, 'spans', CAST(array() AS array<struct<start: bigint, stop: bigint>>))"
 
 
@@ -40,10 +43,21 @@ class ChatTemplate:
         return F.aggregate(turns, F.expr(_NO_SPANS), advance)["spans"]
 
 
-def _forks(messages: DataFrame) -> DataFrame:
-    """Per ``pair`` and ``part``, the pair's first turn that its two sides do not share. Moves no text."""
+def _fork_within(chosen: str, rejected: str) -> Column:
+    """The number of the first turn in which two sorted arrays of messages differ; null if there is none."""
+
+    def if_different(one: Column, other: Column) -> Column:
+        return F.when(~one.eqNullSafe(other), F.least(one["turn"], other["turn"]))
+
+    return F.array_min(F.zip_with(chosen, rejected, if_different))
+
+
+def _forks_across_parts(messages: DataFrame) -> DataFrame:
+    """Per ``part`` of a ``pair`` with several: the pair's first turn that is not shared. Moves no text."""
+    spans = messages.groupBy("pair").agg((F.min("part") < F.max("part")).alias("is_long"))
+    of_long_pairs = matching(messages, F.col("pair"), store(spans.where("is_long").select("pair")), "semi")
     content = F.unhex(F.sha2(F.concat(F.sha2("role", 256), "text"), 256)).alias("content")
-    compared = messages.groupBy("pair", "part", "turn", content).agg(
+    compared = of_long_pairs.groupBy("pair", "part", "turn", content).agg(
         (F.min("chosen") == F.max("chosen")).alias("one_sided")
     )
     parts = compared.groupBy("pair", "part").agg(F.min(F.when(F.col("one_sided"), F.col("turn"))).alias("fork"))
@@ -94,7 +108,8 @@ def format_preferences(
     sides = messages.groupBy("pair", "part").agg(
         conversation(F.col("chosen")).alias("chosen"), conversation(~F.col("chosen")).alias("rejected")
     )
-    cut = sides.join(_forks(messages), ["pair", "part"]).select(
+    forked = sides.join(_forks_across_parts(messages), ["pair", "part"], "left")
+    cut = forked.withColumn("fork", F.coalesce("fork", _fork_within("chosen", "rejected"))).select(
         "pair",
         "part",
         F.filter("chosen", is_shared).alias("prompt"),
