@@ -5,7 +5,7 @@ WITH rules(action, rule_host, rule_path) AS (
     VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'), ('block', 'example.com', '/de/'),
         ('allow', 'org', '/fr/')
 ), parsed AS (
-    SELECT page_id,
+    SELECT page_id, row_number() OVER () AS page_row,
         translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
             'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
         regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
@@ -13,7 +13,7 @@ WITH rules(action, rule_host, rule_path) AS (
 )
 SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(action, 'allow') AS verdict
 FROM parsed LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
-QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY page_row ORDER BY length(rule) DESC) = 1
 """
 
 BASE_QUALITY_COUNTS = r"""

@@ -88,9 +88,8 @@ def judge_urls(
     rule path fits every path. Rules beyond ``broadcast_bytes`` are joined by a shuffle.
 
     The host runs from the first ``://`` to ``/``, ``?``, ``#`` or the end, port and user included,
-    with A-Z lower-cased. A null URL, or one without ``://``, has an empty host and path. Rows that
-    agree in id, host and path give one row, and a null id is an id like any other. Other columns are
-    ignored, and no rows give no rows.
+    with A-Z lower-cased. A null URL, or one without ``://``, has an empty host and path. Repeated
+    rows and null ids are each returned, other columns are ignored, and no rows give no rows.
     """
     index = store(_rule_index(rules, prefix_bytes))
     max_labels, max_depth = index.select(F.max("labels"), F.max("depth")).first()
@@ -98,11 +97,14 @@ def judge_urls(
     parsed = pages.select(F.col(id_column).alias("id"), _lower_ascii(host).alias("host"), path.alias("path"))
     expanded = parsed.withColumn("expression", F.explode(_expressions(max_labels or 1, max_depth or 0)))
     hits = expanded.withColumns(_hashed(F.col("expression"), prefix_bytes)).join(
-        broadcast_within(index, broadcast_bytes), "prefix", "left"
+        broadcast_within(index, broadcast_bytes), "prefix"
     )
     confirmed = (F.col("digest") == F.col("rule_digest")) & F.startswith("path", "rule_path")
-    decided = hits.groupBy("id", "host", "path").agg(F.max(F.when(confirmed, F.col("precedence"))).alias("best"))
-    return decided.select(
+    # With the id in the key, the pages of a very common URL spread over all tasks.
+    page = F.struct("id", "host", "path")
+    decided = hits.where(confirmed).groupBy("id", "host", "path").agg(F.max("precedence").alias("best"))
+    judged = parsed.withColumn("page", page).join(decided.select(page.alias("page"), "best"), "page", "left")
+    return judged.select(
         F.col("id").alias(id_column),
         "host",
         "path",

@@ -39,7 +39,8 @@ def test_verdicts_match_brute_force_even_when_prefixes_collide(spark, like_a_clu
     rules = [(rng.choice(["allow", "block"]), *host_and_path(3)) for _ in range(120)] + [("block", "a.b", "")]
     rows = [*enumerate(ODD_URLS + ["https://" + "".join(host_and_path(5)) for _ in range(600)]), (None, "http://b/")]
     ignored = [("block", None, "/"), ("block", "", ""), (None, "a", "/"), ("maybe", "b", "/")]
-    pages = with_clashes(frame(spark, rows + rows[:20], URLS), "host", "prefix", "verdict")
+    rows += rows[:20] + rows[-1:]
+    pages = with_clashes(frame(spark, rows, URLS), "host", "prefix", "verdict", "page")
     judged = judge_urls(pages, frame(spark, rules * 2 + ignored, RULE_SCHEMA), **settings)
     assert bag(judged) == bag(plain_verdict(*row, rules) for row in rows)
 
