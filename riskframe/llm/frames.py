@@ -17,7 +17,7 @@ def text_or_empty(column: str) -> Column:
 
 def row_key(id_column: str, text: str) -> Column:
     """A join key for documents that also tells apart different texts under a null or repeated id."""
-    return F.struct(F.col(id_column).alias("id"), F.hash(text).alias("text_hash"))
+    return F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash"))
 
 
 def unused_name() -> str:
