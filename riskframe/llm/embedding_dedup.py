@@ -7,12 +7,12 @@ vector probes the other's home, and a link if its cosine in double precision con
 
 A pair counts where it first meets, so tasks emit totals per vector and never pairs. Equal vectors are
 hashed once, a vector moves only to buckets that may hold such a meeting, and a crowded bucket is cut
-into tiles.
+into tiles. The tables are searched a few at a time, so only their probes lie on the executors' disks.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.functions.sqltext import named
 from riskframe.llm.arrays import run_offsets, whole_groups
 from riskframe.llm.components import component_minimum, contract
 from riskframe.sources.scratch import Scratch, store
@@ -27,6 +28,10 @@ from riskframe.sources.scratch import Scratch, store
 # Only this many rotated coordinates are hashed, which makes recall independent of the dimension.
 AXES = 64
 
+# A bucket's key ends in the number of its table.
+_TABLE_BITS = 8
+MAX_TABLES = 1 << _TABLE_BITS
+
 _SIGN_FLIPS = 3
 _VALUES_AT_ONCE = 1 << 18
 _BLOCK_BYTES = 4 << 20
@@ -61,8 +66,8 @@ class CrossPolytopeHash:
     seed: int = 42
 
     def __post_init__(self):
-        if not (self.tables >= 1 and 1 <= self.rotations <= 8 and 1 <= self.probes <= AXES):
-            raise ValueError(f"hashing needs a table, 1 to 8 rotations and 1 to {AXES} probes")
+        if not (1 <= self.tables <= MAX_TABLES and 1 <= self.rotations <= 8 and 1 <= self.probes <= AXES):
+            raise ValueError(f"hashing needs 1 to {MAX_TABLES} tables, 1 to 8 rotations and 1 to {AXES} probes")
 
     def _rotate(self, vectors: np.ndarray) -> np.ndarray:
         """Coordinates by rotation, vector, table and axis."""
@@ -107,23 +112,30 @@ class CrossPolytopeHash:
         return cross_polytope_buckets(vector)
 
 
-def _members(points: DataFrame, hashing: CrossPolytopeHash, scratch: Scratch) -> DataFrame:
-    """The vectors of each bucket in which two or more meet, with their ``homes`` in all tables."""
-    probes = points.select("node", "space", F.posexplode("buckets")).selectExpr(
-        "node", "pos", f"xxhash64(space, pos DIV {hashing.probes}, col) AS bucket"
+def _members(points: DataFrame, hashing: CrossPolytopeHash, tables: range, scratch: Scratch) -> DataFrame:
+    """The vectors of each bucket of ``tables`` in which two or more meet, with their ``homes`` in all tables.
+
+    The keys of one space differ only in their low bytes, so they compress well in a shuffle. Two spaces
+    that share a key share its tiles, but are never compared there.
+    """
+    codes = F.slice("buckets", tables.start * hashing.probes + 1, len(tables) * hashing.probes)
+    probes = points.select("node", "space", F.posexplode(codes)).selectExpr(
+        "node",
+        f"shiftleft(space ^ col, {_TABLE_BITS}) | ({tables.start} + pos DIV {hashing.probes}) AS bucket",
+        f"pos % {hashing.probes} = 0 AS at_home",
     )
-    at_home = f"pos % {hashing.probes} = 0"
     lone_host = F.expr("if(count(*) = 1, min(node), NULL) AS lone_host")
-    occupied = scratch.store(probes.where(at_home).groupBy("bucket").agg(lone_host))
+    occupied = scratch.store(probes.where("at_home").groupBy("bucket").agg(lone_host))
     # A vector that is alone at home becomes a member only through its visitors.
     hits = scratch.store(probes.join(occupied, "bucket").where("NOT node <=> lone_host"))
     members = hits.selectExpr(
         "bucket",
-        f"pos DIV {hashing.probes} AS table_number",
-        f"stack(2, node, {at_home}, lone_host, true) AS (node, at_home)",
+        f"bucket & {MAX_TABLES - 1} AS table_number",
+        "stack(2, node, at_home, lone_host, true) AS (node, at_home)",
     )
     homes = F.array(*(F.col("buckets")[table * hashing.probes] for table in range(hashing.tables)))
-    return scratch.store(members.dropna().distinct().join(points.select("node", homes.alias("homes")), "node"))
+    addresses = points.select("node", "digest", homes.alias("homes"))
+    return scratch.store(members.dropna().distinct().join(addresses, "node"))
 
 
 def _open_buckets(members: DataFrame, tables: int, tile_rows: int) -> DataFrame:
@@ -140,12 +152,12 @@ def _open_buckets(members: DataFrame, tables: int, tile_rows: int) -> DataFrame:
     return sizes.where("NOT met_before").select("bucket", "rows", "columns")
 
 
-def _tiles(points: DataFrame, hashing: CrossPolytopeHash, tile_rows: int, scratch: Scratch) -> DataFrame:
+def _tiles(points: DataFrame, hashing: CrossPolytopeHash, tables: range, tile_rows: int, scratch: Scratch) -> DataFrame:
     """Vectors by ``tile``, which joins a bounded share of a bucket's ``hosts`` and of its ``visitors``.
 
     A vector brings its ``buckets`` up to the tile's table.
     """
-    members = _members(points, hashing, scratch)
+    members = _members(points, hashing, tables, scratch)
     placed = members.join(scratch.store(_open_buckets(members, hashing.tables, tile_rows)), "bucket").selectExpr(
         "*", "pmod(hash(node), rows) AS own_row", "pmod(xxhash64(node), columns) AS own_column"
     )
@@ -153,13 +165,13 @@ def _tiles(points: DataFrame, hashing: CrossPolytopeHash, tile_rows: int, scratc
         transform(sequence(0, rows - 1), row -> struct(row, own_column AS col)),
         transform(if(at_home, sequence(0, columns - 1), array()), col -> struct(own_row AS row, col))))"""
     seats = placed.selectExpr("*", cells).selectExpr(
-        "node",
+        "digest",
         "table_number",
         "xxhash64(bucket, row, col) AS tile",
         "at_home AND row = own_row AS hosts",
         "col = own_column AS visits",
     )
-    seated = seats.join(points.select("node", "space", "vector", "buckets", "copies"), "node")
+    seated = seats.join(points.select("digest", "node", "space", "vector", "buckets", "copies"), "digest")
     return seated.withColumn("buckets", F.expr(f"slice(buckets, 1, int(table_number + 1) * {hashing.probes})"))
 
 
@@ -231,6 +243,7 @@ def near_duplicate_vectors(
     within: str | None = None,
     hashing: CrossPolytopeHash = CrossPolytopeHash(),
     tile_rows: int = 192,
+    tables_at_once: int = 5,
 ) -> DataFrame:
     """Per row: its id, ``n_links``, ``component_id`` (the smallest id reachable) and whether it is ``kept``.
 
@@ -238,21 +251,26 @@ def near_duplicate_vectors(
     non-null value of the column ``within``. A vector that is null, empty or zero, or holds a null or
     non-finite component, links with nothing. Repeated rows are all returned and link with each
     other. A null id names no component and is never kept. Other columns are ignored, and no rows
-    give no rows. ``tile_rows`` shapes the work and never the result.
+    give no rows. ``tile_rows`` and ``tables_at_once`` shape the work and never the result.
     """
     rows = _keyed_rows(vectors, id_column, vector, within)
     distinct = (
         rows.where("digest IS NOT NULL")
-        .groupBy("digest", "space", "vector")
-        .agg(F.count("*").alias("copies"), F.min("id").alias("leader"))
+        .groupBy("digest")
+        .agg(*named(space="first(space)", vector="first(vector)", copies="count(*)", leader="min(id)"))
         .withColumns({"buckets": hashing.column("vector"), "node": F.monotonically_increasing_id()})
     )
+    link = partial(_link_tiles, hashing=hashing, threshold=threshold)
     with Scratch(vectors.sparkSession) as scratch:
-        points = scratch.store(distinct)
-        tiles = _tiles(points, hashing, tile_rows, scratch).repartition("tile")
-        link = partial(_link_tiles, hashing=hashing, threshold=threshold)
-        schema = "node bigint, parent bigint, partners bigint"
-        found = scratch.store(tiles.sortWithinPartitions("tile", "space").mapInArrow(link, schema))
+        # Bucketing lets the tiles fetch their vectors without a shuffle of all the others.
+        points, parts = scratch.store(distinct, bucket_by="digest"), []
+        for first in range(0, hashing.tables, tables_at_once):
+            tables = range(first, min(first + tables_at_once, hashing.tables))
+            with Scratch(vectors.sparkSession) as own:
+                tiles = _tiles(points, hashing, tables, tile_rows, own).repartition("tile")
+                ordered = tiles.drop("digest").sortWithinPartitions("tile", "space")
+                parts.append(scratch.store(ordered.mapInArrow(link, "node bigint, parent bigint, partners bigint")))
+        found = reduce(DataFrame.union, parts)
         totals = found.groupBy("node").agg(F.sum("partners").alias("partners"))
         counted = points.join(totals, "node", "left").selectExpr(
             "node", "digest", "leader", "copies - 1 + coalesce(partners, 0) AS n_links"
