@@ -59,6 +59,23 @@ def in_order(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     return checkpoint(assign(ranged, **{PLACE: "monotonically_increasing_id()"}))
 
 
+def _stretch(by: Sequence[str]) -> str:
+    """A join key for the rows of one group in one range, in which null is a group too."""
+    return f"struct({', '.join([RANGE, *map(ident, by)])})"
+
+
+def with_positions(ordered: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Number the rows of each group of a frame from ``in_order`` from 0, without moving them.
+
+    Places within a range are consecutive, so one shift per range of a group turns them into positions.
+    """
+    ranges = ordered.groupBy(RANGE, *by).agg(*named(_rows="count(*)", _first=f"min({PLACE})"))
+    shift = f"sum(_rows) {over(by, RANGE, SO_FAR)} - _rows - _first"
+    shifts = broadcast_if_small(ranges.select(*named(_stretch=_stretch(by), _shift=shift)))
+    shifted = assign(ordered, _stretch=_stretch(by)).join(shifts, "_stretch")
+    return assign(shifted, **{name: f"{PLACE} + _shift"}).drop("_stretch", "_shift")
+
+
 def with_range_totals(
     ordered: DataFrame, amounts: Sequence[str], by: Sequence[str] = (), few_groups: bool = False
 ) -> DataFrame:
@@ -69,7 +86,7 @@ def with_range_totals(
     rows where these lie. They are counted before they are broadcast, unless the caller knows of
     ``few_groups``, such as one per column of a table.
     """
-    stretch, condensed, carried = f"struct({', '.join([RANGE, *map(ident, by)])})", {}, {}
+    stretch, condensed, carried = _stretch(by), {}, {}
     for x in amounts:
         through, total = (f"sum({x}) {over(by, RANGE, frame)}" for frame in (SO_FAR, WHOLE))
         condensed |= {x: f"sum({x})", f"{x}_first": f"min_by({x}, {PLACE})"}

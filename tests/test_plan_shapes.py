@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from riskframe.operators.ordering import in_order, with_positions
 from riskframe.operators.profiling import column_profile
 from riskframe.operators.quantiles import QUARTILES, exact_quantiles
 from riskframe.operators.reshaping import latest_per_key
@@ -88,6 +89,14 @@ def test_the_curve_is_counted_in_one_pass_within_ranges_and_then_stays_where_it_
     assert not re.search("Python|CartesianProduct|NestedLoop|percentile", scores + ranges + curve)
 
 
+def test_sorted_rows_are_numbered_where_they_lie(spark, plan_of):
+    rows = spark.range(3000).selectExpr("nullif(id % 3, 0) AS kind", "id")
+    numbered = with_positions(in_order(rows, ["kind", "id"]), "number", ["kind"])
+    plan = plan_of(numbered)
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1
+    assert sorted(numbered.select("id", "number").collect()) == [(key, key // 3) for key in range(3000)]
+
+
 def quartiles_by_gender(spark, tables):
     return exact_quantiles(RawTables(spark, tables).applications, ["amt_credit"], QUARTILES, ["code_gender"])
 
