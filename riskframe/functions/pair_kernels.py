@@ -15,6 +15,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 32 << 20
+SLICE_VALUES = 1 << 17
 DENSE_TABLE_CELLS = 1 << 16
 
 CELL_SCHEMA = "pair int, level_a string, level_b string, observed bigint"
@@ -95,33 +96,64 @@ def _extremes_where_present(reducer: np.ufunc, values: np.ndarray, present: np.n
     )
 
 
-def sum_moments(batches: Iterable[pa.RecordBatch], pairs: Pairs) -> Iterator[pa.RecordBatch]:
-    """Per block, each pair's means, centred sums and extremes over the rows that have both."""
-    left, right = np.array(pairs).T
-    for block in _blocks(batches):
-        values = np.stack([column.to_numpy() for column in block.columns])
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The rows as arrays of at most ``SLICE_VALUES`` numbers, a line per column."""
+    for batch in batches:
+        rows = max(SLICE_VALUES // batch.num_columns, 1)
+        for start in range(0, batch.num_rows, rows):
+            yield np.stack([column.to_numpy(zero_copy_only=False) for column in batch.slice(start, rows).columns])
+
+
+class _Moments:
+    """Running moments. Entry (a, b) describes column a over the rows in which column b has a value too."""
+
+    def __init__(self, width: int):
+        self.counts, self.origins, self.offsets, self.squares, self.products = np.zeros((5, width, width))
+        self.lowest, self.highest = np.full((2, width, width), np.nan)
+
+    def add(self, values: np.ndarray) -> None:
         present = ~np.isnan(values)
         # Shifting by the median keeps the sums small whatever the offset or the outliers.
-        shift = np.array([np.median(v[p]) if p.any() else 0.0 for v, p in zip(values, present)])
-        shifted, mask = np.where(present, values - shift[:, None], 0.0), present.astype(float)
-        counts, sums, squares = mask @ mask.T, shifted @ mask.T, shifted**2 @ mask.T
-        lowest = _extremes_where_present(np.fmin, values, present)
-        highest = _extremes_where_present(np.fmax, values, present)
-
-        pair = counts[left, right].nonzero()[0]
-        a, b = left[pair], right[pair]
-        n = counts[a, b]
-        partial = {
-            "pair": pair.astype(np.int32),
-            "n": n.astype(np.int64),
-            "mean_a": shift[a] + sums[a, b] / n,
-            "mean_b": shift[b] + sums[b, a] / n,
-            "squares_a": squares[a, b] - sums[a, b] ** 2 / n,
-            "squares_b": squares[b, a] - sums[b, a] ** 2 / n,
-            "products": (shifted @ shifted.T)[a, b] - sums[a, b] * sums[b, a] / n,
-            "min_a": lowest[a, b],
-            "max_a": highest[a, b],
-            "min_b": lowest[b, a],
-            "max_b": highest[b, a],
-        }
-        yield pa.record_batch(partial)
+        shift = np.array([[np.median(v[p]) if p.any() else 0.0] for v, p in zip(values, present)])
+        shifted, mask = np.where(present, values - shift, 0.0), present.astype(float)
+        counts = mask @ mask.T
+        sums, squares, products = (
+            np.where(counts > 0, total, 0.0) for total in (shifted @ mask.T, shifted**2 @ mask.T, shifted @ shifted.T)
+        )
+        means = sums / np.maximum(counts, 1)
+
+        # A mean is kept as an offset from its first shift, so that merging loses no digits either.
+        self.origins = np.where(self.counts > 0, self.origins, shift)
+        gaps = np.where(counts > 0, shift - self.origins + means - self.offsets, 0.0)
+        share = counts / np.maximum(self.counts + counts, 1)
+        self.squares += squares - sums * means + gaps * gaps * self.counts * share
+        self.products += products - sums * means.T + gaps * gaps.T * self.counts * share
+        self.offsets += gaps * share
+        self.counts += counts
+        self.lowest = np.fmin(self.lowest, _extremes_where_present(np.fmin, values, present))
+        self.highest = np.fmax(self.highest, _extremes_where_present(np.fmax, values, present))
+
+
+def sum_moments(batches: Iterable[pa.RecordBatch], pairs: Pairs) -> Iterator[pa.RecordBatch]:
+    """Per task, each pair's means, centred sums and extremes over the rows that have both."""
+    left, right = np.array(pairs).T
+    moments = _Moments(np.max(pairs) + 1)
+    for values in _slices(batches):
+        moments.add(values)
+
+    pair = moments.counts[left, right].nonzero()[0]
+    a, b, means = left[pair], right[pair], moments.origins + moments.offsets
+    partial = {
+        "pair": pair.astype(np.int32),
+        "n": moments.counts[a, b].astype(np.int64),
+        "mean_a": means[a, b],
+        "mean_b": means[b, a],
+        "squares_a": moments.squares[a, b],
+        "squares_b": moments.squares[b, a],
+        "products": moments.products[a, b],
+        "min_a": moments.lowest[a, b],
+        "max_a": moments.highest[a, b],
+        "min_b": moments.lowest[b, a],
+        "max_b": moments.highest[b, a],
+    }
+    yield pa.record_batch(partial)

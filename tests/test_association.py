@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -69,6 +71,36 @@ def test_pearson_agrees_with_pandas_despite_gaps_offsets_and_outliers(spark):
         assert row.pearson == (None if np.isnan(value) else pytest.approx(value, abs=1e-6)), row
 
 
+def test_moments_take_the_same_memory_and_rows_however_long_the_task():
+    batch = pa.record_batch(dict(zip("abcdefgh", np.random.default_rng(1).normal(size=(8, 10_000)))))
+
+    def measure(batches: int) -> tuple[int, list[int]]:
+        tracemalloc.start()
+        try:
+            partials = pa.Table.from_batches(pair_kernels.sum_moments([batch] * batches, [(0, 7)]))
+            return tracemalloc.get_traced_memory()[1], partials["n"].to_pylist()
+        finally:
+            tracemalloc.stop()
+
+    (short_peak, _), (long_peak, counts) = measure(2), measure(120)
+    assert long_peak < 1.5 * short_peak and counts == [1_200_000]
+
+
+def test_moments_of_many_slices_merge_into_those_of_all_rows(monkeypatch):
+    monkeypatch.setattr(pair_kernels, "SLICE_VALUES", 21)
+    random = np.random.default_rng(4)
+    data = pd.DataFrame({"trend": 1e9 + np.arange(200) + random.normal(size=200)})
+    data["late"] = (data.trend * random.random(200)).where(data.index > 90)
+    data["sparse"] = pd.Series(random.normal(size=200)).where(data.index % 17 == 0)
+    pairs = [(0, 1), (0, 2), (1, 2)]
+    [partial] = pair_kernels.sum_moments([pa.RecordBatch.from_pandas(data)], pairs)
+    for pair, found in zip(pairs, partial.to_pylist(), strict=True):
+        a, b = data.iloc[:, list(pair)].dropna().to_numpy().T
+        x, y = a - a.mean(), b - b.mean()
+        expected = [len(a), a.mean(), b.mean(), x @ x, y @ y, x @ y, a.min(), a.max(), b.min(), b.max()]
+        assert list(found.values())[1:] == pytest.approx(expected, rel=1e-11)
+
+
 def test_ranking_ignores_noise_and_puts_nulls_last(spark):
     schema = "col_a string, col_b string, phi_k double"
     matrix = frame(spark, schema, ("b", "y", 0.5 + 1e-9), ("a", "y", 0.5), ("y", "z", 0.0), ("c", "y", None))
