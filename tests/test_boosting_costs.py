@@ -6,7 +6,7 @@ import pytest
 
 from riskframe import runtime
 from riskframe.models.boosting import BoostedLearner, TreeSettings
-from riskframe.models.ensembles import Booster
+from riskframe.models.ensembles import Booster, Ensemble
 from riskframe.models.tuning import held_out_scores
 
 LEARNER = BoostedLearner(["x", "level"], "y")
@@ -45,3 +45,16 @@ def test_blocks_that_fit_in_memory_run_together_even_after_a_failed_one(spark):
             return together.wait()
 
     assert capacity > 0 and sorted(runtime.concurrently(spark, meet, range(3))) == [0, 1, 2]
+
+
+def test_a_search_sends_rows_through_each_candidate_once(applicants, monkeypatch):
+    sizes, transform = [], Ensemble.transform
+
+    def watched(trees, rows):
+        sizes.append(len(trees.treeWeights))
+        return transform(trees, rows)
+
+    monkeypatch.setattr(Ensemble, "transform", watched)
+    encoded = LEARNER.fit_encoder(applicants).transform(applicants).select("id", "y", "fold", "features")
+    trials = LEARNER.trial_scores(encoded, [STUMPS, TreeSettings(trees=3, max_depth=1)], "fold != 0", "true")
+    assert trials.count() == 1800 and sizes == [2, 3]
