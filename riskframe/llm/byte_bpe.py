@@ -8,6 +8,7 @@ the ids with the table of token bytes.
 """
 
 import base64
+import json
 import sys
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
@@ -19,12 +20,12 @@ import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskframe.llm import arrays
-from riskframe.llm.frames import text_or_empty
+from riskframe.llm.frames import text_or_empty, unused_name
 from riskframe.sources.scratch import store
 
 # The pre-tokens of the GPT-2 family: contractions, letters, digits, other signs and white space.
@@ -32,7 +33,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _BLOCK_SCHEMA = "block bigint, words array<string>, docs binary, positions binary"
 _ANSWER_BYTES = 32 << 20
-_IDS_AT_ONCE = 1 << 20
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -189,30 +189,23 @@ def encode(
     return paired.applyInArrow(_reassemble, schema).withColumnRenamed("id", id_column)
 
 
-def token_table(ranks: Mapping[bytes, int]) -> pa.RecordBatch:
-    """The ``token`` bytes of each ``token_id``. Its size is the vocabulary's, whatever the corpus."""
-    return pa.record_batch({"token_id": pa.array(ranks.values(), pa.int32()), "token": list(ranks)})
-
-
-def _join_tokens(ids: pa.Array, tokens: pa.RecordBatch) -> pa.Array:
-    """Explode lists of ids, left-join them with the token table, and glue each list's bytes together."""
-    matches = tokens["token"].take(pc.index_in(ids.flatten(), tokens["token_id"]))
-    offsets = arrays.offsets_of(ids.value_lengths().fill_null(0))
-    return pc.binary_join(pa.ListArray.from_arrays(offsets, matches, mask=ids.is_null()), b"")
+def token_table(ranks: Mapping[bytes, int]) -> Column:
+    """The bytes of all tokens by id, as one constant. Its size is the vocabulary's, whatever the corpus."""
+    by_id = {rank: base64.b64encode(token).decode() for token, rank in ranks.items()}
+    tokens = [by_id.get(rank) for rank in range(max(by_id, default=0) + 1)]
+    # Spark parses this once, when it plans; a list would cost a call into the JVM for each token.
+    return F.from_json(F.lit(json.dumps(tokens)), "array<binary>")
 
 
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int], ids: str = "ids") -> DataFrame:
     """Add the bytes that the column ``ids`` stands for as ``decoded``, in place of any column of that name.
 
     An empty list gives no bytes. A null list, or one with a null or unknown id, gives null. The token
-    table is broadcast and hash-joined on Arrow columns inside each task: a Spark row per token would
-    cost more than all of encoding does.
+    table goes to every task and is joined with one list at a time: a Spark row per token would cost more
+    than all of encoding does, and a UDF would add a second Python worker to the tasks of ``encode``.
     """
-    tokens = encoded.sparkSession.sparkContext.broadcast(token_table(ranks))
-
-    @F.arrow_udf("binary")
-    def join_token_bytes(lists: pa.Array) -> pa.Array:
-        parts = arrays.bounded_slices(lists.value_lengths().fill_null(0).to_numpy(), _IDS_AT_ONCE)
-        return pa.concat_arrays([_join_tokens(lists[rows], tokens.value) for rows in parts])
-
-    return encoded.withColumn("decoded", join_token_bytes(ids))
+    tokens, pieces = token_table(ranks), unused_name()
+    # Spark glues only strings. The casts leave the bytes as they are, even where they are not valid UTF-8.
+    found = F.transform(ids, lambda token_id: F.get(tokens, token_id.try_cast("int")).cast("string"))
+    glued = F.when(F.forall(pieces, F.isnotnull), F.array_join(pieces, "").cast("binary"))
+    return encoded.withColumn(pieces, found).withColumn("decoded", glued).drop(pieces)

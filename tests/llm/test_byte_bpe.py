@@ -1,4 +1,5 @@
 import random
+import re
 from hashlib import sha256
 
 import pytest
@@ -45,6 +46,21 @@ def test_decoding_odd_id_lists_needs_no_shuffle(spark, ranks):
     assert dict(decoded.drop("ids").collect()) == {0: b"a\xff", 1: b"", 2: None, 3: None, 4: None}
 
 
+def test_decoding_adds_no_python_worker_to_the_tasks_that_encode(spark, ranks):
+    def python_steps(df):
+        return re.findall(r"\w+(?:EvalPython|InArrow|InPandas)", plan_of(df))
+
+    encoded = encode(frame(spark, [(1, "one café")], TEXTS), ranks)
+    assert python_steps(decode(encoded, ranks)) == python_steps(encoded) != []
+
+
+def test_a_token_table_with_gaps_is_parsed_once_and_keeps_partial_characters(spark):
+    lists = spark.range(-1, 4).selectExpr("id", "array(0L, id) AS ids")
+    decoded = decode(lists, {b"\xc3": 0, b"\xa9": 2})
+    assert "from_json" not in plan_of(decoded)
+    assert dict(decoded.drop("ids").collect()) == {-1: None, 0: b"\xc3\xc3", 1: None, 2: b"\xc3\xa9", 3: None}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_words(spark, ranks, rows):
     decoded = decode(encode(frame(spark, rows, TEXTS), ranks), ranks)
