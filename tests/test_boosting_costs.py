@@ -1,5 +1,6 @@
 """What fitting trees may cost on large tables."""
 
+import re
 import threading
 
 import pytest
@@ -7,10 +8,13 @@ import pytest
 from riskframe import runtime
 from riskframe.models.boosting import BoostedLearner, TreeSettings
 from riskframe.models.ensembles import Booster, Ensemble
+from riskframe.models.tree_input import TreeInput
 from riskframe.models.tuning import held_out_scores
+from riskframe.operators.splitting import TRAIN, stratify
 
 LEARNER = BoostedLearner(["x", "level"], "y")
 STUMPS = TreeSettings(trees=2, max_depth=1)
+LONGEST_COMPILED_METHOD = 8000
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +62,16 @@ def test_a_search_sends_rows_through_each_candidate_once(applicants, monkeypatch
     encoded = LEARNER.fit_encoder(applicants).transform(applicants).select("id", "y", "fold", "features")
     trials = LEARNER.trial_scores(encoded, [STUMPS, TreeSettings(trees=3, max_depth=1)], "fold != 0", "true")
     assert trials.count() == 1800 and sizes == [2, 3]
+
+
+def test_the_encoding_of_a_wide_table_is_short_enough_for_the_jvm_to_compile(spark, tmp_path, capsys):
+    numbers = {f"x{i}": f"nullif(id % {i + 2}, 0)" for i in range(30)}
+    texts = {f"level{i}": f"string(id % {i + 2})" for i in range(10)}
+    columns = (f"{value} AS {name}" for name, value in (numbers | texts).items())
+    spark.range(0, 60, 1, 1).selectExpr("id", "int(id % 2) AS y", *columns).write.parquet(path := f"{tmp_path}/wide")
+    train = stratify(spark.read.parquet(path), "id", "y").where(TRAIN)
+    encoder = TreeInput([*numbers, *texts], "y").fit(train)
+    for encoded in (encoder.transform(train), encoder.transform_out_of_fold(train, "fold != 1")):
+        encoded.explain("codegen")
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+        assert max(map(int, sizes)) <= LONGEST_COMPILED_METHOD
