@@ -6,11 +6,13 @@ import threading
 import pytest
 
 from riskframe import runtime
+from riskframe.models import tree_input
 from riskframe.models.boosting import BoostedLearner, TreeSettings
 from riskframe.models.ensembles import Booster, Ensemble
 from riskframe.models.tree_input import TreeInput
 from riskframe.models.tuning import held_out_scores
 from riskframe.operators.splitting import TRAIN, stratify
+from tests.support import NAN, frame
 
 LEARNER = BoostedLearner(["x", "level"], "y")
 STUMPS = TreeSettings(trees=2, max_depth=1)
@@ -75,3 +77,43 @@ def test_the_encoding_of_a_wide_table_is_short_enough_for_the_jvm_to_compile(spa
         encoded.explain("codegen")
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
         assert max(map(int, sizes)) <= LONGEST_COMPILED_METHOD
+
+
+def test_no_feature_is_encoded_inside_a_call_that_spark_interprets(applicants):
+    encoded = LEARNER.encode(LEARNER.fit_encoder(applicants), applicants, "fold != 0")
+    plan = encoded._jdf.queryExecution().optimizedPlan().toString()
+    interpreted = re.findall(r"(?:transform|exists)\((.*?), lambdafunction", plan)
+    assert interpreted and not any("#" in argument for argument in interpreted)
+
+
+def test_cross_validation_counts_the_levels_once_for_all_folds(applicants, monkeypatch):
+    scans, tally = [], tree_input.tally
+
+    def watched(rows, *arguments, **measures):
+        scans.append(rows)
+        return tally(rows, *arguments, **measures)
+
+    monkeypatch.setattr(tree_input, "tally", watched)
+    assert held_out_scores(LEARNER, applicants, STUMPS, "id").count() == 900
+    assert len(scans) == 1
+
+
+@pytest.mark.parametrize("features", [["x", "level", "local"], ["x"], ["unique"]])
+def test_an_encoder_from_shared_counts_knows_only_its_own_folds(applicants, features):
+    table = applicants.selectExpr("*", "nullif(string(fold), '2') AS local", "string(id) AS unique")
+    learner = BoostedLearner(features, "y")
+    shared, alone = (
+        learner.encode(encoder, table, "fold != 0").select("id", "features").orderBy("id").collect()
+        for encoder in (learner.fold_encoders(table)("fold != 0"), learner.fit_encoder(table.where("fold != 0")))
+    )
+    assert len(shared) == 900 and shared == alone
+
+
+def test_means_and_gaps_are_learned_from_numbers_of_any_type(spark):
+    schema = "x float, flag boolean, amount decimal(9, 2), empty int, y int"
+    table = frame(spark, schema, (1.0, True, None, None, 1), (NAN, False, None, None, 0))
+    learner = TreeInput(["x", "flag", "amount", "empty"], "y")
+    expected = [("x", 1, True), ("flag", 0.5, False), ("amount", 0, True), ("empty", 0, True)]
+    assert learner.fit(table).state["numbers"] == expected
+    with pytest.raises(ValueError, match="at least one training row"):
+        learner.fit(table.where("y > 1"))
