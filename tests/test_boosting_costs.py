@@ -10,9 +10,9 @@ from riskframe.models import tree_input
 from riskframe.models.boosting import BoostedLearner, TreeSettings
 from riskframe.models.ensembles import Booster, Ensemble
 from riskframe.models.tree_input import TreeInput
-from riskframe.models.tuning import held_out_scores
+from riskframe.models.tuning import grid_search, held_out_scores, settings_grid
 from riskframe.operators.splitting import TRAIN, stratify
-from tests.support import NAN, frame
+from tests.support import NAN, assert_same_table, frame
 
 LEARNER = BoostedLearner(["x", "level"], "y")
 STUMPS = TreeSettings(trees=2, max_depth=1)
@@ -66,6 +66,15 @@ def test_a_search_sends_rows_through_each_candidate_once(applicants, monkeypatch
     assert trials.count() == 1800 and sizes == [2, 3]
 
 
+def test_the_scores_of_a_winner_are_read_without_those_of_the_other_runs(applicants):
+    grid = settings_grid(TreeSettings, trees=(1, 2), max_depth=(1, 2))
+    search = grid_search(LEARNER, applicants, grid, "id", with_train_auc=True)
+    best = search.results.where("candidate_rank = 1").first()
+    alone = held_out_scores(LEARNER, applicants, TreeSettings(trees=best.trees, max_depth=best.max_depth), "id")
+    assert_same_table(search.held_out, alone)
+    assert search.held_out._jdf.queryExecution().optimizedPlan().collectLeaves().size() == len(best.fold_aucs) == 3
+
+
 def test_the_encoding_of_a_wide_table_is_short_enough_for_the_jvm_to_compile(spark, tmp_path, capsys):
     numbers = {f"x{i}": f"nullif(id % {i + 2}, 0)" for i in range(30)}
     texts = {f"level{i}": f"string(id % {i + 2})" for i in range(10)}
