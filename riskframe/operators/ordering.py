Shuffle one row per score in auc_by_category

Symptom: auc_by_category wrote 75 MB and read 107 MB of shuffle for 28 MB of input (310,000 applications).
Evidence: Each score was repeated for all four categories before three shuffles. The first carried 1,363,849 rows in 32 MB and was read twice, since range bounds are sampled from it.
Fix: area_under_curve now takes the categories, cuts score ranges that they all share, and repeats a score per category only in the task that counts its wins. Results are unchanged.
Effect: at 1 GB of input CPU 411 -> 334 s, shuffle 0.67 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 252 -> 159 MB; at 6 GB of input CPU 1744 -> 1021 s, shuffle 2.98 -> 2.34 GB, spill 3.27 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 66 -> 21 s, peak JVM execution memory of a task 1074 -> 738 MB; with hot keys, at 1 GB of input CPU 292 -> 351 s, shuffle 0.67 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 252 -> 159 MB.

@@ -18,6 +18,8 @@ PLACE = "_place"
 
 SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+THROUGH_TIES = "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+TIES = "RANGE BETWEEN CURRENT ROW AND CURRENT ROW"
 
 
 def over(by: Sequence[str] = (), order: str = "", frame: str = "") -> str:
@@ -41,14 +43,27 @@ def sort_report(report: DataFrame, *order: str | Column) -> DataFrame:
     return report.repartition(1).sortWithinPartitions(*order)
 
 
-def into_ranges(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+def into_ranges(df: DataFrame, order: Sequence[int | str | Column]) -> DataFrame:
     """Cut the rows into task-sized ranges of ``order``, numbered in that order in ``RANGE``.
 
     The cuts come from a sample and differ between runs, so the result may feed one consumer only.
+    As with ``repartitionByRange``, a number at the start of ``order`` fixes how many ranges are cut.
     """
     return assign(df.repartitionByRange(*order), **{RANGE: "spark_partition_id()"})
 
 
+def range_per_task(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """``into_ranges`` for rows that are multiplied afterwards: a window within ``RANGE`` moves them no more.
+
+    There is one range per shuffle partition of the session. Spark is kept from merging small ones,
+    since it would size them by the rows before they are multiplied.
+    """
+    conf = df.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    tasks = int(initial or conf.get("spark.sql.shuffle.partitions"))
+    return into_ranges(df, [tasks, *order]).repartitionById(tasks, RANGE)
+
+
 def in_order(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     """Sort ``df`` once for any number of ``running_totals``.
 

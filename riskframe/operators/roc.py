@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.scalars import known
-from riskframe.functions.sqltext import array_of, assign, ident, named
-from riskframe.operators.ordering import RANGE, SO_FAR, WHOLE, into_ranges, over
+from riskframe.functions.sqltext import array_of, assign, ident, literal, named, rows_of
+from riskframe.operators.ordering import RANGE, SO_FAR, THROUGH_TIES, TIES, WHOLE, into_ranges, over, range_per_task
 from riskframe.runtime import broadcast_if_small, checkpoint, collect_at_most
 
 MAX_SKETCHED_GROUPS = 100
@@ -132,14 +132,27 @@ def average_threshold(per_fold: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def area_under_curve(
-    scored: DataFrame, label: str, score: str, by: Sequence[str] = ()
+    scored: DataFrame, label: str, score: str, by: Sequence[str] = (), categories: Sequence[str] = ()
 ) -> DataFrame:
     """Class counts and ``auc``: the chance that a positive outscores a negative, ties as half.
 
     Wins are counted inside each range of scores, and then between whole ranges.
+
+    ``categories`` are columns of one type with few levels. Each of them splits the groups in turn, into
+    a row per ``variable`` and ``level``, null being a level too. They share the ranges, so a score is
+    shuffled as one row and repeated for each category only in the task that counts its wins.
     """
-    ranged = into_ranges(_score_counts(scored, label, score, by), [*by, "threshold"])
-    beaten = f"sum(negatives) {over([RANGE, *by], 'threshold', SO_FAR)} - negatives / 2D"
+    counts, order = _score_counts(scored, label, score, [*by, *categories]), [*by, "threshold"]
+    if categories:
+        levels = rows_of({"variable": literal(name), "level": ident(name)} for name in categories)
+        ranged = range_per_task(counts, order).select(RANGE, *order, *_CLASS_COUNTS, F.expr(levels))
+        by = [*by, "variable", "level"]
+        # Equal scores of one level are separate rows where the other categories differ.
+        within = partial(over, [RANGE, *by], "threshold")
+        beaten = f"sum(negatives) {within(THROUGH_TIES)} - sum(negatives) {within(TIES)} / 2D"
+    else:
+        ranged = into_ranges(counts, order)
+        beaten = f"sum(negatives) {over([RANGE, *by], 'threshold', SO_FAR)} - negatives / 2D"
     ranges = (
         assign(ranged, wins=f"positives * ({beaten})")
         .groupBy(RANGE, *by)

@@ -95,9 +95,7 @@ def roc_auc(spark: SparkSession, source: str) -> DataFrame:
 def auc_by_category(spark: SparkSession, source: str) -> DataFrame:
     """Each model's exact AUC within applicant groups, to find where it ranks risk badly."""
     scores = _model_scores(RawTables(spark, source), carry=AUC_CATEGORIES)
-    groups = rows_of({"variable": literal(name), "level": name} for name in AUC_CATEGORIES)
-    grouped = scores.selectExpr("model", LABEL, "score", groups)
-    return roc.area_under_curve(grouped, LABEL, "score", ["model", "variable", "level"])
+    return roc.area_under_curve(scores, LABEL, "score", _MODEL, categories=AUC_CATEGORIES)
 
 
 def approx_roc_summary(spark: SparkSession, source: str) -> DataFrame:

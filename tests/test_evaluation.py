@@ -73,6 +73,57 @@ def test_curves_spread_over_many_tasks_equal_a_plain_loop(like_a_cluster, uneven
         assert best[name].threshold == corner_threshold(group.y, group.score)
 
 
+def test_categories_that_share_ranges_give_exactly_the_areas_of_each_alone(like_a_cluster, uneven_groups):
+    scored = uneven_groups.selectExpr("*", "nullif(string(int(rand(7) * 3)), '0') AS h")
+    together = roc.area_under_curve(scored, "y", "score", categories=["g", "h"])
+    alone = [(name, *row) for name in "gh" for row in rows(roc.area_under_curve(scored, "y", "score", [name]))]
+    assert rows(together) == alone
+
+
+def areas_by_category(spark, folder, applications, scores):
+    categories = ", ".join(f"{name} string" for name in evaluation.AUC_CATEGORIES)
+    models = "champion_pd double, challenger_pd double"
+    inputs = {
+        "application_train": frame(spark, f"sk_id_curr long, target int, {categories}", *applications),
+        "prior_scores": frame(spark, f"sk_id_curr long, {models}, study_fold int", *scores),
+    }
+    for name, table in inputs.items():
+        table.write.parquet(str(folder / f"{name}.parquet"))
+    return evaluation.auc_by_category(spark, str(folder))
+
+
+def test_areas_by_category_keep_null_levels_and_repeated_ids_and_skip_unusable_rows(spark, like_a_cluster, tmp_path):
+    # Made-up applicants: id, label, the level in every category, and the two models' scores.
+    people = [
+        (1, 1, "a", 0.0, 0.5),
+        (2, 0, "a", -0.0, NAN),
+        (3, 0, "a", -math.inf, 0.7),
+        (3, 0, "a", -math.inf, 0.7),
+        (4, 1, None, math.inf, 0.2),
+        (5, 0, None, math.inf, 0.1),
+        (6, 1, "", None, 0.4),
+        (7, None, "unlabelled", 0.3, 0.3),
+        (None, 1, "no id", 0.3, 0.3),
+    ]
+    applications = [(key, label, *[level] * 4) for key, label, level, *_ in people]
+    scores = [(key, champion, challenger, None) for key, *_, champion, challenger in people]
+    expected = {
+        "challenger": [(None, 1, 1, 1), ("", 1, 0, None), ("a", 1, 4, 0)],
+        "champion": [(None, 1, 1, 0.5), ("a", 1, 5, 0.9)],
+    }
+    assert rows(areas_by_category(spark, tmp_path, applications, scores)) == [
+        (model, variable, *area)
+        for model, areas in expected.items()
+        for variable in sorted(evaluation.AUC_CATEGORIES)
+        for area in areas
+    ]
+
+
+def test_empty_tables_have_no_areas_by_category(spark, tmp_path):
+    areas = areas_by_category(spark, tmp_path, [], [])
+    assert areas.columns == ["model", "variable", "level", "positives", "negatives", "auc"] and rows(areas) == []
+
+
 def assert_within_bounds(estimate, labels, scores) -> None:
     def distance(threshold: float) -> float:
         return math.hypot((scores[labels == 0] >= threshold).mean(), (scores[labels == 1] < threshold).mean())

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from riskframe.operators.ordering import in_order, with_positions
+from riskframe.operators.ordering import RANGE, in_order, range_per_task, with_positions
 from riskframe.operators.profiling import column_profile
 from riskframe.operators.quantiles import QUARTILES, exact_quantiles
 from riskframe.operators.reshaping import latest_per_key
@@ -89,6 +89,24 @@ def test_the_curve_is_counted_in_one_pass_within_ranges_and_then_stays_where_it_
     assert not re.search("Python|CartesianProduct|NestedLoop|percentile", scores + ranges + curve)
 
 
+def test_scores_are_repeated_per_category_only_after_their_last_shuffle(spark, tables, plan_of):
+    plan = plan_of(evaluation.auc_by_category(spark, tables))
+    after_repeating = plan[: re.search(r"Generate .*variable", plan).start()]
+    same_stage = after_repeating.rpartition("Exchange")[2]
+    assert "Window" in same_stage and "partial_sum(wins" in same_stage
+    assert re.search(r"Exchange.*threshold.*\n.*HashAggregate.*partial_count", plan)
+    assert plan.count("FileScan") == 2 and "Broadcast" not in plan
+
+
+@pytest.mark.parametrize("setting", ["shuffle.partitions", "adaptive.coalescePartitions.initialPartitionNum"])
+def test_every_shuffle_partition_gets_one_range_however_small(spark, setting):
+    session = spark.newSession()
+    session.conf.set(f"spark.sql.{setting}", "13")
+    ranged = range_per_task(session.range(1300).selectExpr("-id AS score"), ["score"])
+    placed = ranged.selectExpr(RANGE, "spark_partition_id()").collect()
+    assert set(map(tuple, placed)) == {(number, number) for number in range(13)}
+
+
 def test_sorted_rows_are_numbered_where_they_lie(spark, plan_of):
     rows = spark.range(3000).selectExpr("nullif(id % 3, 0) AS kind", "id")
     numbered = with_positions(in_order(rows, ["kind", "id"]), "number", ["kind"])
@@ -103,7 +121,7 @@ def quartiles_by_gender(spark, tables):
 
 @pytest.mark.parametrize(
     "job",
-    [evaluation.roc_auc, quality.describe_continuous, quartiles_by_gender],
+    [evaluation.roc_auc, evaluation.auc_by_category, quality.describe_continuous, quartiles_by_gender],
     ids=lambda job: job.__name__,
 )
 def test_every_window_is_within_a_range_or_over_one_row_per_range(spark, tables, plan_of, job):
